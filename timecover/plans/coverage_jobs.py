@@ -19,7 +19,8 @@ from timecover.sources.grid import fitted_points, regular_points
 from timecover.sources.requests import request_points
 from timecover.sources.responses import usable_answers
 from timecover.sources.routes import route_starts
-from timecover.operators.store import append_routes
+from timecover.operators.store import answer_rows, append_routes
+from timecover.sources.routes import valid_routes
 
 
 def _points(spark, data_dir):
@@ -139,14 +140,12 @@ GROUP BY 1, 2, 3, 4"""
 def fetched_routes(points: DataFrame, routes: DataFrame, answers: DataFrame) -> DataFrame:
     """Usable answers whose asked start is a requested point with no stored routes.
 
-    Returned in the typed store layout, ends pinned to the asked pair.
+    Returned as store rows (route_id, wkt, seconds, loaded_at), lines pinned
+    to the asked pair.
     """
     missing = C.missing_points(points, route_starts(routes)).select(
         F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u")).distinct()
-    return answers.join(missing, ["sx_u", "sy_u"], "left_semi").select(
-        F.col("response_id").alias("route_id"), "sx_u", "sy_u", "ex_u", "ey_u",
-        F.col("n_points").cast("int").alias("n_points"), "seconds",
-        F.col("received_at").alias("loaded_at"))
+    return answer_rows(answers.join(missing, ["sx_u", "sy_u"], "left_semi"))
 
 
 def coverage_with_fetch(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -161,7 +160,7 @@ def coverage_with_fetch(spark: SparkSession, data_dir: str, store_dir: str | Non
     new_rows = fetched_routes(pts, routes, usable_answers(resp))
     appended = append_routes(spark, new_rows, out_dir(spark, "route-store-append", store_dir))
     store = routes.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds").unionByName(
-        appended.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds"))
+        valid_routes(appended).select("sx_u", "sy_u", "ex_u", "ey_u", "seconds"))
     return C.coverage_map(pts, store)
 
 
