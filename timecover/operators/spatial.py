@@ -83,15 +83,22 @@ def segments_within(a: tuple, b: tuple, reach: int) -> Column:
             | _point_near_segment(bx2, by2, ax1, ay1, ax2, ay2, reach))
 
 
-def near_pairs(route_segs: DataFrame, road_segs: DataFrame, route_id: str = "route_id",
-               road_id: str = "change_id", reach: int = REACH_U, cell: int = CELL_U) -> DataFrame:
+def route_cells(route_segs: DataFrame, route_id: str = "route_id", cell: int = CELL_U) -> DataFrame:
+    """Route segments keyed by every cell their box touches (the static side of ``near_pairs``)."""
+    return _cells(with_box(route_segs.select(route_id, "x1_u", "y1_u", "x2_u", "y2_u")), 0, cell)
+
+
+def near_pairs(route_segs: DataFrame | None, road_segs: DataFrame, route_id: str = "route_id",
+               road_id: str = "change_id", reach: int = REACH_U, cell: int = CELL_U,
+               cells: DataFrame | None = None) -> DataFrame:
     """Distinct (road_id, route_id) whose polylines come within ``reach`` microdegrees.
 
-    ``route_segs`` and ``road_segs`` are outputs of ``segments``.  The road side
-    is broadcast when its size check passes; otherwise both sides shuffle on
-    the cell and adaptive execution splits a crowded cell.
+    ``route_segs`` and ``road_segs`` are outputs of ``segments`` (or pass the
+    prepared ``cells`` of ``route_cells`` instead of ``route_segs``).  The road
+    side is broadcast when its size check passes; otherwise both sides shuffle
+    on the cell and adaptive execution splits a crowded cell.
     """
-    r = _cells(with_box(route_segs.select(route_id, "x1_u", "y1_u", "x2_u", "y2_u")), 0, cell)
+    r = cells if cells is not None else route_cells(route_segs, route_id, cell)
     q = with_box(road_segs.select(road_id, "x1_u", "y1_u", "x2_u", "y2_u"))
     q = q.select(road_id, *[F.col(c).alias("q_" + c) for c in ["x1_u", "y1_u", "x2_u", "y2_u", "xmin", "ymin", "xmax", "ymax"]])
     q = _cells(q.withColumnsRenamed({"q_xmin": "xmin", "q_ymin": "ymin", "q_xmax": "xmax", "q_ymax": "ymax"}),

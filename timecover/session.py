@@ -40,7 +40,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            builder = builder.config("spark.ui.enabled", "false")
+            builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in SCALE_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
