@@ -16,9 +16,24 @@ from pyspark.sql import functions as F
 _DEC = "decimal(24,16)"
 
 
+def micro_exact(value: Column) -> Column:
+    """Degrees (double or decimal text) -> microdegrees, half up, via a decimal."""
+    return F.round(value.try_cast(_DEC) * F.lit(1000000), 0).cast("long")
+
+
+def micro_from(value: Column, scaled: Column) -> Column:
+    """Half-up microdegrees from ``value`` and its precomputed ``value * 1e6`` (double).
+
+    ``floor(scaled + 0.5)`` is the half-up result whenever ``scaled`` is not
+    within 1e-6 of a tie; only those rare values take the exact decimal path.
+    """
+    near_tie = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) < F.lit(1e-6)
+    return F.when(near_tie, micro_exact(value)).otherwise(F.floor(scaled + F.lit(0.5)))
+
+
 def micro(value: Column) -> Column:
     """Degrees (double or decimal text) -> microdegrees, half up, as bigint."""
-    return F.round(value.try_cast(_DEC) * F.lit(1000000), 0).cast("long")
+    return micro_from(value, value.try_cast("double") * F.lit(1e6))
 
 
 def degrees(u: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from timecover.functions.coords import micro
+from timecover.functions.coords import micro, micro_from
 
 # A number, a coordinate pair, and a whole line of two or more pairs.
 NUM = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -62,9 +62,25 @@ def pair_struct(text: Column) -> Column:
     return F.struct(micro(F.get(parts, 0)).alias("x_u"), micro(F.get(parts, 1)).alias("y_u"))
 
 
+def pairs_points(pair_texts: Column) -> Column:
+    """``array<"x y">`` -> ``array<struct<x_u, y_u>>``.
+
+    Built as chained transforms so that each stage's array is computed once:
+    a lambda body that referred back to an outer expression would re-run it
+    for every element.
+    """
+    parts = F.transform(pair_texts, lambda p: F.split(p, r"\s+"))
+    scaled = F.transform(parts, lambda a: F.struct(
+        F.get(a, 0).alias("xs"), F.get(a, 1).alias("ys"),
+        (F.get(a, 0).try_cast("double") * F.lit(1e6)).alias("xt"),
+        (F.get(a, 1).try_cast("double") * F.lit(1e6)).alias("yt")))
+    return F.transform(scaled, lambda s: F.struct(micro_from(s["xs"], s["xt"]).alias("x_u"),
+                                                  micro_from(s["ys"], s["yt"]).alias("y_u")))
+
+
 def line_points(wkt: Column) -> Column:
     """Points of a valid line as ``array<struct<x_u bigint, y_u bigint>>``."""
-    return F.transform(_pair_texts(wkt), pair_struct)
+    return pairs_points(_pair_texts(wkt))
 
 
 def line_degrees(wkt: Column) -> Column:
@@ -134,4 +150,4 @@ def body_points(body: Column) -> Column:
     prims = F.regexp_extract_all(body, F.lit(_POINT_PRIMS), 1)
     pairs = F.flatten(F.transform(prims, lambda p: F.regexp_extract_all(p, F.lit("(" + PAIR + ")"), 1)))
     empty = F.array().cast("array<struct<x_u:bigint,y_u:bigint>>")
-    return F.when(body_is_wellformed(body), F.transform(pairs, pair_struct)).otherwise(empty)
+    return F.when(body_is_wellformed(body), pairs_points(pairs)).otherwise(empty)

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timecover.session import workspace_dir
 from timecover.sources.routes import valid_routes
-from timecover.sources.tables import read_table
+from timecover.sources.tables import read_table, spread_partitions
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
-def usable_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_routes(read_table(spark, data_dir, "routes"))
+def usable_routes(spark: SparkSession, data_dir: str, geometry: bool = False) -> DataFrame:
+    """Usable routes of the store; ``geometry`` when the job parses every point of each line."""
+    routes = read_table(spark, data_dir, "routes")
+    return valid_routes(spread_partitions(routes, "route_id") if geometry else routes)
 
 
 def out_dir(spark: SparkSession, job: str, given: str | None = None) -> str:

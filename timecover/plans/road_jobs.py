@@ -49,7 +49,7 @@ PARSE_ROAD_SQL = O.with_ctes(VALID_CHANGES) + " SELECT change_id, pos, x_u, y_u
 def routes_near_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each changed road, the number of distinct usable routes within 0.00002 degrees."""
     changes = _changes(spark, data_dir)
-    hits = hit_route_ids(usable_routes(spark, data_dir), changes)
+    hits = hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes)
     counts = hits.groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
     return changes.select("change_id").join(counts, "change_id", "left").select(
         "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
@@ -291,7 +291,7 @@ def road_impact(spark: SparkSession, data_dir: str, dest: str | None = None) ->
     changes.select("change_id", "area_id", "changed_at").write.mode("errorifexists").parquet(
         os.path.join(folder, "modified"))
     n_pairs = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("pairs"))
-    hits = hit_route_ids(usable_routes(spark, data_dir), changes).groupBy("change_id").agg(
+    hits = hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes).groupBy("change_id").agg(
         F.count(F.lit(1)).alias("hits"))
     return changes.select("change_id").join(n_pairs, "change_id", "left").join(hits, "change_id", "left").select(
         "change_id", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),

@@ -63,7 +63,7 @@ ROUTE_ENDPOINTS_SQL = O.with_ctes(O.VALID_ROUTES) + \
 
 def route_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable route cut into straight segments with bounding boxes."""
-    segs = SP.with_box(SP.segments(usable_routes(spark, data_dir), ["route_id"]))
+    segs = SP.with_box(SP.segments(usable_routes(spark, data_dir, geometry=True), ["route_id"]))
     return segs.distinct()
 
 
@@ -80,7 +80,7 @@ FROM pts a JOIN pts b ON b.rid = a.rid AND b.seq = a.seq + 1"""
 
 def route_wkt_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable route written back as canonical line text."""
-    return usable_routes(spark, data_dir).select("route_id", line_wkt(F.col("pts")).alias("wkt")).distinct()
+    return usable_routes(spark, data_dir, geometry=True).select("route_id", line_wkt(F.col("pts")).alias("wkt")).distinct()
 
 
 ROUTE_WKT_TEXT_SQL = O.with_ctes(O.ROUTE_POINTS) + f"""
@@ -97,7 +97,7 @@ def _seconds_text(c):
 def route_store_export(spark: SparkSession, data_dir: str, files: int = 16, dest: str | None = None) -> DataFrame:
     """Export usable routes as tab-separated text (line text, seconds) in ``files`` files."""
     folder = out_dir(spark, "route-store-export", dest)
-    valid = usable_routes(spark, data_dir)
+    valid = usable_routes(spark, data_dir, geometry=True)
     text = F.concat(line_wkt(F.col("pts")), F.lit("\t"), _seconds_text(F.col("seconds")))
     valid.select(text.alias("value")).repartition(files).write.mode("errorifexists").text(folder)
     back = spark.read.text(folder)
@@ -240,7 +240,7 @@ def hit_route_ids(valid: DataFrame, changes: DataFrame) -> DataFrame:
 def subtract_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store without every route hit by a road change (all copies), other repeats kept."""
     (rc,) = tables(spark, data_dir, "road_changes")
-    valid = usable_routes(spark, data_dir)
+    valid = usable_routes(spark, data_dir, geometry=True)
     cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds"]
     hit_ids = hit_route_ids(valid, valid_changes(rc)).select("route_id").distinct()
     hit_rows = valid.join(hit_ids, "route_id", "left_semi")
@@ -254,7 +254,7 @@ def route_store_replace(spark: SparkSession, data_dir: str, dest: str | None = N
     once it is complete, and the previous version stays readable.
     """
     (rc, resp) = tables(spark, data_dir, "road_changes", "route_responses")
-    valid = usable_routes(spark, data_dir)
+    valid = usable_routes(spark, data_dir, geometry=True)
     cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds", "loaded_at"]
     keys = ["sx_u", "sy_u", "ex_u", "ey_u"]
     hit_ids = hit_route_ids(valid, valid_changes(rc)).select("route_id").distinct()
@@ -274,7 +274,7 @@ def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
     a count places the bracket's low end, and only the rows inside the bracket
     (a few percent of the group) are ranked.
     """
-    valid = usable_routes(spark, data_dir).where(F.col("seconds") > 0)
+    valid = usable_routes(spark, data_dir, geometry=True).where(F.col("seconds") > 0)
     length = F.aggregate(
         F.sequence(F.lit(1), F.size("pts") - 1), F.lit(0.0),
         lambda acc, i: acc + F.sqrt(

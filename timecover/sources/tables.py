@@ -24,3 +24,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread_partitions(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over all task slots when the scan yields fewer partitions.
+
+    A small table stored as one Parquet row group is read by a single task;
+    before heavy per-row parsing, spreading it lets every core work.  A large
+    table already splits into many partitions and is returned unchanged, so
+    this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, key)
+    return df
