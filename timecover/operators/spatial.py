@@ -182,7 +182,7 @@ def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", node_k
         best = (probe.join(n, ["cx", "cy"]).withColumn("d2", d2)
                 .groupBy(key).agg(F.min(F.struct("d2", node_key)).alias("m"))
                 .select(key, F.col(f"m.{node_key}").alias(node_key), F.col("m.d2").alias("d2")))
-        exact = best.where(F.col("d2") <= F.lit(size) * F.lit(size)).checkpoint()
+        exact = best.where(F.col("d2") <= F.lit(size * size).cast("long")).checkpoint()
         done.append(exact)
         pending = pending.join(exact.select(key), key, "left_anti").checkpoint()
         if pending.limit(1).count() == 0:
