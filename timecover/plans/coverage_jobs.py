@@ -225,12 +225,14 @@ def pairs_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs_to_fetch_frame(req, pts, usable_routes(spark, data_dir), grid)
 
 
-PAIRS_TO_FETCH_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.REGULAR) + """,
+PAIRS_CTE = """
 missing AS (SELECT DISTINCT request_id, x_u, y_u FROM req_points p
-            WHERE NOT EXISTS (SELECT 1 FROM valid_routes r WHERE r.sx_u = p.x_u AND r.sy_u = p.y_u))
-SELECT m.request_id, m.x_u AS sx_u, m.y_u AS sy_u, g.x_u AS ex_u, g.y_u AS ey_u
-FROM missing m JOIN coverage_requests q ON q.request_id = m.request_id
-JOIN regular g ON g.area_id = q.area_id"""
+            WHERE NOT EXISTS (SELECT 1 FROM valid_routes r WHERE r.sx_u = p.x_u AND r.sy_u = p.y_u)),
+pairs AS (SELECT m.request_id, m.x_u AS sx_u, m.y_u AS sy_u, g.x_u AS ex_u, g.y_u AS ey_u
+          FROM missing m JOIN coverage_requests q ON q.request_id = m.request_id
+          JOIN regular g ON g.area_id = q.area_id)"""
+
+PAIRS_TO_FETCH_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.REGULAR, PAIRS_CTE) + " SELECT * FROM pairs"
 
 
 def parse_request_points(spark: SparkSession, data_dir: str) -> DataFrame:

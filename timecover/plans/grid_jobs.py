@@ -82,11 +82,12 @@ verts AS (SELECT area_id, CAST(seq AS INTEGER) AS seq, v,
                  {O.micro_text("string_split_regex(v, '\\s+')[1]")} AS x_u,
                  {O.micro_text("string_split_regex(v, '\\s+')[2]")} AS y_u,
                  CAST(string_split_regex(v, '\\s+')[1] AS DOUBLE) AS x,
-                 CAST(string_split_regex(v, '\\s+')[2] AS DOUBLE) AS y, n
+                 CAST(string_split_regex(v, '\\s+')[2] AS DOUBLE) AS y,
+                 TRY_CAST(string_split_regex(v, '\\s+')[2] AS DECIMAL(24,16)) AS y_dec, n
           FROM (SELECT area_id, generate_subscripts(r, 1) AS seq, unnest(r) AS v, len(r) AS n FROM ring)),
 closed AS (SELECT a.area_id FROM verts a JOIN verts b ON a.area_id = b.area_id AND a.seq = 1 AND b.seq = b.n
            WHERE a.x_u = b.x_u AND a.y_u = b.y_u AND a.n > 1),
-ov AS (SELECT v.area_id, v.seq, v.x_u, v.y_u, v.x, v.y,
+ov AS (SELECT v.area_id, v.seq, v.x_u, v.y_u, v.x, v.y, v.y_dec,
               CASE WHEN c.area_id IS NOT NULL THEN v.n - 1 ELSE v.n END AS m
        FROM verts v LEFT JOIN closed c USING (area_id)
        WHERE c.area_id IS NULL OR v.seq < v.n)"""
@@ -210,3 +211,23 @@ def web_mercator_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEB_MERCATOR_INVERSE_SQL = "SELECT x_u, y_u, x_u / 1e6 AS lon, y_u / 1e6 AS lat FROM (" + WEB_MERCATOR_SQL + ")"
+
+
+_LATTICE = f"""
+env AS (SELECT area_id, min(x) AS xmin, max(x) AS xmax, min(y) AS ymin, max(y) AS ymax, min(y_dec) AS ymin_dec
+        FROM ov GROUP BY 1),
+lrows AS (SELECT area_id, xmin, xmax, ymax, r, lat_dec, CAST(lat_dec AS DOUBLE) AS lat
+          FROM (SELECT *, ymin_dec + r * CAST('{LAT_STEP}' AS DECIMAL(24,16)) AS lat_dec
+                FROM (SELECT *, unnest(range(0, CAST(ceil((ymax - ymin) / {LAT_STEP}) AS BIGINT) + 2)) AS r FROM env))),
+lrows2 AS (SELECT *, {LON_STEP} / cos(lat * {PI_APPROX} / 180.0) AS step FROM lrows WHERE lat < ymax),
+lat_pts AS (SELECT area_id, CAST(r AS INTEGER) AS row, CAST(c AS INTEGER) AS col, xmin + c * step AS lon, lat, lat_dec
+            FROM (SELECT *, unnest(range(0, CAST(ceil((xmax - xmin) / step) AS BIGINT) + 2)) AS c FROM lrows2)
+            WHERE xmin + c * step < xmax)"""
+
+LATTICE_SQL = O.with_ctes(_OUTLINE, _LATTICE) + " SELECT area_id, row, col, lon, lat FROM lat_pts"
+
+GRID_BUILD_SQL = (O.with_ctes(_OUTLINE, _EDGES, _LATTICE)
+                  + ",\ne AS (SELECT area_id, x1, y1, x2, y2 FROM edges),\nkept AS ("
+                  + _pip_sql("lat_pts", "p.lon", "p.lat", "p.area_id, p.lon, p.lat, p.lat_dec") + ")\n"
+                  + "SELECT DISTINCT area_id, " + O.micro_double("lon")
+                  + " AS x_u, CAST(round(lat_dec * 1000000) AS BIGINT) AS y_u FROM kept")

@@ -11,6 +11,7 @@ from timecover.functions.coords import micro
 from timecover.operators import roads as RD
 from timecover.operators import spatial as SP
 from timecover.plans import oracle_parts as O
+from timecover.plans.road_sql import ROUTE_SEGS_SQL, VALID_CHANGES
 from timecover.plans.common import out_dir, tables, usable_routes
 from timecover.plans.store_jobs import hit_route_ids
 from timecover.sources.grid import fitted_points
@@ -21,16 +22,7 @@ from timecover.functions import wkt as W
 
 HOUR_US = 3600 * 1000000
 
-VALID_CHANGES = f"""
-vc AS (SELECT change_id, any_value(area_id) AS area_id, any_value(wkt) AS wkt FROM road_changes
-       WHERE regexp_full_match(wkt, '{O.LINE_RE}') GROUP BY change_id),
-vc_pts AS (SELECT change_id, area_id, CAST(pos AS INTEGER) AS pos,
-                  {O.micro_text("string_split_regex(part, '\\s+')[1]")} AS x_u,
-                  {O.micro_text("string_split_regex(part, '\\s+')[2]")} AS y_u
-           FROM (SELECT change_id, area_id, generate_subscripts(parts, 1) AS pos, unnest(parts) AS part
-                 FROM (SELECT change_id, area_id,
-                              string_split_regex(regexp_extract(wkt, '{O.INNER}', 1), '\\s*,\\s*') AS parts
-                       FROM vc)))"""
+
 
 
 def _changes(spark, data_dir):
@@ -340,46 +332,6 @@ def split_scenarios(scenarios: DataFrame) -> DataFrame:
                      W.line_size(F.col("wkt")).cast("int").alias("n_points"), sx.alias("x_u"), sy.alias("y_u"))
 
 
-# ---- reference SQL for the near-road test: every segment pair, no cells ----
-
-def _orient_sql(ax, ay, bx, by, cx, cy):
-    return f"(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
-
-
-def _pt_near_sql(px, py, ax, ay, bx, by, r2=400):
-    vx, vy, wx, wy = f"({bx} - {ax})", f"({by} - {ay})", f"({px} - {ax})", f"({py} - {ay})"
-    length2 = f"({vx} * {vx} + {vy} * {vy})"
-    t = f"({wx} * {vx} + {wy} * {vy})"
-    da = f"({wx} * {wx} + {wy} * {wy})"
-    db = f"(({px} - {bx}) * ({px} - {bx}) + ({py} - {by}) * ({py} - {by}))"
-    cross = f"CAST({vx} * {wy} - {vy} * {wx} AS DOUBLE)"
-    return (f"(CASE WHEN {length2} = 0 OR {t} <= 0 THEN {da} <= {r2} WHEN {t} >= {length2} THEN {db} <= {r2} "
-            f"ELSE {cross} * {cross} <= {r2}.0 * CAST({length2} AS DOUBLE) END)")
-
-
-def segments_near_sql(a, b):
-    ax1, ay1, ax2, ay2 = a
-    bx1, by1, bx2, by2 = b
-    d1, d2 = _orient_sql(ax1, ay1, ax2, ay2, bx1, by1), _orient_sql(ax1, ay1, ax2, ay2, bx2, by2)
-    d3, d4 = _orient_sql(bx1, by1, bx2, by2, ax1, ay1), _orient_sql(bx1, by1, bx2, by2, ax2, ay2)
-    crossing = f"((({d1} > 0 AND {d2} < 0) OR ({d1} < 0 AND {d2} > 0)) AND (({d3} > 0 AND {d4} < 0) OR ({d3} < 0 AND {d4} > 0)))"
-    return " OR ".join([crossing, _pt_near_sql(ax1, ay1, bx1, by1, bx2, by2), _pt_near_sql(ax2, ay2, bx1, by1, bx2, by2),
-                        _pt_near_sql(bx1, by1, ax1, ay1, ax2, ay2), _pt_near_sql(bx2, by2, ax1, ay1, ax2, ay2)])
-
-
-ROUTE_SEGS_SQL = O.ROUTE_POINTS + f""",
-rp AS (SELECT rid, route_id, seq,
-              {O.micro_text("string_split_regex(part, '\\s+')[1]")} AS x_u,
-              {O.micro_text("string_split_regex(part, '\\s+')[2]")} AS y_u FROM route_pts),
-rseg AS (SELECT a.route_id, a.x_u AS ax1, a.y_u AS ay1, b.x_u AS ax2, b.y_u AS ay2
-         FROM rp a JOIN rp b ON b.rid = a.rid AND b.seq = a.seq + 1),
-cseg AS (SELECT a.change_id, a.x_u AS bx1, a.y_u AS by1, b.x_u AS bx2, b.y_u AS by2
-         FROM vc_pts a JOIN vc_pts b ON b.change_id = a.change_id AND b.pos = a.pos + 1),
-hits AS (SELECT DISTINCT c.change_id, r.route_id FROM cseg c JOIN rseg r
-         ON least(r.ax1, r.ax2) <= greatest(c.bx1, c.bx2) + 20 AND greatest(r.ax1, r.ax2) >= least(c.bx1, c.bx2) - 20
-        AND least(r.ay1, r.ay2) <= greatest(c.by1, c.by2) + 20 AND greatest(r.ay1, r.ay2) >= least(c.by1, c.by2) - 20
-         WHERE {segments_near_sql(("r.ax1", "r.ay1", "r.ax2", "r.ay2"), ("c.bx1", "c.by1", "c.bx2", "c.by2"))})"""
-
 ROUTES_NEAR_ROAD_SQL = O.with_ctes(VALID_CHANGES, ROUTE_SEGS_SQL) + """
 SELECT v.change_id, count(h.route_id) AS hits FROM vc v LEFT JOIN hits h USING (change_id) GROUP BY 1"""
 
@@ -400,3 +352,38 @@ rc AS (SELECT c.area_id, count(*) AS roads FROM (SELECT DISTINCT change_id, area
        WHERE c.change_id IN (SELECT change_id FROM rn GROUP BY 1 HAVING count(*) >= 2) GROUP BY 1)
 SELECT a.area_id, coalesce(points, 0) AS points, coalesce(roads, 0) AS roads
 FROM areas a LEFT JOIN pc USING (area_id) LEFT JOIN rc USING (area_id)"""
+
+
+ROAD_TEXT_CTE = f"""
+trip_pts AS (SELECT change_id, CAST(pos AS INTEGER) AS pos, {O.micro_double('c[1]')} AS x_u,
+                    {O.micro_double('c[2]')} AS y_u
+             FROM (SELECT change_id, generate_subscripts(cs, 1) AS pos, unnest(cs) AS c
+                   FROM (SELECT change_id, CAST(json_extract(body, '$.trips[0].geometry.coordinates') AS DOUBLE[][]) AS cs
+                         FROM tok WHERE json_array_length(json_extract(body, '$.trips')) >= 1))),
+near_pts AS (SELECT change_id, pos,
+                    {O.micro_double("CAST(json_extract(body, '$.waypoints[0].location[0]') AS DOUBLE)")} AS x_u,
+                    {O.micro_double("CAST(json_extract(body, '$.waypoints[0].location[1]') AS DOUBLE)")} AS y_u
+             FROM nr WHERE reason IS NULL),
+src AS (SELECT DISTINCT change_id, source FROM rn),
+road_pts AS (SELECT t.* FROM trip_pts t JOIN src ON src.change_id = t.change_id AND src.source = 'trip'
+             UNION ALL
+             SELECT n.* FROM near_pts n JOIN src ON src.change_id = n.change_id AND src.source = 'nearest'),
+road_text AS (SELECT change_id, 'LINESTRING (' || string_agg({O.fmt6('x_u')} || ' ' || {O.fmt6('y_u')}, ', ' ORDER BY pos)
+                     || ')' AS road_wkt, count(*) AS n FROM road_pts GROUP BY 1),
+seg AS (SELECT change_id, seq, from_node, to_node FROM (
+          SELECT change_id, pos AS seq, node_id AS from_node,
+                 lead(node_id) OVER (PARTITION BY change_id ORDER BY pos) AS to_node FROM rn)
+        WHERE to_node IS NOT NULL)"""
+
+_ROAD_BASE = O.with_ctes(VALID_CHANGES, TRIP_OK, TRIP_NODE_CTES, NEAREST_SQL, ROAD_NODES_CTE, ROAD_TEXT_CTE)
+
+SEGMENT_UPDATE_FILES_SQL = _ROAD_BASE + """
+SELECT s.change_id, s.seq,
+       CAST(s.from_node AS VARCHAR) || ',' || CAST(s.to_node AS VARCHAR) || ',0,,' ||
+       CASE WHEN s.seq = 1 THEN coalesce(t.road_wkt, '') ELSE '' END AS line
+FROM seg s LEFT JOIN road_text t USING (change_id)"""
+
+MODIFIED_ROADS_LIST_SQL = _ROAD_BASE + """
+SELECT p.change_id, CAST(row_number() OVER (PARTITION BY p.change_id ORDER BY p.pos) AS INTEGER) AS pos, p.x_u, p.y_u
+FROM road_pts p JOIN road_text t USING (change_id)
+WHERE t.n >= 2 AND p.change_id IN (SELECT change_id FROM seg)"""

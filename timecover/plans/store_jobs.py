@@ -105,6 +105,14 @@ def route_store_export(spark: SparkSession, data_dir: str, files: int = 16, dest
     return back.select(F.get(parts, 0).alias("wkt"), F.get(parts, 1).cast("double").alias("seconds"))
 
 
+ROUTE_STORE_EXPORT_SQL = O.with_ctes(O.ROUTE_POINTS) + f"""
+SELECT 'LINESTRING (' || string_agg(
+         {O.fmt6(O.micro_text("string_split_regex(part, '\\s+')[1]"))} || ' ' ||
+         {O.fmt6(O.micro_text("string_split_regex(part, '\\s+')[2]"))}, ', ' ORDER BY seq) || ')' AS wkt,
+       any_value(seconds) AS seconds
+FROM route_pts GROUP BY rid"""
+
+
 def route_store_dedup(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Newest route per (start, end); written as a new store version.
 
@@ -318,3 +326,33 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY sx_u, sy_u ORDER BY speed) AS r
 med AS (SELECT sx_u, sy_u, speed AS median_speed FROM rk WHERE r = CAST(ceil(n / 2.0) AS BIGINT))
 SELECT DISTINCT route_id, speed, median_speed FROM sp JOIN med USING (sx_u, sy_u)
 WHERE speed > 3 * median_speed OR speed < median_speed / 3"""
+
+
+def _route_fetch_sql():
+    from timecover.plans.coverage_jobs import PAIRS_CTE
+    return O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.REGULAR, PAIRS_CTE, O.USABLE_ANSWERS) + """,
+dp AS (SELECT DISTINCT sx_u, sy_u, ex_u, ey_u FROM pairs),
+ranked AS (SELECT a.*, row_number() OVER (PARTITION BY a.sx_u, a.sy_u, a.ex_u, a.ey_u
+                                          ORDER BY a.received_at, a.response_id) AS rn
+           FROM answers a JOIN dp USING (sx_u, sy_u, ex_u, ey_u))
+SELECT sx_u, sy_u, ex_u, ey_u, seconds, CAST(n_points AS INTEGER) AS n_points, response_id FROM ranked WHERE rn = 1"""
+
+
+ROUTE_FETCH_SQL = _route_fetch_sql()
+
+
+def _route_store_replace_sql():
+    from timecover.plans.road_sql import ROUTE_SEGS_SQL, VALID_CHANGES
+    return O.with_ctes(VALID_CHANGES, ROUTE_SEGS_SQL, O.VALID_ROUTES, O.USABLE_ANSWERS) + """,
+hit_rows AS (SELECT * FROM valid_routes WHERE route_id IN (SELECT route_id FROM hits)),
+dp AS (SELECT DISTINCT sx_u, sy_u, ex_u, ey_u FROM hit_rows),
+ranked AS (SELECT a.*, row_number() OVER (PARTITION BY a.sx_u, a.sy_u, a.ex_u, a.ey_u
+                                          ORDER BY a.received_at, a.response_id) AS rn
+           FROM answers a JOIN dp USING (sx_u, sy_u, ex_u, ey_u))
+SELECT route_id, sx_u, sy_u, ex_u, ey_u, seconds, loaded_at FROM valid_routes
+WHERE route_id NOT IN (SELECT route_id FROM hits)
+UNION ALL
+SELECT response_id, sx_u, sy_u, ex_u, ey_u, seconds, received_at FROM ranked WHERE rn = 1"""
+
+
+ROUTE_STORE_REPLACE_SQL = _route_store_replace_sql()
