@@ -40,12 +40,13 @@ def best_station(times: DataFrame) -> DataFrame:
 
 def completeness(stations: DataFrame, routes: DataFrame, regular: DataFrame) -> DataFrame:
     """Per station: its area's regular points, those it has stored routes to, and the share."""
-    ends = routes.select(F.col("sx_u").alias("x_u"), F.col("sy_u").alias("y_u"),
-                         F.col("ex_u"), F.col("ey_u")).distinct()
     st = stations.select("station_id", "area_id", "x_u", "y_u")
-    reached = (ends.join(checked_broadcast(st), ["x_u", "y_u"])
+    starts = st.select(F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u"), "station_id", "area_id")
+    # Filter routes to station starts first (broadcast, no shuffle of the store),
+    # then fold repeats of (station, end) map-side.
+    reached = (routes.select("sx_u", "sy_u", "ex_u", "ey_u").join(checked_broadcast(starts), ["sx_u", "sy_u"])
                .select("station_id", "area_id", F.col("ex_u").alias("x_u"), F.col("ey_u").alias("y_u"))
-               .join(regular, ["area_id", "x_u", "y_u"], "left_semi")
+               .join(regular, ["area_id", "x_u", "y_u"], "left_semi").distinct()
                .groupBy("station_id").agg(F.count(F.lit(1)).alias("stored")))
     grid = regular.groupBy("area_id").agg(F.count(F.lit(1)).alias("grid"))
     out = st.join(grid, "area_id", "left").join(reached, "station_id", "left").select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timecover.session import checkpoint_root
+
 # Largest side, in rows, that is shipped whole to every task.  A few million
 # narrow rows is tens of megabytes; beyond that the join shuffles on its key
 # and adaptive execution splits skewed key partitions.
@@ -19,3 +21,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For a narrow intermediate that several later steps read: the work behind
+    it (such as parsing every line of the route store) runs once, and the
+    lineage is cut, so a lost executor recomputes from the written table.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

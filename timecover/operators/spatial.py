@@ -179,7 +179,7 @@ def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", node_k
         probe = (pending.withColumn("cx", F.explode(F.transform(offs, lambda o: F.floor(F.col("x_u") / s).cast("long") + o)))
                  .withColumn("cy", F.explode(F.transform(offs, lambda o: F.floor(F.col("y_u") / s).cast("long") + o))))
         d2 = (F.col("nx") - F.col("x_u")) * (F.col("nx") - F.col("x_u")) + (F.col("ny") - F.col("y_u")) * (F.col("ny") - F.col("y_u"))
-        best = (probe.join(n, ["cx", "cy"]).withColumn("d2", d2)
+        best = (n.join(checked_broadcast(probe), ["cx", "cy"]).withColumn("d2", d2)
                 .groupBy(key).agg(F.min(F.struct("d2", node_key)).alias("m"))
                 .select(key, F.col(f"m.{node_key}").alias(node_key), F.col("m.d2").alias("d2")))
         exact = best.where(F.col("d2") <= F.lit(size * size).cast("long")).checkpoint()

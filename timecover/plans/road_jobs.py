@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from timecover.functions.coords import micro
 from timecover.operators import roads as RD
 from timecover.operators import spatial as SP
+from timecover.operators.common import materialize
 from timecover.plans import oracle_parts as O
 from timecover.plans.road_sql import ROUTE_SEGS_SQL, VALID_CHANGES
 from timecover.plans.common import out_dir, tables, usable_routes
@@ -278,6 +279,7 @@ def road_impact(spark: SparkSession, data_dir: str, dest: str | None = None) ->
     changes = _changes(spark, data_dir)
     trips, near = _answers(spark, data_dir)
     nodes, _ = RD.road_nodes(changes, trips, near)
+    nodes = materialize(nodes)
     pairs = RD.segment_pairs(nodes)
     write_update_files(RD.update_lines(pairs, RD.road_text(nodes, trips, near)), os.path.join(folder, "updates"))
     changes.select("change_id", "area_id", "changed_at").write.mode("errorifexists").parquet(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from timecover.functions.coords import line_wkt
 from timecover.operators import spatial as SP
+from timecover.operators.common import materialize
 from timecover.operators import store as ST
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables, usable_routes
@@ -288,7 +289,7 @@ def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
         lambda acc, i: acc + F.sqrt(
             F.pow((F.get(F.col("pts"), i)["x_u"] - F.get(F.col("pts"), i - 1)["x_u"]).cast("double"), 2)
             + F.pow((F.get(F.col("pts"), i)["y_u"] - F.get(F.col("pts"), i - 1)["y_u"]).cast("double"), 2)))
-    sp = valid.select("route_id", "sx_u", "sy_u", (length / F.col("seconds")).alias("speed"))
+    sp = materialize(valid.select("route_id", "sx_u", "sy_u", (length / F.col("seconds")).alias("speed")))
     start = ["sx_u", "sy_u"]
     stats = sp.groupBy(*start).agg(
         F.count(F.lit(1)).alias("n"),
