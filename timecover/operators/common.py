@@ -32,3 +32,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def evaluate_once(df: DataFrame, column: str) -> DataFrame:
+    """Pin ``column`` to one evaluation per row.
+
+    The optimizer may copy a column's defining expression into every place
+    that reads it; for a parsed point array read three or four times that
+    means parsing the line text three or four times.  Passing the value
+    through a one-element ``explode`` makes it a generator output, which later
+    steps read instead of recomputing.
+    """
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.explode(F.array(F.col(column))).alias(column))

@@ -15,22 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timecover.functions import wkt as W
+from timecover.operators.common import evaluate_once
 
 FEATURES = ["length_u", "direct_u", "n_points", "sx", "sy", "ex", "ey"]
 
 
 def planar_length(pts: str = "pts") -> "F.Column":
     """Sum of segment lengths of a point array, in microdegrees."""
-    arr = F.col(pts)
+    from timecover.operators.spatial import consecutive_pairs
     return F.aggregate(
-        F.sequence(F.lit(1), F.size(arr) - 1), F.lit(0.0),
-        lambda acc, i: acc + F.sqrt(F.pow((F.get(arr, i)["x_u"] - F.get(arr, i - 1)["x_u"]).cast("double"), 2)
-                                    + F.pow((F.get(arr, i)["y_u"] - F.get(arr, i - 1)["y_u"]).cast("double"), 2)))
+        consecutive_pairs(F.col(pts)), F.lit(0.0),
+        lambda acc, s: acc + F.sqrt(F.pow((s["b"]["x_u"] - s["a"]["x_u"]).cast("double"), 2)
+                                    + F.pow((s["b"]["y_u"] - s["a"]["y_u"]).cast("double"), 2)))
 
 
 def route_features(routes: DataFrame) -> DataFrame:
     """Every raw row with a usable line: route_id, seconds as stored, the features, and ``label_ok``."""
-    lines = routes.where(W.is_line(F.col("wkt"))).select("route_id", "seconds", W.line_points(F.col("wkt")).alias("pts"))
+    lines = evaluate_once(routes.where(W.is_line(F.col("wkt"))).select(
+        "route_id", "seconds", W.line_points(F.col("wkt")).alias("pts")), "pts")
     first, last = F.get(F.col("pts"), 0), F.get(F.col("pts"), F.size("pts") - 1)
     dx, dy = (last["x_u"] - first["x_u"]).cast("double"), (last["y_u"] - first["y_u"]).cast("double")
     s = F.col("seconds")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timecover.operators.common import checked_broadcast
+from timecover.operators.common import checked_broadcast, evaluate_once
 from timecover.session import checkpoint_root
 
 # Cell side in microdegrees (about 2 km): a typical route segment touches one
@@ -26,13 +26,22 @@ CELL_U = 20000
 REACH_U = 20
 
 
+def consecutive_pairs(arr: Column) -> Column:
+    """``[p1, p2, ..., pn]`` -> ``[{a: p1, b: p2}, ..., {a: pn-1, b: pn}]``.
+
+    Built from two slices and a zip, with no lambda: a lambda that referred
+    back to ``arr`` could make Spark re-evaluate the whole array expression
+    once per element.
+    """
+    n = F.size(arr)
+    return F.arrays_zip(F.slice(arr, 1, n - 1).alias("a"), F.slice(arr, 2, n - 1).alias("b"))
+
+
 def segments(df: DataFrame, id_cols: list[str], pts: str = "pts") -> DataFrame:
     """One row per consecutive point pair: id_cols, seq, x1_u, y1_u, x2_u, y2_u."""
     arr = F.col(pts)
-    seg = F.transform(F.sequence(F.lit(1), F.size(arr) - 1),
-                      lambda i: F.struct(i.alias("seq"), F.get(arr, i - 1).alias("a"), F.get(arr, i).alias("b")))
-    return (df.where(F.size(arr) >= 2).select(*id_cols, F.explode(seg).alias("s"))
-            .select(*id_cols, F.col("s.seq").cast("int").alias("seq"),
+    return (evaluate_once(df.select(*id_cols, pts), pts).where(F.size(arr) >= 2).select(*id_cols, F.posexplode(consecutive_pairs(arr)).alias("p0", "s"))
+            .select(*id_cols, (F.col("p0") + 1).cast("int").alias("seq"),
                     F.col("s.a.x_u").alias("x1_u"), F.col("s.a.y_u").alias("y1_u"),
                     F.col("s.b.x_u").alias("x2_u"), F.col("s.b.y_u").alias("y2_u")))
 

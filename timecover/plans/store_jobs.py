@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from timecover.functions.coords import line_wkt
 from timecover.operators import spatial as SP
-from timecover.operators.common import materialize
+from timecover.operators.common import evaluate_once, materialize
+from timecover.operators.model import planar_length
 from timecover.operators import store as ST
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables, usable_routes
@@ -240,8 +241,12 @@ def route_fetch(spark: SparkSession, data_dir: str, dest: str | None = None) ->
 # ---- road changes against the store -----------------------------------------
 
 def hit_route_ids(valid: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct (change_id, route_id) with the route within 20 microdegrees of the change."""
-    route_segs = SP.segments(valid.dropDuplicates(["route_id", "wkt"]), ["route_id"])
+    """Distinct (change_id, route_id) with the route within 20 microdegrees of the change.
+
+    Copies of a route are not folded first: that would shuffle the whole line
+    text, while the final distinct folds their (few) repeated hits for free.
+    """
+    route_segs = SP.segments(valid, ["route_id"])
     road_segs = SP.segments(changes, ["change_id"])
     return SP.near_pairs(route_segs, road_segs)
 
@@ -283,12 +288,9 @@ def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
     a count places the bracket's low end, and only the rows inside the bracket
     (a few percent of the group) are ranked.
     """
-    valid = usable_routes(spark, data_dir, geometry=True).where(F.col("seconds") > 0)
-    length = F.aggregate(
-        F.sequence(F.lit(1), F.size("pts") - 1), F.lit(0.0),
-        lambda acc, i: acc + F.sqrt(
-            F.pow((F.get(F.col("pts"), i)["x_u"] - F.get(F.col("pts"), i - 1)["x_u"]).cast("double"), 2)
-            + F.pow((F.get(F.col("pts"), i)["y_u"] - F.get(F.col("pts"), i - 1)["y_u"]).cast("double"), 2)))
+    valid = evaluate_once(usable_routes(spark, data_dir, geometry=True).where(F.col("seconds") > 0)
+                          .select("route_id", "sx_u", "sy_u", "seconds", "pts"), "pts")
+    length = planar_length("pts")
     sp = materialize(valid.select("route_id", "sx_u", "sy_u", (length / F.col("seconds")).alias("speed")))
     start = ["sx_u", "sy_u"]
     stats = sp.groupBy(*start).agg(

@@ -41,16 +41,16 @@ def outline_arrays(boundaries: DataFrame) -> DataFrame:
 
 
 def _edges(vs: "F.Column") -> "F.Column":
+    """Closed ring edges as ``[{a, b}]``: each vertex with the next, the last with the first."""
     n = F.size(vs)
-    return F.transform(F.sequence(F.lit(0), n - 1),
-                       lambda i: F.struct((i + 1).alias("seq"), vs[i].alias("a"), vs[(i + 1) % n].alias("b")))
+    return F.arrays_zip(vs.alias("a"), F.concat(F.slice(vs, 2, n - 1), F.slice(vs, 1, 1)).alias("b"))
 
 
 def outline_edges(boundaries: DataFrame) -> DataFrame:
     """One row per area and edge (closing edge included): seq, x1_u, y1_u, x2_u, y2_u."""
     e = outline_arrays(boundaries).where(F.size("v_u") > 0).select(
-        "area_id", F.explode(_edges(F.col("v_u"))).alias("e"))
-    return e.select("area_id", F.col("e.seq").cast("int").alias("seq"),
+        "area_id", F.posexplode(_edges(F.col("v_u"))).alias("p0", "e"))
+    return e.select("area_id", (F.col("p0") + 1).cast("int").alias("seq"),
                     F.col("e.a.x_u").alias("x1_u"), F.col("e.a.y_u").alias("y1_u"),
                     F.col("e.b.x_u").alias("x2_u"), F.col("e.b.y_u").alias("y2_u"))
 

@@ -77,7 +77,7 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame,
     only its new changes against them.  Returns the appended result table.
     """
     valid = valid_routes(routes)
-    cells = SP.route_cells(SP.segments(valid.dropDuplicates(["route_id", "wkt"]), ["route_id"])).persist()
+    cells = SP.route_cells(SP.segments(valid, ["route_id"])).persist()
 
     def hits(batch: DataFrame) -> DataFrame:
         ch = batch.where(W.is_line(F.col("wkt"))).withColumn("pts", W.line_points(F.col("wkt")))
