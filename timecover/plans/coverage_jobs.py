@@ -103,6 +103,15 @@ FROM st s JOIN valid_routes r ON r.sx_u = s.x_u AND r.sy_u = s.y_u
 GROUP BY 1, 2, 3"""
 
 
+def rounded_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's position as half-up microdegrees, the key that route starts are matched on."""
+    (st,) = tables(spark, data_dir, "stations")
+    return st.select("station_id", micro(F.col("lon")).alias("x_u"), micro(F.col("lat")).alias("y_u"))
+
+
+ROUNDED_POINTS_SQL = O.with_ctes(O.STATIONS) + " SELECT station_id, x_u, y_u FROM st"
+
+
 def coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage as each request's points are added one at a time."""
     _, pts = _points(spark, data_dir)
