@@ -34,3 +34,13 @@ def test_near_road_join_is_an_equi_join(spark, data_root):
 def test_time_map_combines_before_shuffle(spark, data_root):
     text = _formatted(cov.coverage_map(spark, os.path.join(data_root, "sf0.01")))
     assert "partial_min(seconds" in text
+
+
+def test_typed_store_map_reads_keys_only(spark, data_root):
+    df = cov.coverage_from_typed_store(spark, os.path.join(data_root, "sf0.01"))
+    text = _formatted(df)
+    schemas = [ln.split("ReadSchema: ")[1] for ln in text.splitlines() if "ReadSchema: " in ln]
+    store_scan = [s for s in schemas if "sx_u" in s]
+    assert store_scan == ["struct<sx_u:bigint,sy_u:bigint,ex_u:bigint,ey_u:bigint,seconds:double>"]
+    assert "RLIKE(wkt" not in text
+    assert "BroadcastHashJoin" in text and "partial_min(seconds" in text

@@ -7,6 +7,8 @@ row by row for tests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from timecover.sources.requests import request_points
 from timecover.sources.responses import usable_answers
 from timecover.sources.routes import route_starts
 from timecover.operators.store import answer_rows, append_routes
-from timecover.sources.routes import valid_routes
+from timecover.sources.routes import read_typed_store, valid_routes, write_typed_store
 
 
 def _points(spark, data_dir):
@@ -39,6 +41,22 @@ def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
 COVERAGE_MAP_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.COVERAGE) + " SELECT * FROM cov"
 
 
+def coverage_from_typed_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The time map of each request, read from the typed route table.
+
+    ``store`` is a typed table as written by ``route_store_load``; without it
+    the table is loaded from the route store of ``data_dir`` first.  The line
+    text is then parsed once per store version, and every map after that
+    scans only the start, end and seconds columns, with no text parsing.
+    """
+    _, pts = _points(spark, data_dir)
+    if store is None:
+        (routes,) = tables(spark, data_dir, "routes")
+        store = os.path.join(out_dir(spark, "typed-store"), "routes")
+        write_typed_store(routes, store)
+    return C.coverage_map(pts, read_typed_store(spark, store))
+
+
 def coverage_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time map rows labelled with their display band."""
     return C.with_bands(coverage_map(spark, data_dir))

@@ -15,23 +15,19 @@ from timecover.operators.model import planar_length
 from timecover.operators import store as ST
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables, usable_routes
-from timecover.schema import ROUTE_STORE
 from timecover.sources.responses import route_answers, usable_answers
 from timecover.sources.roads import valid_changes
-from timecover.sources.routes import route_reason, valid_routes
-
-TYPED_COLUMNS = [f.name for f in ROUTE_STORE.fields]
+from timecover.sources.routes import read_typed_store, route_reason, valid_routes, write_typed_store
 
 
 def route_store_load(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Raw route text into a typed table; unusable rows go to a quarantine with their reason."""
     (routes,) = tables(spark, data_dir, "routes")
     folder = out_dir(spark, "route-store-load", dest)
-    typed = valid_routes(routes).select(*TYPED_COLUMNS)
-    typed.write.mode("errorifexists").parquet(os.path.join(folder, "routes"))
+    write_typed_store(routes, os.path.join(folder, "routes"))
     route_reason(routes).where(F.col("reason") != "ok").write.mode("errorifexists").parquet(
         os.path.join(folder, "quarantine"))
-    return spark.read.schema(ROUTE_STORE).parquet(os.path.join(folder, "routes"))
+    return read_typed_store(spark, os.path.join(folder, "routes"))
 
 
 ROUTE_STORE_LOAD_SQL = O.with_ctes(O.VALID_ROUTES) + """

@@ -9,10 +9,13 @@ dropped by column pruning when a job does not use it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecover.functions import wkt as W
+from timecover.schema import ROUTE_STORE
+
+TYPED_COLUMNS = [f.name for f in ROUTE_STORE.fields]
 
 
 def route_reason(routes: DataFrame) -> DataFrame:
@@ -51,3 +54,19 @@ def valid_routes(routes: DataFrame) -> DataFrame:
 def route_starts(valid: DataFrame) -> DataFrame:
     """Distinct start points of usable routes (map-side combined)."""
     return valid.select("sx_u", "sy_u").distinct()
+
+
+def write_typed_store(routes: DataFrame, path: str) -> None:
+    """Write the usable routes of a raw store as the typed table at ``path``.
+
+    Rows are sorted by start within each file (no shuffle), so the Parquet
+    statistics of the start columns let a scan with a filter on starts skip
+    row groups, and the sorted integer keys compress well.
+    """
+    (valid_routes(routes).select(*TYPED_COLUMNS).sortWithinPartitions("sx_u", "sy_u")
+     .write.mode("errorifexists").parquet(path))
+
+
+def read_typed_store(spark: SparkSession, path: str) -> DataFrame:
+    """The typed route table at ``path``; a job reads only the columns it selects."""
+    return spark.read.schema(ROUTE_STORE).parquet(path)
