@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from timecover.operators import coverage as C
 from timecover.operators import store as ST
+from timecover.operators import analysis as A
 from timecover.operators.analysis import greedy_siting
 from timecover.sources.routes import valid_routes
 
@@ -101,3 +102,20 @@ def test_greedy_siting_matches_python(spark):
     got = [(r.area_id, r.step, r.station_id, r.gain, r.covered)
            for r in greedy_siting(st, cv, 3).orderBy("area_id", "step").collect()]
     assert got == [(1, 1, 12, 4, 4), (1, 2, 10, 0, 4), (1, 3, 11, 0, 4), (2, 1, 20, 1, 1)]
+
+
+def test_request_against_area_stations(spark):
+    routes = _routes(spark)
+    u = 1000000
+    reg = spark.createDataFrame([(1, v * u, v * u) for v in (5, 6, 7, 8, 9)], "area_id bigint, x_u bigint, y_u bigint")
+    stations = spark.createDataFrame([(10, 1, 2 * u, 2 * u)], "station_id bigint, area_id bigint, x_u bigint, y_u bigint")
+    best = A.area_best(reg, A.station_point_times(stations, routes, reg))
+    requests = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 2)], "request_id bigint, area_id bigint")
+    pts = spark.createDataFrame([(1, 1, u, u), (1, 2, 3 * u, 3 * u), (2, 1, 2 * u, 2 * u)],
+                                "request_id bigint, pos int, x_u bigint, y_u bigint")
+    got = {(r.request_id, r.x_u // u): (r.seconds, r.area_seconds, r.change)
+           for r in A.compare_with_area(requests, C.coverage_map(pts, routes), best).collect()}
+    # request 3 has no points; request 4's area has no grid; points 8 and 9 are reached by neither side
+    assert got == {(1, 5): (100.0, 150.0, "faster"), (1, 6): (300.0, 200.0, "slower"), (1, 7): (50.0, None, "gained"),
+                   (2, 5): (150.0, 150.0, "same"), (2, 6): (200.0, 200.0, "same"),
+                   (3, 5): (None, 150.0, "lost"), (3, 6): (None, 200.0, "lost")}

@@ -91,3 +91,22 @@ def greedy_siting(stations: DataFrame, covers: DataFrame, k: int = 3) -> DataFra
                            .rowsBetween(Window.unboundedPreceding, 0))
     return out.select("area_id", F.col("step").cast("int").alias("step"), "station_id", "gain",
                       w.cast("long").alias("covered"))
+
+
+def compare_with_area(requests: DataFrame, coverage: DataFrame, best: DataFrame) -> DataFrame:
+    """Each request's map against the map of all its area's stations, per regular point.
+
+    ``best`` holds every regular point with its area's best time (null when
+    unreached) and ``coverage`` the request maps.  Each regular point of the
+    request's area that either side reaches gets one row labelled gained (only
+    the request reaches it), lost (only the stations do), faster, slower or
+    same.  The request list is broadcast after a size check, so the area grid
+    is never shuffled by area, however many points one area holds.
+    """
+    per_request = best.join(checked_broadcast(requests.select("request_id", "area_id")), "area_id")
+    j = per_request.join(coverage.select("request_id", "x_u", "y_u", "seconds"), ["request_id", "x_u", "y_u"], "left")
+    s, a = F.col("seconds"), F.col("best_seconds")
+    change = (F.when(a.isNull(), F.lit("gained")).when(s.isNull(), F.lit("lost"))
+              .when(s < a, F.lit("faster")).when(s > a, F.lit("slower")).otherwise(F.lit("same")))
+    return j.where(s.isNotNull() | a.isNotNull()).select(
+        "request_id", "x_u", "y_u", "seconds", a.alias("area_seconds"), change.alias("change"))

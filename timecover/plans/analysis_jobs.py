@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from timecover.functions.coords import micro
 from timecover.operators import analysis as A
+from timecover.operators import coverage as C
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import tables, usable_routes
 from timecover.sources.grid import regular_points
+from timecover.sources.requests import request_points
 
 
 def _inputs(spark, data_dir):
@@ -81,6 +83,30 @@ SELECT s.station_id, coalesce(grid, 0) AS grid, coalesce(stored, 0) AS stored,
 FROM st s LEFT JOIN gc USING (area_id) LEFT JOIN sc USING (station_id)"""
 
 
+def request_vs_area_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's map compared, point by point over its area's regular grid, with all the area's stations.
+
+    Shows what a chosen set of points gains or gives up against the full
+    station set of its area: per reached point, both times and whether the
+    request is faster, slower, the same, or the only side to reach it.
+    """
+    s, routes, reg = _inputs(spark, data_dir)
+    (req,) = tables(spark, data_dir, "coverage_requests")
+    best = A.area_best(reg, A.station_point_times(s, routes, reg))
+    return A.compare_with_area(req, C.coverage_map(request_points(req), routes), best)
+
+
+REQUEST_VS_AREA_STATIONS_SQL = O.with_ctes(O.VALID_ROUTES, O.STATIONS, O.REGULAR, _AREA_TIMES,
+                                           O.REQUEST_POINTS, O.COVERAGE) + """,
+cmp AS (SELECT q.request_id, b.x_u, b.y_u, c.seconds, b.best_seconds AS area_seconds
+        FROM coverage_requests q JOIN best b ON b.area_id = q.area_id
+        LEFT JOIN cov c ON c.request_id = q.request_id AND c.x_u = b.x_u AND c.y_u = b.y_u)
+SELECT *, CASE WHEN area_seconds IS NULL THEN 'gained' WHEN seconds IS NULL THEN 'lost'
+               WHEN seconds < area_seconds THEN 'faster' WHEN seconds > area_seconds THEN 'slower'
+               ELSE 'same' END AS change
+FROM cmp WHERE seconds IS NOT NULL OR area_seconds IS NOT NULL"""
+
+
 def greedy_station_siting(spark: SparkSession, data_dir: str, k: int = 3, limit_seconds: float = 840.0) -> DataFrame:
     """Greedy pick, per area, of the stations adding the most points reachable within 840 seconds."""
     s, routes, reg = _inputs(spark, data_dir)
