@@ -2,13 +2,15 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from timecover.operators import coverage as C
 from timecover.operators import store as ST
 from timecover.operators import analysis as A
 from timecover.operators.analysis import greedy_siting
-from timecover.sources.routes import valid_routes
+from timecover.sources.routes import read_route_text, valid_routes
 
 
 def test_remove_rows_keeps_other_repeats(spark):
@@ -119,3 +121,22 @@ def test_request_against_area_stations(spark):
     assert got == {(1, 5): (100.0, 150.0, "faster"), (1, 6): (300.0, 200.0, "slower"), (1, 7): (50.0, None, "gained"),
                    (2, 5): (150.0, 150.0, "same"), (2, 6): (200.0, 200.0, "same"),
                    (3, 5): (None, 150.0, "lost"), (3, 6): (None, 200.0, "lost")}
+
+
+def _text_store(folder, text):
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000.txt"), "w") as f:
+        f.write(text)
+    return folder
+
+
+def test_route_text_store(spark, scratch):
+    assert read_route_text(spark, os.path.join(scratch, "never-written")).count() == 0
+    good = _text_store(os.path.join(scratch, "good"), "LINESTRING (1 1, 5 5)\t100\nLINESTRING (2 2, 6 6)\t200.5\n")
+    assert sorted(tuple(r) for r in read_route_text(spark, good).collect()) == [
+        ("LINESTRING (1 1, 5 5)", 100.0), ("LINESTRING (2 2, 6 6)", 200.5)]
+    # a damaged line, made up for the test
+    bad = _text_store(os.path.join(scratch, "bad"), "LINESTRING (1 1, 5 5)\t100\nLINESTRIN (2 2, 6\t200\n")
+    with pytest.raises(Exception, match="not a LINESTRING"):
+        read_route_text(spark, bad).collect()
+    assert read_route_text(spark, bad, strict=False).count() == 2

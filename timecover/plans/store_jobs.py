@@ -17,7 +17,8 @@ from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables, usable_routes
 from timecover.sources.responses import route_answers, usable_answers
 from timecover.sources.roads import valid_changes
-from timecover.sources.routes import read_typed_store, route_reason, valid_routes, write_typed_store
+from timecover.sources.routes import (read_route_text, read_typed_store, route_reason, valid_routes,
+                                     write_typed_store)
 
 
 def route_store_load(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -98,9 +99,7 @@ def route_store_export(spark: SparkSession, data_dir: str, files: int = 16, dest
     valid = usable_routes(spark, data_dir, geometry=True)
     text = F.concat(line_wkt(F.col("pts")), F.lit("\t"), _seconds_text(F.col("seconds")))
     valid.select(text.alias("value")).repartition(files).write.mode("errorifexists").text(folder)
-    back = spark.read.text(folder)
-    parts = F.split(F.col("value"), "\t")
-    return back.select(F.get(parts, 0).alias("wkt"), F.get(parts, 1).cast("double").alias("seconds"))
+    return read_route_text(spark, folder)
 
 
 ROUTE_STORE_EXPORT_SQL = O.with_ctes(O.ROUTE_POINTS) + f"""

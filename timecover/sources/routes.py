@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from timecover.functions import wkt as W
 from timecover.schema import ROUTE_STORE
+from timecover.sources.tables import path_exists
 
 TYPED_COLUMNS = [f.name for f in ROUTE_STORE.fields]
 
@@ -70,3 +71,26 @@ def write_typed_store(routes: DataFrame, path: str) -> None:
 def read_typed_store(spark: SparkSession, path: str) -> DataFrame:
     """The typed route table at ``path``; a job reads only the columns it selects."""
     return spark.read.schema(ROUTE_STORE).parquet(path)
+
+
+ROUTE_TEXT = "wkt string, seconds double"
+
+
+def read_route_text(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """The route store in its text form: per line, the line text, a tab, then seconds.
+
+    A folder that does not exist is an empty store, not an error.  With
+    ``strict`` a line whose text is not a LINESTRING fails the job, since a
+    store written by ``route_store_export`` holds only usable lines and a bad
+    one means the files were damaged; otherwise such rows are returned as
+    they are, for ``route_reason`` to label.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ROUTE_TEXT)
+    parts = F.split(F.col("value"), "\t")
+    rows = spark.read.text(path).select(F.get(parts, 0).alias("wkt"), F.get(parts, 1).cast("double").alias("seconds"))
+    if not strict:
+        return rows
+    checked = F.when(W.is_line(F.col("wkt")), F.col("wkt")).otherwise(
+        F.raise_error(F.concat(F.lit("route store line is not a LINESTRING: "), F.coalesce(F.col("wkt"), F.lit("")))))
+    return rows.select(checked.alias("wkt"), "seconds")
