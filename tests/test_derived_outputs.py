@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from timecover.operators import model as M
 from timecover.plans import coverage_jobs as cov
 from timecover.plans import display_jobs as dsp
+from timecover.plans import grid_jobs as grd
 from timecover.plans import store_jobs as sto
 from timecover.plans.common import tables, usable_routes
 
@@ -83,3 +84,25 @@ def test_route_store_export_round_trip(spark, data_root, scratch):
     want = sorted((r.route_id, r.seconds) for r in usable_routes(spark, d).collect())
     assert back.count() == len(want)
     assert sorted(r.seconds for r in back.collect()) == sorted(s for _, s in want)
+
+
+def test_grid_export_splits_large_folders(spark, data_root, scratch):
+    d = _data(data_root)
+    whole = sorted(tuple(r) for r in grd.grid_export(spark, d, dest=os.path.join(scratch, "one")).collect())
+    split_dir = os.path.join(scratch, "split")
+    # On tables this small adaptive execution would merge the buckets back into one task.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        split = sorted(tuple(r) for r in grd.grid_export(spark, d, dest=split_dir, rows_per_file=50).collect())
+    finally:
+        spark.conf.set(key, before)
+    assert split == whole
+    files = defaultdict(int)
+    for root, _, names in os.walk(split_dir):
+        files[root] += sum(1 for n in names if n.startswith("part-"))
+    rows = defaultdict(int)
+    for area, variant, _ in whole:
+        rows[os.path.join(split_dir, f"area_id={area}", f"variant={variant}")] += 1
+    assert all(1 < files[k] <= math.ceil(n / 50) for k, n in rows.items() if n > 50)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from timecover.functions import display as D
 from timecover.functions.coords import degrees, fmt6, micro
 from timecover.operators import spatial as SP
+from timecover.operators.common import checked_broadcast
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables
 from timecover.sources import boundaries as B
@@ -51,13 +52,24 @@ SELECT area_id, CAST(rank AS INTEGER) AS rank, x_u, y_u FROM (
   SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY x_u, y_u) AS rank FROM regular) WHERE rank <= 30"""
 
 
-def grid_export(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Header-less ``lon,lat`` text files, one folder per area and variant, read back."""
+def grid_export(spark: SparkSession, data_dir: str, dest: str | None = None,
+                rows_per_file: int = 1000000) -> DataFrame:
+    """Header-less ``lon,lat`` text files, one folder per area and variant, read back.
+
+    A folder gets one file per ``rows_per_file`` rows: each area and variant is
+    split into that many hash buckets before the write, so a large area is
+    written by several tasks instead of one.
+    """
     (grid,) = tables(spark, data_dir, "grid_points")
     folder = out_dir(spark, "grid-export", dest)
     g = clean_grid(grid)
+    sizes = g.groupBy("area_id", "variant").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("files"))
     line = F.concat(fmt6(F.col("x_u")), F.lit(","), fmt6(F.col("y_u")))
-    (g.select("area_id", "variant", line.alias("line")).repartition("area_id", "variant")
+    bucket = F.pmod(F.xxhash64("x_u", "y_u"), F.col("files"))
+    (g.join(checked_broadcast(sizes), ["area_id", "variant"])
+     .select("area_id", "variant", bucket.alias("bucket"), line.alias("line"))
+     .repartition("area_id", "variant", "bucket").drop("bucket")
      .write.mode("errorifexists").partitionBy("area_id", "variant").text(folder))
     back = spark.read.option("basePath", folder).text(folder)
     return back.select(F.col("area_id").cast("long"), F.col("variant").cast("string"), F.col("value").alias("line"))
