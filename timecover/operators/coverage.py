@@ -35,6 +35,12 @@ def fastest_from(starts: DataFrame, routes: DataFrame, keys: list[str]) -> DataF
             .select(*keys, F.col("ex_u").alias("x_u"), F.col("ey_u").alias("y_u"), "seconds"))
 
 
+def routes_from(starts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Routes that start at one of ``starts`` (x_u, y_u), each route once however many starts share its point."""
+    s = starts.select(F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u")).distinct()
+    return routes.join(checked_broadcast(s), ["sx_u", "sy_u"], "left_semi")
+
+
 def coverage_map(points: DataFrame, routes: DataFrame) -> DataFrame:
     """request_id, x_u, y_u, seconds from request points and usable routes."""
     return fastest_from(points.select("request_id", "x_u", "y_u"), routes, ["request_id"])

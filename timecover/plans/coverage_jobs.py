@@ -121,6 +121,17 @@ FROM st s JOIN valid_routes r ON r.sx_u = s.x_u AND r.sy_u = s.y_u
 GROUP BY 1, 2, 3"""
 
 
+def routes_from_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable stored routes that start at a known station: the routes every station map is built from."""
+    cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds"]
+    return C.routes_from(rounded_points(spark, data_dir), usable_routes(spark, data_dir).select(*cols))
+
+
+ROUTES_FROM_STATIONS_SQL = O.with_ctes(O.VALID_ROUTES, O.STATIONS) + """
+SELECT route_id, sx_u, sy_u, ex_u, ey_u, seconds FROM valid_routes r
+WHERE EXISTS (SELECT 1 FROM st s WHERE s.x_u = r.sx_u AND s.y_u = r.sy_u)"""
+
+
 def rounded_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's position as half-up microdegrees, the key that route starts are matched on."""
     (st,) = tables(spark, data_dir, "stations")
