@@ -2,6 +2,7 @@
 
 import os
 
+from timecover.operators.common import checked_broadcast
 from timecover.plans import coverage_jobs as cov
 from timecover.plans import road_jobs as rd
 
@@ -44,3 +45,28 @@ def test_typed_store_map_reads_keys_only(spark, data_root):
     assert store_scan == ["struct<sx_u:bigint,sy_u:bigint,ex_u:bigint,ey_u:bigint,seconds:double>"]
     assert "RLIKE(wkt" not in text
     assert "BroadcastHashJoin" in text and "partial_min(seconds" in text
+
+
+def test_broadcast_bound_by_rows_and_bytes(spark):
+    big = spark.range(100000).selectExpr("id AS k", "id * 2 AS v")
+    small = spark.range(1000).selectExpr("id AS k", "repeat('x', 5) AS tag")
+    # Spark's own size-based broadcast is turned off so that only the check decides.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        def joins(side):
+            return _plan(big.join(side, "k"))
+
+        assert "BroadcastHashJoin" in joins(checked_broadcast(small, max_rows=1000))
+        assert "BroadcastHashJoin" not in joins(checked_broadcast(small, max_rows=999))
+        # 1000 rows of about 28 bytes fit in 28 kB but not in 20 kB
+        assert "BroadcastHashJoin" in joins(checked_broadcast(small, max_bytes=28000))
+        assert "BroadcastHashJoin" not in joins(checked_broadcast(small, max_bytes=20000))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

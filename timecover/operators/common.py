@@ -7,20 +7,31 @@ from pyspark.sql import functions as F
 
 from timecover.session import checkpoint_root
 
-# Largest side, in rows, that is shipped whole to every task.  A few million
-# narrow rows is tens of megabytes; beyond that the join shuffles on its key
-# and adaptive execution splits skewed key partitions.
+# Largest side shipped whole to every task: at most this many rows, and at
+# most this many bytes by the schema's estimated row width.  Beyond either,
+# the join shuffles on its key and adaptive execution splits skewed key
+# partitions.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row: Spark's default size of each column type (at least 8)."""
+    return max(8, int(df._jdf.schema().defaultSize()))
 
-    The count stops early on a large side, so the check costs little either
-    way; a side that is too large is returned unchanged and joined by shuffle.
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting at most one row more than the bound.
+
+    The bound is the smaller of ``max_rows`` and ``max_bytes`` divided by the
+    estimated row width, so wide rows get a lower row limit.  The count stops
+    early on a large side, so the check costs little either way; a side that
+    is too large is returned unchanged and joined by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = min(max_rows, max_bytes // row_width(df))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
