@@ -2,6 +2,8 @@
 
 import os
 
+from timecover.operators import common as CM
+from timecover.operators import coverage as C
 from timecover.operators.common import checked_broadcast
 from timecover.plans import coverage_jobs as cov
 from timecover.plans import road_jobs as rd
@@ -47,14 +49,50 @@ def test_typed_store_map_reads_keys_only(spark, data_root):
     assert "BroadcastHashJoin" in text and "partial_min(seconds" in text
 
 
-def test_broadcast_bound_by_rows_and_bytes(spark):
-    big = spark.range(100000).selectExpr("id AS k", "id * 2 AS v")
-    small = spark.range(1000).selectExpr("id AS k", "repeat('x', 5) AS tag")
-    # Spark's own size-based broadcast is turned off so that only the check decides.
+def _no_auto_broadcast(spark):
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     before = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
         spark.conf.set(k, "-1")
+    return before
+
+
+def _restore(spark, before):
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_large_request_side_prefilters_routes_by_start(spark, monkeypatch):
+    u = 1000000
+    routes = spark.createDataFrame(
+        [(1 * u, 1 * u, 5 * u, 5 * u, 100.0), (1 * u, 1 * u, 6 * u, 6 * u, 300.0), (2 * u, 2 * u, 6 * u, 6 * u, 200.0),
+         (3 * u, 3 * u, 7 * u, 7 * u, 50.0), (4 * u, 4 * u, 7 * u, 7 * u, 10.0)],
+        "sx_u bigint, sy_u bigint, ex_u bigint, ey_u bigint, seconds double")
+    # six (request, point) rows over two distinct points
+    starts = spark.createDataFrame([(r, x * u, x * u) for r in (1, 2, 3) for x in (1, 2)],
+                                   "request_id bigint, x_u bigint, y_u bigint")
+    want = sorted(tuple(r) for r in C.fastest_from(starts, routes, ["request_id"]).collect())
+    before = _no_auto_broadcast(spark)
+    try:
+        monkeypatch.setattr(CM, "BROADCAST_MAX_ROWS", 3)
+        df = C.fastest_from(starts, routes, ["request_id"])
+        plan = _formatted(df)
+        got = sorted(tuple(r) for r in df.collect())
+    finally:
+        _restore(spark, before)
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert "SortMergeJoin Inner" in plan
+    assert got == want and len(want) == 6
+
+
+def test_broadcast_bound_by_rows_and_bytes(spark):
+    big = spark.range(100000).selectExpr("id AS k", "id * 2 AS v")
+    small = spark.range(1000).selectExpr("id AS k", "repeat('x', 5) AS tag")
+    # Spark's own size-based broadcast is turned off so that only the check decides.
+    before = _no_auto_broadcast(spark)
     try:
         def joins(side):
             return _plan(big.join(side, "k"))
@@ -65,8 +103,4 @@ def test_broadcast_bound_by_rows_and_bytes(spark):
         assert "BroadcastHashJoin" in joins(checked_broadcast(small, max_bytes=28000))
         assert "BroadcastHashJoin" not in joins(checked_broadcast(small, max_bytes=20000))
     finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        _restore(spark, before)

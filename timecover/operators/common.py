@@ -20,18 +20,25 @@ def row_width(df: DataFrame) -> int:
     return max(8, int(df._jdf.schema().defaultSize()))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting at most one row more than the bound.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
+                       max_bytes: int | None = None) -> tuple[DataFrame, bool]:
+    """``(df marked for broadcast, True)`` when a bounded count proves it small, else ``(df, False)``.
 
     The bound is the smaller of ``max_rows`` and ``max_bytes`` divided by the
     estimated row width, so wide rows get a lower row limit.  The count stops
-    early on a large side, so the check costs little either way; a side that
-    is too large is returned unchanged and joined by shuffle.
+    at one row past the bound, so the check costs little either way.
     """
-    limit = min(max_rows, max_bytes // row_width(df))
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    size = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    limit = min(rows, size // row_width(df))
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df), True
+    return df, False
+
+
+def checked_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it is proven small; otherwise unchanged, to be joined by shuffle."""
+    return broadcast_if_small(df, max_rows, max_bytes)[0]
 
 
 def materialize(df: DataFrame) -> DataFrame:

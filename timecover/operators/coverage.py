@@ -4,9 +4,11 @@ The central join matches route starts with requested points on integer
 microdegree keys.  The requested side is small next to the route store, so it
 is broadcast after a size check and the route scan never shuffles; the only
 shuffle is the (key, end) minimum, which is combined map-side first.  When
-the requested side is too big to broadcast the join shuffles on the start key
-and adaptive execution splits the partition of a hot start (a base station
-that starts routes into every area).
+the requested side is too big to broadcast, routes from other start points
+are first dropped map-side against the (usually few) distinct requested
+points, and only the rest shuffle on the start key; adaptive execution then
+splits the partition of a hot start (a base station that starts routes into
+every area).
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from timecover.functions.coords import fmt6
 from timecover.functions.display import band
-from timecover.operators.common import checked_broadcast
+from timecover.operators.common import broadcast_if_small, checked_broadcast
 
 PLACEHOLDER_SECONDS = 3000.0
 
@@ -30,7 +32,14 @@ def fastest_from(starts: DataFrame, routes: DataFrame, keys: list[str]) -> DataF
     """
     s = starts.select(*keys, F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u")).distinct()
     r = routes.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds")
-    joined = r.join(checked_broadcast(s), ["sx_u", "sy_u"])
+    side, small = broadcast_if_small(s)
+    if not small:
+        # Too many (key, start) rows to ship, but their distinct start points
+        # may be few: drop routes from other starts map-side, then shuffle the rest.
+        points, few = broadcast_if_small(s.select("sx_u", "sy_u").distinct())
+        if few:
+            r = r.join(points, ["sx_u", "sy_u"], "left_semi")
+    joined = r.join(side, ["sx_u", "sy_u"])
     return (joined.groupBy(*keys, "ex_u", "ey_u").agg(F.min("seconds").alias("seconds"))
             .select(*keys, F.col("ex_u").alias("x_u"), F.col("ey_u").alias("y_u"), "seconds"))
 
