@@ -67,9 +67,13 @@ def band_shares(banded: DataFrame) -> DataFrame:
 
 
 def coverage_json(coverage: DataFrame) -> DataFrame:
-    """One JSON object per request: ``{"POINT (lon lat)": seconds, ...}``."""
+    """One JSON object per request: ``{"POINT (lon lat)": seconds, ...}``, keys in text order.
+
+    Entries are sorted before the object is built, so the same map always
+    gives the same text whatever order the rows arrive in.
+    """
     key = F.concat(F.lit("POINT ("), fmt6(F.col("x_u")), F.lit(" "), fmt6(F.col("y_u")), F.lit(")"))
-    entries = F.collect_list(F.struct(key.alias("k"), F.col("seconds").alias("v")))
+    entries = F.array_sort(F.collect_list(F.struct(key.alias("k"), F.col("seconds").alias("v"))))
     return coverage.groupBy("request_id").agg(F.to_json(F.map_from_entries(entries)).alias("json"))
 
 

@@ -2,7 +2,9 @@
 
 Each function takes (spark, data_dir) and returns a lazy DataFrame; the
 ``*_SQL`` constants are reference queries (DuckDB) that state the same result
-row by row for tests.
+row by row for tests.  Jobs that need only route starts, ends and seconds
+also take ``typed_store``: a typed route table written by ``route_store_load``,
+read instead of parsing the route text again.
 """
 
 from __future__ import annotations
@@ -16,13 +18,13 @@ from pyspark.sql import functions as F
 from timecover.functions.coords import fmt6, micro
 from timecover.operators import coverage as C
 from timecover.plans import oracle_parts as O
-from timecover.plans.common import out_dir, tables, usable_routes
+from timecover.plans.common import map_routes, out_dir, tables
 from timecover.sources.grid import fitted_points, regular_points
 from timecover.sources.requests import request_points
 from timecover.sources.responses import usable_answers
 from timecover.sources.routes import route_starts
 from timecover.operators.store import answer_rows, append_routes
-from timecover.sources.routes import read_typed_store, valid_routes, write_typed_store
+from timecover.sources.routes import valid_routes, write_typed_store
 
 
 def _points(spark, data_dir):
@@ -32,10 +34,10 @@ def _points(spark, data_dir):
 
 # ---- time map ---------------------------------------------------------------
 
-def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_map(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Fastest stored time from any point of each request to every end it reaches."""
     _, pts = _points(spark, data_dir)
-    return C.coverage_map(pts, usable_routes(spark, data_dir))
+    return C.coverage_map(pts, map_routes(spark, data_dir, typed_store))
 
 
 COVERAGE_MAP_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.COVERAGE) + " SELECT * FROM cov"
@@ -49,17 +51,16 @@ def coverage_from_typed_store(spark: SparkSession, data_dir: str, store: str | N
     text is then parsed once per store version, and every map after that
     scans only the start, end and seconds columns, with no text parsing.
     """
-    _, pts = _points(spark, data_dir)
     if store is None:
         (routes,) = tables(spark, data_dir, "routes")
         store = os.path.join(out_dir(spark, "typed-store"), "routes")
         write_typed_store(routes, store)
-    return C.coverage_map(pts, read_typed_store(spark, store))
+    return coverage_map(spark, data_dir, typed_store=store)
 
 
-def coverage_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_bands(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Time map rows labelled with their display band."""
-    return C.with_bands(coverage_map(spark, data_dir))
+    return C.with_bands(coverage_map(spark, data_dir, typed_store))
 
 
 _BAND_SQL = ("CASE WHEN seconds = 0 THEN 'magenta' WHEN seconds < 420 THEN 'green' "
@@ -67,9 +68,9 @@ _BAND_SQL = ("CASE WHEN seconds = 0 THEN 'magenta' WHEN seconds < 420 THEN 'gree
 COVERAGE_BANDS_SQL = COVERAGE_MAP_SQL.replace(" SELECT * FROM cov", f" SELECT *, {_BAND_SQL} AS band FROM cov")
 
 
-def band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_shares(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Per request and band: reached end points and their share."""
-    return C.band_shares(coverage_bands(spark, data_dir))
+    return C.band_shares(coverage_bands(spark, data_dir, typed_store))
 
 
 BAND_SHARES_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.COVERAGE) + f""",
@@ -79,16 +80,16 @@ SELECT request_id, band, count(*) AS points,
 FROM b GROUP BY 1, 2"""
 
 
-def coverage_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_json(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Each request's time map as one JSON object keyed by point text."""
-    return C.coverage_json(coverage_map(spark, data_dir))
+    return C.coverage_json(coverage_map(spark, data_dir, typed_store))
 
 
-def coverage_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_or_empty(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """The map as served: requests without usable points get their area's blank map."""
     req, pts = _points(spark, data_dir)
     (grid,) = tables(spark, data_dir, "grid_points")
-    return C.coverage_or_blank(req, pts, usable_routes(spark, data_dir), fitted_points(grid))
+    return C.coverage_or_blank(req, pts, map_routes(spark, data_dir, typed_store), fitted_points(grid))
 
 
 COVERAGE_OR_EMPTY_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.COVERAGE, O.FITTED) + """
@@ -108,11 +109,11 @@ def empty_coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
 EMPTY_COVERAGE_MAP_SQL = O.with_ctes(O.FITTED) + " SELECT area_id, x_u, y_u, 3000.0 AS seconds FROM fitted"
 
 
-def coverage_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_per_station(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Time map of each known station alone."""
     (st,) = tables(spark, data_dir, "stations")
     s = st.select("station_id", micro(F.col("lon")).alias("x_u"), micro(F.col("lat")).alias("y_u"))
-    return C.fastest_from(s, usable_routes(spark, data_dir), ["station_id"])
+    return C.fastest_from(s, map_routes(spark, data_dir, typed_store), ["station_id"])
 
 
 COVERAGE_PER_STATION_SQL = O.with_ctes(O.VALID_ROUTES, O.STATIONS) + """
@@ -121,10 +122,10 @@ FROM st s JOIN valid_routes r ON r.sx_u = s.x_u AND r.sy_u = s.y_u
 GROUP BY 1, 2, 3"""
 
 
-def routes_from_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def routes_from_stations(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Usable stored routes that start at a known station: the routes every station map is built from."""
     cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds"]
-    return C.routes_from(rounded_points(spark, data_dir), usable_routes(spark, data_dir).select(*cols))
+    return C.routes_from(rounded_points(spark, data_dir), map_routes(spark, data_dir, typed_store).select(*cols))
 
 
 ROUTES_FROM_STATIONS_SQL = O.with_ctes(O.VALID_ROUTES, O.STATIONS) + """
@@ -141,10 +142,10 @@ def rounded_points(spark: SparkSession, data_dir: str) -> DataFrame:
 ROUNDED_POINTS_SQL = O.with_ctes(O.STATIONS) + " SELECT station_id, x_u, y_u FROM st"
 
 
-def coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_sweep(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Coverage as each request's points are added one at a time."""
     _, pts = _points(spark, data_dir)
-    return C.coverage_sweep(pts, usable_routes(spark, data_dir))
+    return C.coverage_sweep(pts, map_routes(spark, data_dir, typed_store))
 
 
 COVERAGE_SWEEP_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS) + """,
@@ -156,11 +157,11 @@ JOIN valid_routes r ON r.sx_u = p.x_u AND r.sy_u = p.y_u
 GROUP BY 1, 2, 3, 4"""
 
 
-def coverage_isolated(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_isolated(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """One map per requested point on its own, with answers only for points lacking routes."""
     _, pts = _points(spark, data_dir)
     (resp,) = tables(spark, data_dir, "route_responses")
-    routes = usable_routes(spark, data_dir)
+    routes = map_routes(spark, data_dir, typed_store)
     return C.per_point_isolated(pts, routes, usable_answers(resp), route_starts(routes))
 
 
@@ -186,7 +187,8 @@ def fetched_routes(points: DataFrame, routes: DataFrame, answers: DataFrame) ->
     return answer_rows(answers.join(missing, ["sx_u", "sy_u"], "left_semi"))
 
 
-def coverage_with_fetch(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def coverage_with_fetch(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                        typed_store: str | None = None) -> DataFrame:
     """Time maps after adding router answers for requested points with no stored routes.
 
     The answers are appended to the store as new rows (existing rows are not
@@ -194,7 +196,7 @@ def coverage_with_fetch(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     _, pts = _points(spark, data_dir)
     (resp,) = tables(spark, data_dir, "route_responses")
-    routes = usable_routes(spark, data_dir)
+    routes = map_routes(spark, data_dir, typed_store)
     new_rows = fetched_routes(pts, routes, usable_answers(resp))
     appended = append_routes(spark, new_rows, out_dir(spark, "route-store-append", store_dir))
     store = routes.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds").unionByName(
@@ -218,10 +220,10 @@ GROUP BY 1, 2, 3"""
 
 # ---- requests and missing starts -------------------------------------------
 
-def found_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+def found_starts(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Per request: points asked, distinct points, and points with stored routes."""
     req, pts = _points(spark, data_dir)
-    return C.found_starts(req, pts, route_starts(usable_routes(spark, data_dir)))
+    return C.found_starts(req, pts, route_starts(map_routes(spark, data_dir, typed_store)))
 
 
 FOUND_STARTS_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS) + """,
@@ -237,10 +239,10 @@ SELECT q.request_id, coalesce(requested, 0) AS requested,
 FROM coverage_requests q LEFT JOIN per USING (request_id) LEFT JOIN fnd USING (request_id)"""
 
 
-def missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_stations(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Requested points with no stored route starting at them."""
     _, pts = _points(spark, data_dir)
-    return C.missing_points(pts, route_starts(usable_routes(spark, data_dir)))
+    return C.missing_points(pts, route_starts(map_routes(spark, data_dir, typed_store)))
 
 
 MISSING_STATIONS_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS) + """
@@ -256,11 +258,11 @@ def pairs_to_fetch_frame(req: DataFrame, pts: DataFrame, routes: DataFrame, grid
             .select("request_id", F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u"), "ex_u", "ey_u"))
 
 
-def pairs_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_to_fetch(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """(start, end) pairs to ask a router for: each missing point with its area's regular grid."""
     req, pts = _points(spark, data_dir)
     (grid,) = tables(spark, data_dir, "grid_points")
-    return pairs_to_fetch_frame(req, pts, usable_routes(spark, data_dir), grid)
+    return pairs_to_fetch_frame(req, pts, map_routes(spark, data_dir, typed_store), grid)
 
 
 PAIRS_CTE = """
@@ -315,11 +317,11 @@ FROM req_points GROUP BY 1"""
 
 # ---- questions about a request's map ---------------------------------------
 
-def unreached_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreached_points(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Regular grid points of a request's area that none of its points reaches."""
     req, pts = _points(spark, data_dir)
     (grid,) = tables(spark, data_dir, "grid_points")
-    cov = C.coverage_map(pts, usable_routes(spark, data_dir))
+    cov = C.coverage_map(pts, map_routes(spark, data_dir, typed_store))
     cand = req.select("request_id", "area_id").join(regular_points(grid), "area_id")
     return cand.join(cov, ["request_id", "x_u", "y_u"], "left_anti").select("request_id", "x_u", "y_u")
 
@@ -329,7 +331,7 @@ SELECT q.request_id, g.x_u, g.y_u FROM coverage_requests q JOIN regular g ON g.a
 WHERE NOT EXISTS (SELECT 1 FROM cov c WHERE c.request_id = q.request_id AND c.x_u = g.x_u AND c.y_u = g.y_u)"""
 
 
-def station_marginal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_marginal_loss(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """For each requested point: end points that get slower or unreached without it.
 
     Dropping p hurts an end point exactly when p alone holds the best time
@@ -339,7 +341,7 @@ def station_marginal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     _, pts = _points(spark, data_dir)
     distinct = pts.select("request_id", "x_u", "y_u").distinct()
     per = C.fastest_from(distinct.withColumn("px", F.col("x_u")).withColumn("py", F.col("y_u")),
-                         usable_routes(spark, data_dir), ["request_id", "px", "py"])
+                         map_routes(spark, data_dir, typed_store), ["request_id", "px", "py"])
     w = Window.partitionBy("request_id", "x_u", "y_u")
     best = per.withColumn("best", F.min("seconds").over(w)).withColumn(
         "at_best", F.sum(F.when(F.col("seconds") == F.col("best"), 1).otherwise(0)).over(w))
@@ -365,13 +367,14 @@ SELECT d.request_id, d.x_u, d.y_u,
 FROM dp d"""
 
 
-def approx_coverage_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_coverage_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000,
+                              typed_store: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of each request's map times.
 
     The percentile sketch merges partial summaries, so a request with a huge
     map never gathers its values in one task; rank error is at most n/accuracy.
     """
-    cov = coverage_map(spark, data_dir)
+    cov = coverage_map(spark, data_dir, typed_store)
     q = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
     return (cov.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
             .select("request_id", "rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
