@@ -5,8 +5,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from timecover.plans import coverage_jobs as cov
 from timecover.plans import road_jobs as rd
 from timecover.plans.common import tables
+from timecover.sources.routes import read_typed_store, write_typed_store
 from timecover.streaming import feeds
 
 
@@ -47,3 +49,24 @@ def test_windows_feed_equals_batch(spark, data_root, scratch):
     got = feeds.road_change_windows_feed(spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     want = rd.road_change_windows(spark, data_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_request_feed_restart(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+    src, out, ck = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    table = pq.read_table(os.path.join(data_dir, "coverage_requests.parquet")).sort_by("requested_at")
+    (routes,) = tables(spark, data_dir, "routes")
+    typed = os.path.join(scratch, "typed")
+    write_typed_store(routes, typed)
+    # first run sees two files, the restart sees two more (one repeats a delivery of the first)
+    os.makedirs(src)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half // 2), os.path.join(src, "a.parquet"))
+    pq.write_table(table.slice(half // 2, half - half // 2), os.path.join(src, "b.parquet"))
+    feeds.coverage_request_feed(spark, src, read_typed_store(spark, typed), out, ck)
+    pq.write_table(table.slice(half), os.path.join(src, "c.parquet"))
+    pq.write_table(table.slice(0, 1), os.path.join(src, "d.parquet"))
+    result = feeds.coverage_request_feed(spark, src, read_typed_store(spark, typed), out, ck)
+    got = sorted(tuple(r) for r in result.collect())
+    want = sorted(tuple(r) for r in cov.coverage_map(spark, data_dir).select(*result.columns).collect())
+    assert got == want

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from timecover.plans.common import out_dir, tables
+from timecover.sources.routes import read_typed_store, write_typed_store
 from timecover.sources.tables import table_path
 from timecover.streaming import feeds
 
@@ -20,10 +21,17 @@ def road_change_feed(spark: SparkSession, data_dir: str, dest: str | None = None
 
 
 def coverage_request_feed(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Coverage requests as a stream: each request's time map appended."""
+    """Coverage requests as a stream: each request's time map appended.
+
+    The route text is parsed once, into a typed route table in the job's
+    folder, which every micro-batch then reads.
+    """
     folder = out_dir(spark, "coverage-request-feed", dest)
     (routes,) = tables(spark, data_dir, "routes")
-    return feeds.coverage_request_feed(spark, table_path(data_dir, "coverage_requests"), routes,
+    typed = os.path.join(folder, "typed-store")
+    write_typed_store(routes, typed)
+    return feeds.coverage_request_feed(spark, table_path(data_dir, "coverage_requests"),
+                                       read_typed_store(spark, typed),
                                        os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecover.operators import spatial as SP
+from timecover.operators.common import materialize
 from timecover.operators.coverage import coverage_map
 from timecover.plans.road_jobs import hourly_change_counts
 from timecover.schema import TABLES
@@ -73,11 +74,13 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame,
     """Stream road changes, count stored routes near each, append the counts.
 
     ``routes`` is the raw route store (static).  Its segments are cut into
-    cells once and kept for the life of the stream; each micro-batch joins
-    only its new changes against them.  Returns the appended result table.
+    cells once and written to the shared checkpoint folder for the life of
+    the stream; each micro-batch joins only its new changes against them,
+    and a lost executor reads the written cells back instead of parsing the
+    route text again.  Returns the appended result table.
     """
     valid = valid_routes(routes)
-    cells = SP.route_cells(SP.segments(valid, ["route_id"])).persist()
+    cells = materialize(SP.route_cells(SP.segments(valid, ["route_id"])))
 
     def hits(batch: DataFrame) -> DataFrame:
         ch = batch.where(W.is_line(F.col("wkt"))).withColumn("pts", W.line_points(F.col("wkt")))
@@ -86,29 +89,26 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame,
         return ch.select("change_id").distinct().join(counts, "change_id", "left").select(
             "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
 
-    try:
-        _run(_deduped_changes(spark, changes_path, max_files), _batch_writer(out, hits), checkpoint, available_now)
-    finally:
-        if available_now:
-            cells.unpersist()
+    _run(_deduped_changes(spark, changes_path, max_files), _batch_writer(out, hits), checkpoint, available_now)
     return _read_out(spark, out, "change_id bigint, hits bigint").select("change_id", "hits")
 
 
 def coverage_request_feed(spark: SparkSession, requests_path: str, routes: DataFrame, out: str, checkpoint: str,
                           max_files: int = 1, available_now: bool = True) -> DataFrame:
-    """Stream coverage requests and append each request's time map."""
-    ends = valid_routes(routes).select("sx_u", "sy_u", "ex_u", "ey_u", "seconds").persist()
+    """Stream coverage requests and append each request's time map.
+
+    ``routes`` holds usable routes with sx_u, sy_u, ex_u, ey_u and seconds:
+    best a typed route table, so each micro-batch scans five numeric columns
+    and a lost executor re-reads Parquet instead of re-parsing route text.
+    """
+    ends = routes.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds")
 
     def maps(batch: DataFrame) -> DataFrame:
         return coverage_map(request_points(batch), ends)
 
     s = file_stream(spark, requests_path, TABLES["coverage_requests"], max_files)
     s = s.withWatermark("requested_at", "1 hour").dropDuplicatesWithinWatermark(["request_id"])
-    try:
-        _run(s, _batch_writer(out, maps), checkpoint, available_now)
-    finally:
-        if available_now:
-            ends.unpersist()
+    _run(s, _batch_writer(out, maps), checkpoint, available_now)
     return _read_out(spark, out, "request_id bigint, x_u bigint, y_u bigint, seconds double").select(
         "request_id", "x_u", "y_u", "seconds")
 
