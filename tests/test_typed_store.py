@@ -1,4 +1,5 @@
-"""Jobs give the same rows over a typed route table as over the route text it was loaded from."""
+"""Jobs give the same rows over stored forms of the route store (a typed table, a cell index)
+as over the route text they were built from."""
 
 import os
 import tempfile
@@ -7,8 +8,10 @@ import pytest
 
 from timecover.plans import analysis_jobs as an
 from timecover.plans import coverage_jobs as cov
+from timecover.operators import spatial as SP
 from timecover.plans import display_jobs as dsp
-from timecover.plans.common import tables
+from timecover.plans import road_jobs as rd
+from timecover.plans.common import tables, usable_routes
 from timecover.sources.routes import write_typed_store
 
 JOBS = [cov.coverage_map, cov.coverage_bands, cov.band_shares, cov.coverage_json, cov.coverage_or_empty,
@@ -45,3 +48,26 @@ def test_fetch_over_typed_store(spark, data_root, scratch):
     text = cov.coverage_with_fetch(spark, d, store_dir=os.path.join(scratch, "a"))
     typed = cov.coverage_with_fetch(spark, d, store_dir=os.path.join(scratch, "b"), typed_store=_store(spark, d))
     assert _rows(typed) == _rows(text)
+
+
+_indexes = {}
+
+
+def _index(spark, data_dir):
+    if data_dir not in _indexes:
+        path = os.path.join(tempfile.mkdtemp(prefix="timecover-cells-"), "cells")
+        SP.write_cell_index(usable_routes(spark, data_dir, geometry=True), path)
+        _indexes[data_dir] = path
+    return _indexes[data_dir]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_near_road_over_cell_index(spark, data_root, scale, scratch):
+    d = os.path.join(data_root, scale)
+    idx = _index(spark, d)
+    near = rd.routes_near_road(spark, d, cell_index=idx)
+    # the tile partitions of the index are pruned at run time by the tiles the roads touch
+    assert "dynamicpruning" in near._sc._jvm.PythonSQLUtils.explainString(near._jdf.queryExecution(), "formatted")
+    assert _rows(near) == _rows(rd.routes_near_road(spark, d))
+    with_index = rd.road_impact(spark, d, dest=os.path.join(scratch, "a"), cell_index=idx)
+    assert _rows(with_index) == _rows(rd.road_impact(spark, d, dest=os.path.join(scratch, "b")))

@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timecover.operators.common import checked_broadcast, evaluate_once
@@ -97,6 +97,31 @@ def route_cells(route_segs: DataFrame, route_id: str = "route_id", cell: int = C
     return _cells(with_box(route_segs.select(route_id, "x1_u", "y1_u", "x2_u", "y2_u")), 0, cell)
 
 
+# Cells per side of the tiles a stored cell index is partitioned by.
+TILE = 16
+
+
+def write_cell_index(valid: DataFrame, path: str, cell: int = CELL_U) -> None:
+    """Write the segments of usable routes keyed by cell, partitioned by tile.
+
+    Built once per store version, it stands in for a spatial index: near-road
+    joins read it instead of cutting every route into segments again, and the
+    tile partitions let a scan skip parts of the map with no changed road.
+    Each task writes its own rows sorted by tile and cell, with no shuffle, so
+    a tile holding a large share of the routes is still written by many tasks.
+    """
+    cells = route_cells(segments(valid, ["route_id"]), cell=cell)
+    tiled = cells.withColumn("tx", F.floor(F.col("cx") / F.lit(TILE))).withColumn(
+        "ty", F.floor(F.col("cy") / F.lit(TILE)))
+    (tiled.sortWithinPartitions("tx", "ty", "cx", "cy")
+     .write.mode("errorifexists").partitionBy("tx", "ty").parquet(path))
+
+
+def read_cell_index(spark: SparkSession, path: str) -> DataFrame:
+    """A cell index written by ``write_cell_index``."""
+    return spark.read.parquet(path)
+
+
 def near_pairs(route_segs: DataFrame | None, road_segs: DataFrame, route_id: str = "route_id",
                road_id: str = "change_id", reach: int = REACH_U, cell: int = CELL_U,
                cells: DataFrame | None = None) -> DataFrame:
@@ -112,8 +137,14 @@ def near_pairs(route_segs: DataFrame | None, road_segs: DataFrame, route_id: str
     q = q.select(road_id, *[F.col(c).alias("q_" + c) for c in ["x1_u", "y1_u", "x2_u", "y2_u", "xmin", "ymin", "xmax", "ymax"]])
     q = _cells(q.withColumnsRenamed({"q_xmin": "xmin", "q_ymin": "ymin", "q_xmax": "xmax", "q_ymax": "ymax"}),
                reach, cell)
-    cand = r.join(checked_broadcast(q.withColumnsRenamed(
-        {"xmin": "q_xmin", "ymin": "q_ymin", "xmax": "q_xmax", "ymax": "q_ymax"})), ["cx", "cy"])
+    q = q.withColumnsRenamed({"xmin": "q_xmin", "ymin": "q_ymin", "xmax": "q_xmax", "ymax": "q_ymax"})
+    keys = ["cx", "cy"]
+    if "tx" in r.columns:
+        # A stored index is partitioned by tile: joining on the tile too lets
+        # the scan skip tiles that no road touches.
+        q = q.withColumn("tx", F.floor(F.col("cx") / F.lit(TILE))).withColumn("ty", F.floor(F.col("cy") / F.lit(TILE)))
+        keys = ["tx", "ty", "cx", "cy"]
+    cand = r.join(checked_broadcast(q), keys)
     # Boxes (road box widened by reach) must overlap, and the overlap's lower
     # corner must fall in this cell so each segment pair is tested once.
     lo_x = F.greatest(F.col("xmin"), F.col("q_xmin") - reach)

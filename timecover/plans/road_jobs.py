@@ -39,10 +39,21 @@ def parse_road(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_ROAD_SQL = O.with_ctes(VALID_CHANGES) + " SELECT change_id, pos, x_u, y_u FROM vc_pts"
 
 
-def routes_near_road(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each changed road, the number of distinct usable routes within 0.00002 degrees."""
+def _hits(spark, data_dir, changes, cell_index):
+    if cell_index:
+        return hit_route_ids(None, changes, SP.read_cell_index(spark, cell_index))
+    return hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes)
+
+
+def routes_near_road(spark: SparkSession, data_dir: str, cell_index: str | None = None) -> DataFrame:
+    """For each changed road, the number of distinct usable routes within 0.00002 degrees.
+
+    ``cell_index`` is a stored cell index of the route store
+    (``spatial.write_cell_index``), read instead of cutting every route into
+    segments again.
+    """
     changes = _changes(spark, data_dir)
-    hits = hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes)
+    hits = _hits(spark, data_dir, changes, cell_index)
     counts = hits.groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
     return changes.select("change_id").join(counts, "change_id", "left").select(
         "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
@@ -270,10 +281,12 @@ def opening_map(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("roads", F.lit(0)).cast("long").alias("roads"))
 
 
-def road_impact(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def road_impact(spark: SparkSession, data_dir: str, dest: str | None = None,
+                cell_index: str | None = None) -> DataFrame:
     """Per change: node pairs to slow down and stored routes touched.
 
-    Writes the speed-update files and the list of modified changes.
+    Writes the speed-update files and the list of modified changes.  With
+    ``cell_index`` the touched routes are found from the stored cell index.
     """
     folder = out_dir(spark, "road-impact", dest)
     changes = _changes(spark, data_dir)
@@ -285,8 +298,7 @@ def road_impact(spark: SparkSession, data_dir: str, dest: str | None = None) ->
     changes.select("change_id", "area_id", "changed_at").write.mode("errorifexists").parquet(
         os.path.join(folder, "modified"))
     n_pairs = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("pairs"))
-    hits = hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes).groupBy("change_id").agg(
-        F.count(F.lit(1)).alias("hits"))
+    hits = _hits(spark, data_dir, changes, cell_index).groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
     return changes.select("change_id").join(n_pairs, "change_id", "left").join(hits, "change_id", "left").select(
         "change_id", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
         F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))

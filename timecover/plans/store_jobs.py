@@ -235,15 +235,18 @@ def route_fetch(spark: SparkSession, data_dir: str, dest: str | None = None) ->
 
 # ---- road changes against the store -----------------------------------------
 
-def hit_route_ids(valid: DataFrame, changes: DataFrame) -> DataFrame:
+def hit_route_ids(valid: DataFrame | None, changes: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """Distinct (change_id, route_id) with the route within 20 microdegrees of the change.
 
+    ``cells`` is a stored cell index of the routes (``write_cell_index``);
+    without it the usable routes ``valid`` are cut into segments here.
     Copies of a route are not folded first: that would shuffle the whole line
     text, while the final distinct folds their (few) repeated hits for free.
     """
-    route_segs = SP.segments(valid, ["route_id"])
     road_segs = SP.segments(changes, ["change_id"])
-    return SP.near_pairs(route_segs, road_segs)
+    if cells is not None:
+        return SP.near_pairs(None, road_segs, cells=cells)
+    return SP.near_pairs(SP.segments(valid, ["route_id"]), road_segs)
 
 
 def subtract_routes(spark: SparkSession, data_dir: str) -> DataFrame:
