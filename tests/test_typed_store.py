@@ -11,6 +11,7 @@ from timecover.plans import coverage_jobs as cov
 from timecover.operators import spatial as SP
 from timecover.plans import display_jobs as dsp
 from timecover.plans import road_jobs as rd
+from timecover.plans import store_jobs as sto
 from timecover.plans.common import tables, usable_routes
 from timecover.sources.routes import write_typed_store
 
@@ -71,3 +72,13 @@ def test_near_road_over_cell_index(spark, data_root, scale, scratch):
     assert _rows(near) == _rows(rd.routes_near_road(spark, d))
     with_index = rd.road_impact(spark, d, dest=os.path.join(scratch, "a"), cell_index=idx)
     assert _rows(with_index) == _rows(rd.road_impact(spark, d, dest=os.path.join(scratch, "b")))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_store_changes_over_stored_forms(spark, data_root, scale, scratch):
+    d = os.path.join(data_root, scale)
+    stored = {"typed_store": _store(spark, d), "cell_index": _index(spark, d)}
+    assert _rows(sto.subtract_routes(spark, d, **stored)) == _rows(sto.subtract_routes(spark, d))
+    a = sto.route_store_replace(spark, d, dest=os.path.join(scratch, "a"), **stored)
+    b = sto.route_store_replace(spark, d, dest=os.path.join(scratch, "b"))
+    assert _rows(a) == _rows(b)

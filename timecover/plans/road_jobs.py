@@ -13,8 +13,8 @@ from timecover.operators import spatial as SP
 from timecover.operators.common import materialize
 from timecover.plans import oracle_parts as O
 from timecover.plans.road_sql import ROUTE_SEGS_SQL, VALID_CHANGES
-from timecover.plans.common import out_dir, tables, usable_routes
-from timecover.plans.store_jobs import hit_route_ids
+from timecover.plans.common import out_dir, tables
+from timecover.plans.store_jobs import near_route_ids
 from timecover.sources.grid import fitted_points
 from timecover.sources.responses import nearest_answers, trip_answers
 from timecover.sources.roads import road_points, valid_changes
@@ -39,12 +39,6 @@ def parse_road(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_ROAD_SQL = O.with_ctes(VALID_CHANGES) + " SELECT change_id, pos, x_u, y_u FROM vc_pts"
 
 
-def _hits(spark, data_dir, changes, cell_index):
-    if cell_index:
-        return hit_route_ids(None, changes, SP.read_cell_index(spark, cell_index))
-    return hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes)
-
-
 def routes_near_road(spark: SparkSession, data_dir: str, cell_index: str | None = None) -> DataFrame:
     """For each changed road, the number of distinct usable routes within 0.00002 degrees.
 
@@ -53,7 +47,7 @@ def routes_near_road(spark: SparkSession, data_dir: str, cell_index: str | None
     segments again.
     """
     changes = _changes(spark, data_dir)
-    hits = _hits(spark, data_dir, changes, cell_index)
+    hits = near_route_ids(spark, data_dir, changes, cell_index)
     counts = hits.groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
     return changes.select("change_id").join(counts, "change_id", "left").select(
         "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
@@ -298,7 +292,8 @@ def road_impact(spark: SparkSession, data_dir: str, dest: str | None = None,
     changes.select("change_id", "area_id", "changed_at").write.mode("errorifexists").parquet(
         os.path.join(folder, "modified"))
     n_pairs = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("pairs"))
-    hits = _hits(spark, data_dir, changes, cell_index).groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
+    hits = near_route_ids(spark, data_dir, changes, cell_index).groupBy("change_id").agg(
+        F.count(F.lit(1)).alias("hits"))
     return changes.select("change_id").join(n_pairs, "change_id", "left").join(hits, "change_id", "left").select(
         "change_id", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
         F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))

@@ -14,7 +14,7 @@ from timecover.operators.common import evaluate_once, materialize
 from timecover.operators.model import planar_length
 from timecover.operators import store as ST
 from timecover.plans import oracle_parts as O
-from timecover.plans.common import out_dir, tables, usable_routes
+from timecover.plans.common import map_routes, out_dir, tables, usable_routes
 from timecover.sources.responses import route_answers, usable_answers
 from timecover.sources.roads import valid_changes
 from timecover.sources.routes import (read_route_text, read_typed_store, route_reason, valid_routes,
@@ -249,27 +249,42 @@ def hit_route_ids(valid: DataFrame | None, changes: DataFrame, cells: DataFrame
     return SP.near_pairs(SP.segments(valid, ["route_id"]), road_segs)
 
 
-def subtract_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store without every route hit by a road change (all copies), other repeats kept."""
+def near_route_ids(spark: SparkSession, data_dir: str, changes: DataFrame, cell_index: str | None = None) -> DataFrame:
+    """``hit_route_ids`` from the stored cell index when one is given, else from the route text."""
+    if cell_index:
+        return hit_route_ids(None, changes, SP.read_cell_index(spark, cell_index))
+    return hit_route_ids(usable_routes(spark, data_dir, geometry=True), changes)
+
+
+def subtract_routes(spark: SparkSession, data_dir: str, typed_store: str | None = None,
+                    cell_index: str | None = None) -> DataFrame:
+    """The store without every route hit by a road change (all copies), other repeats kept.
+
+    ``typed_store`` and ``cell_index`` are stored forms of the route store,
+    read instead of parsing its text.
+    """
     (rc,) = tables(spark, data_dir, "road_changes")
-    valid = usable_routes(spark, data_dir, geometry=True)
+    valid = map_routes(spark, data_dir, typed_store)
     cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds"]
-    hit_ids = hit_route_ids(valid, valid_changes(rc)).select("route_id").distinct()
+    hit_ids = near_route_ids(spark, data_dir, valid_changes(rc), cell_index).select("route_id").distinct()
     hit_rows = valid.join(hit_ids, "route_id", "left_semi")
     return ST.remove_rows(valid.select(*cols), hit_rows.select(*cols), cols)
 
 
-def route_store_replace(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+def route_store_replace(spark: SparkSession, data_dir: str, dest: str | None = None,
+                        typed_store: str | None = None, cell_index: str | None = None) -> DataFrame:
     """Remove routes near changed roads and add the earliest usable answer for each removed pair.
 
     The result is written as a new store version; readers switch to it only
     once it is complete, and the previous version stays readable.
+    ``typed_store`` and ``cell_index`` are stored forms of the route store,
+    read instead of parsing its text.
     """
     (rc, resp) = tables(spark, data_dir, "road_changes", "route_responses")
-    valid = usable_routes(spark, data_dir, geometry=True)
+    valid = map_routes(spark, data_dir, typed_store)
     cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds", "loaded_at"]
     keys = ["sx_u", "sy_u", "ex_u", "ey_u"]
-    hit_ids = hit_route_ids(valid, valid_changes(rc)).select("route_id").distinct()
+    hit_ids = near_route_ids(spark, data_dir, valid_changes(rc), cell_index).select("route_id").distinct()
     hit_rows = valid.join(hit_ids, "route_id", "left_semi").select(*cols)
     kept = ST.remove_rows(valid.select(*cols), hit_rows, cols)
     new = earliest_answers(usable_answers(resp), hit_rows.select(*keys).distinct()).select(
