@@ -82,3 +82,14 @@ def test_store_changes_over_stored_forms(spark, data_root, scale, scratch):
     a = sto.route_store_replace(spark, d, dest=os.path.join(scratch, "a"), **stored)
     b = sto.route_store_replace(spark, d, dest=os.path.join(scratch, "b"))
     assert _rows(a) == _rows(b)
+
+
+def test_store_load_writes_whole_version(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.01")
+    folder = os.path.join(scratch, "v1")
+    sto.route_store_load(spark, d, dest=folder, cell_index=True)
+    assert sorted(os.listdir(folder)) == ["cells", "quarantine", "routes"]
+    near = rd.routes_near_road(spark, d, cell_index=os.path.join(folder, "cells"))
+    assert _rows(near) == _rows(rd.routes_near_road(spark, d))
+    maps = cov.coverage_map(spark, d, typed_store=os.path.join(folder, "routes"))
+    assert _rows(maps) == _rows(cov.coverage_map(spark, d))

@@ -17,17 +17,26 @@ from timecover.plans import oracle_parts as O
 from timecover.plans.common import map_routes, out_dir, tables, usable_routes
 from timecover.sources.responses import route_answers, usable_answers
 from timecover.sources.roads import valid_changes
+from timecover.sources.tables import spread_partitions
 from timecover.sources.routes import (read_route_text, read_typed_store, route_reason, valid_routes,
                                      write_typed_store)
 
 
-def route_store_load(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Raw route text into a typed table; unusable rows go to a quarantine with their reason."""
+def route_store_load(spark: SparkSession, data_dir: str, dest: str | None = None,
+                     cell_index: bool = False) -> DataFrame:
+    """Raw route text into a typed table; unusable rows go to a quarantine with their reason.
+
+    Writes ``routes`` (the typed table) and ``quarantine`` under the folder,
+    and with ``cell_index`` also ``cells``, the segment index the near-road
+    jobs read, so one load prepares a whole store version.
+    """
     (routes,) = tables(spark, data_dir, "routes")
     folder = out_dir(spark, "route-store-load", dest)
     write_typed_store(routes, os.path.join(folder, "routes"))
     route_reason(routes).where(F.col("reason") != "ok").write.mode("errorifexists").parquet(
         os.path.join(folder, "quarantine"))
+    if cell_index:
+        SP.write_cell_index(valid_routes(spread_partitions(routes, "route_id")), os.path.join(folder, "cells"))
     return read_typed_store(spark, os.path.join(folder, "routes"))
 
 
