@@ -12,6 +12,7 @@ from timecover.operators import spatial as SP
 from timecover.plans import display_jobs as dsp
 from timecover.plans import road_jobs as rd
 from timecover.plans import store_jobs as sto
+from timecover.plans import stream_jobs as stm
 from timecover.plans.common import tables, usable_routes
 from timecover.sources.routes import write_typed_store
 
@@ -93,3 +94,9 @@ def test_store_load_writes_whole_version(spark, data_root, scratch):
     assert _rows(near) == _rows(rd.routes_near_road(spark, d))
     maps = cov.coverage_map(spark, d, typed_store=os.path.join(folder, "routes"))
     assert _rows(maps) == _rows(cov.coverage_map(spark, d))
+
+
+def test_road_feed_over_cell_index(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.01")
+    fed = stm.road_change_feed(spark, d, dest=os.path.join(scratch, "feed"), cell_index=_index(spark, d))
+    assert _rows(fed) == _rows(rd.routes_near_road(spark, d))

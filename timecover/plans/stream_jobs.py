@@ -6,18 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timecover.operators import spatial as SP
 from timecover.plans.common import out_dir, tables
 from timecover.sources.routes import read_typed_store, write_typed_store
 from timecover.sources.tables import table_path
 from timecover.streaming import feeds
 
 
-def road_change_feed(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Road changes as a stream: near-route counts appended per change."""
+def road_change_feed(spark: SparkSession, data_dir: str, dest: str | None = None,
+                     cell_index: str | None = None) -> DataFrame:
+    """Road changes as a stream: near-route counts appended per change.
+
+    With ``cell_index`` (a stored cell index of the route store) the feed
+    reads it instead of cutting the routes into cells when it starts.
+    """
     folder = out_dir(spark, "road-change-feed", dest)
     (routes,) = tables(spark, data_dir, "routes")
+    cells = SP.read_cell_index(spark, cell_index) if cell_index else None
     return feeds.road_change_feed(spark, table_path(data_dir, "road_changes"), routes,
-                                  os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
+                                  os.path.join(folder, "out"), os.path.join(folder, "checkpoint"), cells=cells)
 
 
 def coverage_request_feed(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:

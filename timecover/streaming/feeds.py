@@ -69,18 +69,20 @@ def _deduped_changes(spark: SparkSession, changes_path: str, max_files: int) ->
     return s.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["change_id"])
 
 
-def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame, out: str, checkpoint: str,
-                     max_files: int = 1, available_now: bool = True) -> DataFrame:
+def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame | None, out: str, checkpoint: str,
+                     max_files: int = 1, available_now: bool = True, cells: DataFrame | None = None) -> DataFrame:
     """Stream road changes, count stored routes near each, append the counts.
 
     ``routes`` is the raw route store (static).  Its segments are cut into
     cells once and written to the shared checkpoint folder for the life of
     the stream; each micro-batch joins only its new changes against them,
     and a lost executor reads the written cells back instead of parsing the
-    route text again.  Returns the appended result table.
+    route text again.  ``cells`` is a stored cell index of the routes
+    (``spatial.read_cell_index``); when given, ``routes`` is not read.
+    Returns the appended result table.
     """
-    valid = valid_routes(routes)
-    cells = materialize(SP.route_cells(SP.segments(valid, ["route_id"])))
+    if cells is None:
+        cells = materialize(SP.route_cells(SP.segments(valid_routes(routes), ["route_id"])))
 
     def hits(batch: DataFrame) -> DataFrame:
         ch = batch.where(W.is_line(F.col("wkt"))).withColumn("pts", W.line_points(F.col("wkt")))
