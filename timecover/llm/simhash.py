@@ -183,3 +183,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     return near_copies(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of near copies, with all columns of ``docs``.
+
+    The row with the smallest ``doc_id`` stays (a null id is the largest; of
+    rows that share an id, the one with the smallest text hash).
+    """
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+                   F.xxhash64("text").alias("text_hash"))
+    groups = near_copies(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("group_first")).distinct()
+    return docs.withColumn("group_first", key).join(first, "group_first", "left_semi").dropDuplicates(
+        ["group_first"]).select(*docs.columns)
