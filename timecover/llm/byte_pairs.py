@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from timecover.llm.flat import pieces, texts
 from timecover.sources.tables import table_path
@@ -116,6 +116,8 @@ class BytePairs:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which each pair merges; -1 if it doesn't."""
+        if not len(self.keys):
+            return np.full(len(left), -1, np.int32)
         key = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.made[at], np.int32(-1))
@@ -203,7 +205,7 @@ def encoded(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch, pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "token_ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, StructType([docs.schema["doc_id"]]).add("token_ids", "array<int>"))
+        run, StructType([docs.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:

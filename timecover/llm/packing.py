@@ -84,10 +84,10 @@ def rarity(tokens: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(seen[used], n))], ["id", "n"])
 
     counts = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    if counts.empty:
-        return np.zeros(1)
     n = counts["n"][counts["id"] == -1].sum()
     counts = counts[counts["id"] >= 0]
+    if counts.empty:
+        return np.zeros(1)
     docs_with = np.zeros(int(counts["id"].max()) + 1)
     docs_with[counts["id"]] = counts["n"]
     return np.log1p((n - docs_with + 0.5) / (docs_with + 0.5))
