@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from timecover.llm.packing import TOKENIZER_FILE, packed, read_tokenizer
+from timecover.llm.packing import TOKENIZER_FILE, encode_parts, packed, read_tokenizer
 
 
 def test_every_token_lies_in_one_piece_and_sequences_are_full(docs, no_docs, rows):
@@ -37,3 +37,11 @@ def test_related_documents_share_sequences(spark):
         kinds[r.sequence_id].append(r.doc_id % 2)
     pure = [len(set(k)) == 1 for k in kinds.values() if len(k) > 1]
     assert sum(pure) > 0.7 * len(pure)
+
+
+def test_parts_are_tokenized_as_in_a_text():
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    for parts in (["", "Don't", "x\ny", "ÉTÉ", "12,5", "<|endoftext|>", "日本", ""], ["a\0b", "\0", "c"]):
+        ids, counts = encode_parts(tokenizer, parts)
+        want = [tokenizer.encode(p, add_special_tokens=False).ids for p in parts]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == [i for w in want for i in w]

@@ -32,14 +32,32 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Tokens of one shard's index.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 # Terms of the opening document that make up its query: those with the highest weights.
 QUERY_TERMS = 24
 NEIGHBOURS = 16
 BATCH_BYTES = 32_000_000
+# Different pieces between spaces that the tokenizer gets at once, and the sign between them.
+ENCODED_TOGETHER = 10_000
+MARK = "\0"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
+def encode_parts(encoder: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all ``parts`` (without spaces) in a row, and the number of ids of each.
+
+    The parts are encoded as one text with a mark between them, which is about
+    twice as fast as one by one; parts that hold the mark are not.
+    """
+    mark = encoder.encode(MARK, add_special_tokens=False).ids
+    if len(mark) > 1 or any(MARK in part for part in parts):
+        found = [e.ids for e in encoder.encode_batch(parts, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(found)), np.int64), np.array(list(map(len, found)), np.int64)
+    ids = np.array(encoder.encode(f" {MARK} ".join([*parts, ""]), add_special_tokens=False).ids, np.int64)
+    ends = np.flatnonzero(ids == mark[0])
+    return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (32-bit little-endian token ids with ``end_id`` behind) of every row.
 
@@ -49,18 +67,17 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = Tokenizer.from_str(tokenizer).encode_batch
+        encoder = Tokenizer.from_str(tokenizer)
         for batch in batches:
             _, offsets = texts(batch.column(1))
             for a, b in pieces(offsets, BATCH_BYTES):
                 chunks: dict = defaultdict(count().__next__)
-                split = [row.split(" ") for row in batch.column(1).slice(a, b - a).fill_null("").to_pylist()]
-                places = np.fromiter(map(chunks.__getitem__, chain.from_iterable(split)), np.int64)
-                found = [e.ids for e in encode(list(chunks), add_special_tokens=False)]
-                ids = Ragged(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64))
-                ends = np.cumsum([len(s) for s in split])
-                rows = [np.append(ids.take(places[x:y]), np.uint32(end_id)).astype("<u4").tobytes()
-                        for x, y in zip([0, *ends[:-1]], ends)]
+                order = [np.fromiter(map(chunks.__getitem__, row.split(" ")), np.int64)
+                         for row in batch.column(1).slice(a, b - a).fill_null("").to_pylist()]
+                parts = list(chunks)
+                found = [encode_parts(encoder, parts[k:k + ENCODED_TOGETHER]) for k in range(0, len(parts), ENCODED_TOGETHER)]
+                ids = Ragged(*map(np.concatenate, zip(*found)))
+                rows = [np.append(ids.take(own), end_id).astype("<u4").tobytes() for own in order]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(rows, pa.binary())],
                                                  ["doc_id", "ids"])
 
