@@ -3,6 +3,10 @@
 import math
 from collections import Counter
 
+import duckdb
+
+from timecover.schema import TABLES
+
 
 def norm(v, digits=6):
     if isinstance(v, float):
@@ -27,3 +31,11 @@ def spark_vs_sql(df, con, sql, digits=6):
     names = [d[0] for d in cur.description]
     want = bag(cur.fetchall(), [names.index(c) for c in cols], digits)
     return got, want
+
+
+def duck_for(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con

@@ -1,15 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from timecover import build_session
 
-TABLES = ["stations", "grid_points", "boundaries", "network_nodes", "routes", "coverage_requests",
-          "route_responses", "road_changes", "trip_responses", "nearest_responses", "selection_events"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", 8, app_name="timecover-tests")
@@ -25,14 +20,6 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-def duck_for(data_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="timecover-test-")

@@ -70,3 +70,20 @@ def test_request_feed_restart(spark, data_root, scratch):
     got = sorted(tuple(r) for r in result.collect())
     want = sorted(tuple(r) for r in cov.coverage_map(spark, data_dir).select(*result.columns).collect())
     assert got == want
+
+
+def test_feeds_take_files_in_any_order(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.01")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    table = pq.read_table(os.path.join(data_dir, "coverage_requests.parquet")).sort_by([("requested_at", "descending")])
+    for k in range(3):  # newest first
+        n = -(-table.num_rows // 3)
+        pq.write_table(table.slice(k * n, n), os.path.join(src, f"{k}.parquet"))
+        os.utime(os.path.join(src, f"{k}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+    (routes,) = tables(spark, data_dir, "routes")
+    write_typed_store(routes, os.path.join(scratch, "typed"))
+    result = feeds.coverage_request_feed(spark, src, read_typed_store(spark, os.path.join(scratch, "typed")),
+                                         os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    want = cov.coverage_map(spark, data_dir).select(*result.columns)
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, want.collect()))

@@ -94,9 +94,11 @@ def line_degrees(wkt: Column) -> Column:
 
 # ---- polygons --------------------------------------------------------------
 
-_RING = r"\(\s*" + PAIR + r"(?:\s*,\s*" + PAIR + r")*\s*\)"
-_FIRST_RING = r"(?i)^\s*POLYGON\s*\(\s*\(\s*([^()]*?)\s*\)"
-POLYGON_HEAD_RE = r"(?i)^\s*POLYGON\s*\(\s*" + _RING
+# Possessive throughout: repeated groups then match in a loop, so an outline of
+# any length needs no stack.
+_RING = r"\(\s*+" + _PAIR_P + r"(?:\s*+,\s*+" + _PAIR_P + r")*+\s*+\)"
+_FIRST_RING = r"(?i)^\s*+POLYGON\s*+\(\s*+\(\s*+([^()]*+)\)"
+POLYGON_HEAD_RE = r"(?i)^\s*+POLYGON\s*+\(\s*+" + _RING
 
 
 def is_polygon(wkt: Column) -> Column:
@@ -106,39 +108,59 @@ def is_polygon(wkt: Column) -> Column:
 
 def polygon_outer_ring(wkt: Column) -> Column:
     """Vertices of a POLYGON's first ring as pair texts, closing repeat included."""
-    return F.split(F.regexp_extract(wkt, _FIRST_RING, 1), r"\s*,\s*")
+    return F.split(F.rtrim(F.regexp_replace(F.regexp_extract(wkt, _FIRST_RING, 1), r"\s++", " ")), r"\s*,\s*")
 
 
 # ---- request bodies: points at any depth -----------------------------------
 
-_MP_MEMBER = r"(?:\(\s*" + PAIR + r"\s*\)|" + PAIR + r")"
-_LINE_BODY = r"\(\s*" + PAIR + r"(?:\s*,\s*" + PAIR + r")+\s*\)"
-# Rewrites that fold each well-formed primitive into the token G; a body is
-# well formed when repeated folding of collections leaves a single G.
-_FOLD_PRIMITIVES = [
-    (r"(?i)\bPOINT\s*\(\s*" + PAIR + r"\s*\)", "G"),
-    (r"(?i)\bMULTIPOINT\s*\(\s*" + _MP_MEMBER + r"(?:\s*,\s*" + _MP_MEMBER + r")*\s*\)", "G"),
-    (r"(?i)\bLINESTRING\s*" + _LINE_BODY, "G"),
-    (r"(?i)\bMULTILINESTRING\s*\(\s*" + _LINE_BODY + r"(?:\s*,\s*" + _LINE_BODY + r")*\s*\)", "G"),
-    (r"(?i)\bPOLYGON\s*\(\s*" + _RING + r"(?:\s*,\s*" + _RING + r")*\s*\)", "G"),
-    (r"(?i)\b(?:POINT|MULTIPOINT|LINESTRING|MULTILINESTRING|POLYGON|GEOMETRYCOLLECTION)\s+EMPTY\b", "G"),
+_MP_MEMBER = r"(?:\(\s*+" + _PAIR_P + r"\s*+\)|" + _PAIR_P + r")"
+_LINE_BODY = r"\(\s*+" + _PAIR_P + r"(?:\s*+,\s*+" + _PAIR_P + r")++\s*+\)"
+
+
+def _list_of(item: str) -> str:
+    return r"\(\s*+" + item + r"(?:\s*+,\s*+" + item + r")*+\s*+\)"
+
+
+# Rewrites that fold each well-formed primitive into "@" and the head of each
+# collection into "[" (signs that WKT doesn't have), which leaves the nesting
+# alone to be checked.
+_FOLDS = [
+    (r"[@\[]", "?"),
+    (r"(?i)\bPOINT\s*+\(\s*+" + _PAIR_P + r"\s*+\)", "@"),
+    (r"(?i)\bMULTIPOINT\s*+" + _list_of(_MP_MEMBER), "@"),
+    (r"(?i)\bLINESTRING\s*+" + _LINE_BODY, "@"),
+    (r"(?i)\bMULTILINESTRING\s*+" + _list_of(_LINE_BODY), "@"),
+    (r"(?i)\bPOLYGON\s*+" + _list_of(_RING), "@"),
+    (r"(?i)\b(?:POINT|MULTIPOINT|LINESTRING|MULTILINESTRING|POLYGON|GEOMETRYCOLLECTION)\s++EMPTY\b", "@"),
+    (r"(?i)\bGEOMETRYCOLLECTION\s*+\(", "["),
+    (r"\s++", " "),
+    (r" ?([\[),]) ?", "$1"),
 ]
-_FOLD_COLLECTION = (r"(?i)\bGEOMETRYCOLLECTION\s*\(\s*G(?:\s*,\s*G)*\s*\)", "G")
-COLLECTION_DEPTH = 4
+# Neighbours that no well-formed nesting has, and anything that isn't part of one.
+_MISPLACED = r"[\[,][,)]|[@)][@\[]|[^@\[),]"
 
 # Point-bearing primitives, in order of appearance: a POINT or a MULTIPOINT
 # with its (possibly parenthesised) members.  MULTIPOINT is tried first so a
 # POINT is never found inside it.
-_POINT_PRIMS = r"(?i)\b((?:MULTIPOINT|POINT)\s*\((?:[^()]|\([^()]*\))*\))"
+_POINT_PRIMS = r"(?i)\b((?:MULTIPOINT|POINT)\s*+\((?:[^()]++|\([^()]*+\))*+\))"
 
 
 def body_is_wellformed(body: Column) -> Column:
-    folded = body
-    for pattern, token in _FOLD_PRIMITIVES:
-        folded = F.regexp_replace(folded, pattern, token)
-    for _ in range(COLLECTION_DEPTH):
-        folded = F.regexp_replace(folded, *_FOLD_COLLECTION)
-    return F.coalesce(folded.rlike(r"^\s*G\s*$"), F.lit(False))
+    """Whether the text is one geometry: a primitive, or collections nested to any depth."""
+    shape = body
+    for pattern, token in _FOLDS:
+        shape = F.regexp_replace(shape, pattern, token)
+    shape = F.trim(shape)
+    # A collection closes once, at its end: the depth comes back to zero there and nowhere before.
+    closed = F.aggregate(
+        F.split(F.regexp_replace(shape, r"[^\[)]", ""), ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends")),
+        lambda at, sign: F.struct(
+            (at["depth"] + F.when(sign == "[", 1).when(sign == ")", -1).otherwise(0)).alias("depth"),
+            (at["ends"] + F.when((sign == ")") & (at["depth"] <= 1), 1).otherwise(0)).alias("ends")),
+        lambda at: (at["depth"] == 0) & (at["ends"] == 1))
+    nested = shape.startswith("[") & shape.endswith(")") & ~shape.rlike(_MISPLACED) & closed
+    return F.coalesce((shape == "@") | nested, F.lit(False))
 
 
 def body_points(body: Column) -> Column:
@@ -148,6 +170,6 @@ def body_points(body: Column) -> Column:
     not well-formed WKT gives an empty array.
     """
     prims = F.regexp_extract_all(body, F.lit(_POINT_PRIMS), 1)
-    pairs = F.flatten(F.transform(prims, lambda p: F.regexp_extract_all(p, F.lit("(" + PAIR + ")"), 1)))
+    pairs = F.flatten(F.transform(prims, lambda p: F.regexp_extract_all(p, F.lit("(" + _PAIR_P + ")"), 1)))
     empty = F.array().cast("array<struct<x_u:bigint,y_u:bigint>>")
     return F.when(body_is_wellformed(body), pairs_points(pairs)).otherwise(empty)

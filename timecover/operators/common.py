@@ -22,16 +22,16 @@ def row_width(df: DataFrame) -> int:
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None,
                        max_bytes: int | None = None) -> tuple[DataFrame, bool]:
-    """``(df marked for broadcast, True)`` when a bounded count proves it small, else ``(df, False)``.
+    """``(df marked for broadcast, True)`` when a count proves it small, else ``(df, False)``.
 
     The bound is the smaller of ``max_rows`` and ``max_bytes`` divided by the
-    estimated row width, so wide rows get a lower row limit.  The count stops
-    at one row past the bound, so the check costs little either way.
+    estimated row width, so wide rows get a lower row limit.  Each partition
+    is counted where it is and only the counts travel.
     """
     rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     size = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
     limit = min(rows, size // row_width(df))
-    if df.limit(limit + 1).count() <= limit:
+    if df.count() <= limit:
         return F.broadcast(df), True
     return df, False
 

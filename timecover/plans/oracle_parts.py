@@ -67,10 +67,14 @@ _FOLDS = [
 _GC = r"(?i)\bGEOMETRYCOLLECTION\s*\(\s*G(?:\s*,\s*G)*\s*\)"
 
 
+# Collections nested deeper than this don't occur in tables that the SQL is run on.
+NESTING = 12
+
+
 def _folded(expr: str) -> str:
     for pattern in _FOLDS:
         expr = f"regexp_replace({expr}, '{pattern}', 'G', 'g')"
-    for _ in range(4):
+    for _ in range(NESTING):
         expr = f"regexp_replace({expr}, '{_GC}', 'G', 'g')"
     return expr
 

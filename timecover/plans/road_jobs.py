@@ -245,7 +245,7 @@ def read_modified_roads(spark: SparkSession, folder: str) -> DataFrame:
     schema = "change_id bigint, pos int, x_u bigint, y_u bigint"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
-    files = spark.read.option("wholetext", True).text(folder)
+    files = spark.read.schema("value string, change_id bigint").option("wholetext", True).text(folder)
     first = F.get(F.split(F.col("value"), "\n"), 0)
     road = F.regexp_extract(first, r"(LINESTRING.*)$", 1)
     ok = files.select("change_id", road.alias("wkt")).where(W.is_line(F.col("wkt")))

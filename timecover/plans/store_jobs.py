@@ -99,7 +99,8 @@ FROM route_pts GROUP BY rid, route_id"""
 
 
 def _seconds_text(c):
-    return F.regexp_replace(c.cast("decimal(30,6)").cast("string"), r"\.?0+$", "")
+    """The shortest text that reads back as the same number."""
+    return c.cast("string")
 
 
 def route_store_export(spark: SparkSession, data_dir: str, files: int = 16, dest: str | None = None) -> DataFrame:
@@ -127,10 +128,10 @@ def route_store_dedup(spark: SparkSession, data_dir: str, dest: str | None = Non
     """
     valid = usable_routes(spark, data_dir)
     keys = ["sx_u", "sy_u", "ex_u", "ey_u"]
-    best = valid.groupBy(*keys).agg(F.max(F.struct("loaded_at", "route_id", "seconds")).alias("m"))
-    compact = best.select(*keys, "m.route_id", "m.seconds", "m.loaded_at")
+    best = valid.groupBy(*keys).agg(F.max(F.struct("loaded_at", "route_id", "seconds", "wkt")).alias("m"))
+    compact = best.select(*keys, "m.route_id", "m.seconds", "m.loaded_at", "m.wkt")
     store = ST.VersionedStore(spark, out_dir(spark, "route-store-dedup", dest))
-    return store.read(store.write_version(compact))
+    return store.read(store.write_version(compact)).drop("wkt")
 
 
 ROUTE_STORE_DEDUP_SQL = O.with_ctes(O.VALID_ROUTES) + """
@@ -274,32 +275,36 @@ def subtract_routes(spark: SparkSession, data_dir: str, typed_store: str | None
     """
     (rc,) = tables(spark, data_dir, "road_changes")
     valid = map_routes(spark, data_dir, typed_store)
-    cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds"]
     hit_ids = near_route_ids(spark, data_dir, valid_changes(rc), cell_index).select("route_id").distinct()
-    hit_rows = valid.join(hit_ids, "route_id", "left_semi")
-    return ST.remove_rows(valid.select(*cols), hit_rows.select(*cols), cols)
+    return valid.join(hit_ids, "route_id", "left_anti").select("route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds")
 
 
-def route_store_replace(spark: SparkSession, data_dir: str, dest: str | None = None,
-                        typed_store: str | None = None, cell_index: str | None = None) -> DataFrame:
-    """Remove routes near changed roads and add the earliest usable answer for each removed pair.
+def replaced_store(spark: SparkSession, data_dir: str, dest: str | None = None,
+                   cell_index: str | None = None) -> DataFrame:
+    """Write the store without routes near changed roads, and with the earliest usable answer for each removed pair.
 
-    The result is written as a new store version; readers switch to it only
-    once it is complete, and the previous version stays readable.
-    ``typed_store`` and ``cell_index`` are stored forms of the route store,
-    read instead of parsing its text.
+    The new version holds every route's line (``wkt``), so later road changes
+    can be tested against it.  Readers switch to it only once it is complete,
+    and the previous version stays readable.
     """
     (rc, resp) = tables(spark, data_dir, "road_changes", "route_responses")
-    valid = map_routes(spark, data_dir, typed_store)
-    cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds", "loaded_at"]
+    valid = usable_routes(spark, data_dir)
+    cols = ["route_id", "sx_u", "sy_u", "ex_u", "ey_u", "seconds", "loaded_at", "wkt"]
     keys = ["sx_u", "sy_u", "ex_u", "ey_u"]
-    hit_ids = near_route_ids(spark, data_dir, valid_changes(rc), cell_index).select("route_id").distinct()
-    hit_rows = valid.join(hit_ids, "route_id", "left_semi").select(*cols)
-    kept = ST.remove_rows(valid.select(*cols), hit_rows, cols)
-    new = earliest_answers(usable_answers(resp), hit_rows.select(*keys).distinct()).select(
-        F.col("response_id").alias("route_id"), *keys, "seconds", F.col("received_at").alias("loaded_at"))
+    # All copies of a route share its id, so the ids alone tell what goes.
+    hit_ids = materialize(near_route_ids(spark, data_dir, valid_changes(rc), cell_index).select("route_id").distinct())
+    removed = valid.join(hit_ids, "route_id", "left_semi").select(*keys).distinct()
+    answers = earliest_answers(usable_answers(resp), removed)
+    new = answers.select(F.col("response_id").alias("route_id"), *keys, "seconds", F.col("received_at").alias("loaded_at"),
+                         line_wkt(ST.pinned_coords(answers)).alias("wkt"))
     store = ST.VersionedStore(spark, out_dir(spark, "route-store-replace", dest))
-    return store.read(store.write_version(kept.unionByName(new)))
+    return store.read(store.write_version(valid.join(hit_ids, "route_id", "left_anti").select(*cols).unionByName(new)))
+
+
+def route_store_replace(spark: SparkSession, data_dir: str, dest: str | None = None,
+                        cell_index: str | None = None) -> DataFrame:
+    """The store after road changes: hit routes replaced by their refetched answers, read from its new version."""
+    return replaced_store(spark, data_dir, dest, cell_index).drop("wkt")
 
 
 def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:

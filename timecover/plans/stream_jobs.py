@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timecover.operators import spatial as SP
 from timecover.plans.common import out_dir, tables
 from timecover.sources.routes import read_typed_store, write_typed_store
-from timecover.sources.tables import table_path
+from timecover.sources.tables import path_exists, table_path
 from timecover.streaming import feeds
 
 
@@ -36,7 +36,8 @@ def coverage_request_feed(spark: SparkSession, data_dir: str, dest: str | None =
     folder = out_dir(spark, "coverage-request-feed", dest)
     (routes,) = tables(spark, data_dir, "routes")
     typed = os.path.join(folder, "typed-store")
-    write_typed_store(routes, typed)
+    if not path_exists(spark, os.path.join(typed, "_SUCCESS")):  # a resumed feed reads the table of its first run
+        write_typed_store(routes, typed)
     return feeds.coverage_request_feed(spark, table_path(data_dir, "coverage_requests"),
                                        read_typed_store(spark, typed),
                                        os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))

@@ -26,6 +26,7 @@ TABLES = {
                             ("wkt", S)),
     "trip_responses": _struct(("change_id", L), ("body", S)),
     "nearest_responses": _struct(("change_id", L), ("pos", I), ("body", S)),
+    "request_revisions": _struct(("request_id", L), ("replaces_id", L)),
     "selection_events": _struct(("session_id", L), ("clicked_at", TS), ("lon", D), ("lat", D)),
 }
 

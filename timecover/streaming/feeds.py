@@ -52,7 +52,7 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True
 
 def _batch_writer(out: str, compute):
     def process(batch: DataFrame, batch_id: int) -> None:
-        compute(batch).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        compute(batch, batch_id).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
     return process
 
 
@@ -64,6 +64,12 @@ def _read_out(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _new_rows(batch: DataFrame, out: str, key: str, batch_id: int) -> DataFrame:
+    """One row per ``key`` of the batch, without those that another batch has answered, however late they come."""
+    known = _read_out(batch.sparkSession, out, f"{key} bigint, batch_id bigint").where(F.col("batch_id") != batch_id)
+    return batch.dropDuplicates([key]).join(known.select(key).distinct(), key, "left_anti")
+
+
 def _deduped_changes(spark: SparkSession, changes_path: str, max_files: int) -> DataFrame:
     s = file_stream(spark, changes_path, TABLES["road_changes"], max_files)
     return s.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["change_id"])
@@ -84,14 +90,16 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame |
     if cells is None:
         cells = materialize(SP.route_cells(SP.segments(valid_routes(routes), ["route_id"])))
 
-    def hits(batch: DataFrame) -> DataFrame:
+    def hits(batch: DataFrame, batch_id: int) -> DataFrame:
+        batch = _new_rows(batch, out, "change_id", batch_id)
         ch = batch.where(W.is_line(F.col("wkt"))).withColumn("pts", W.line_points(F.col("wkt")))
         pairs = SP.near_pairs(None, SP.segments(ch, ["change_id"]), cells=cells)
         counts = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
         return ch.select("change_id").distinct().join(counts, "change_id", "left").select(
             "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
 
-    _run(_deduped_changes(spark, changes_path, max_files), _batch_writer(out, hits), checkpoint, available_now)
+    changes = file_stream(spark, changes_path, TABLES["road_changes"], max_files)
+    _run(changes, _batch_writer(out, hits), checkpoint, available_now)
     return _read_out(spark, out, "change_id bigint, hits bigint").select("change_id", "hits")
 
 
@@ -105,11 +113,10 @@ def coverage_request_feed(spark: SparkSession, requests_path: str, routes: DataF
     """
     ends = routes.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds")
 
-    def maps(batch: DataFrame) -> DataFrame:
-        return coverage_map(request_points(batch), ends)
+    def maps(batch: DataFrame, batch_id: int) -> DataFrame:
+        return coverage_map(request_points(_new_rows(batch, out, "request_id", batch_id)), ends)
 
     s = file_stream(spark, requests_path, TABLES["coverage_requests"], max_files)
-    s = s.withWatermark("requested_at", "1 hour").dropDuplicatesWithinWatermark(["request_id"])
     _run(s, _batch_writer(out, maps), checkpoint, available_now)
     return _read_out(spark, out, "request_id bigint, x_u bigint, y_u bigint, seconds double").select(
         "request_id", "x_u", "y_u", "seconds")
@@ -123,7 +130,7 @@ def road_change_windows_feed(spark: SparkSession, changes_path: str, out: str, c
     before that hour's end plus one hour (the lateness limit).  Each batch
     appends partial counts of its own new changes; the table sums them.
     """
-    def partial(batch: DataFrame) -> DataFrame:
+    def partial(batch: DataFrame, _: int) -> DataFrame:
         return hourly_change_counts(batch.where(W.is_line(F.col("wkt"))))
 
     _run(_deduped_changes(spark, changes_path, max_files), _batch_writer(out, partial), checkpoint, available_now)
