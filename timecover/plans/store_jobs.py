@@ -280,12 +280,14 @@ def subtract_routes(spark: SparkSession, data_dir: str, typed_store: str | None
 
 
 def replaced_store(spark: SparkSession, data_dir: str, dest: str | None = None,
-                   cell_index: str | None = None) -> DataFrame:
+                   typed_store: str | None = None, cell_index: str | None = None) -> DataFrame:
     """Write the store without routes near changed roads, and with the earliest usable answer for each removed pair.
 
     The new version holds every route's line (``wkt``), so later road changes
     can be tested against it.  Readers switch to it only once it is complete,
-    and the previous version stays readable.
+    and the previous version stays readable.  ``typed_store`` and ``cell_index``
+    are stored forms of the route store: the removed pairs and the routes near
+    a road are then found without parsing its text.
     """
     (rc, resp) = tables(spark, data_dir, "road_changes", "route_responses")
     valid = usable_routes(spark, data_dir)
@@ -293,7 +295,7 @@ def replaced_store(spark: SparkSession, data_dir: str, dest: str | None = None,
     keys = ["sx_u", "sy_u", "ex_u", "ey_u"]
     # All copies of a route share its id, so the ids alone tell what goes.
     hit_ids = materialize(near_route_ids(spark, data_dir, valid_changes(rc), cell_index).select("route_id").distinct())
-    removed = valid.join(hit_ids, "route_id", "left_semi").select(*keys).distinct()
+    removed = map_routes(spark, data_dir, typed_store).join(hit_ids, "route_id", "left_semi").select(*keys).distinct()
     answers = earliest_answers(usable_answers(resp), removed)
     new = answers.select(F.col("response_id").alias("route_id"), *keys, "seconds", F.col("received_at").alias("loaded_at"),
                          line_wkt(ST.pinned_coords(answers)).alias("wkt"))
@@ -302,9 +304,9 @@ def replaced_store(spark: SparkSession, data_dir: str, dest: str | None = None,
 
 
 def route_store_replace(spark: SparkSession, data_dir: str, dest: str | None = None,
-                        cell_index: str | None = None) -> DataFrame:
+                        typed_store: str | None = None, cell_index: str | None = None) -> DataFrame:
     """The store after road changes: hit routes replaced by their refetched answers, read from its new version."""
-    return replaced_store(spark, data_dir, dest, cell_index).drop("wkt")
+    return replaced_store(spark, data_dir, dest, typed_store, cell_index).drop("wkt")
 
 
 def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
