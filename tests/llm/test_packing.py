@@ -1,10 +1,13 @@
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from timecover.llm.packing import TOKENIZER_FILE, encode_parts, packed, read_tokenizer
+from timecover.llm.flat import texts
+from timecover.llm.packing import TOKENIZER_FILE, PartIds, encode_parts, packed, read_tokenizer, word_parts
 
 
 def test_every_token_lies_in_one_piece_and_sequences_are_full(docs, no_docs, rows):
@@ -45,3 +48,15 @@ def test_parts_are_tokenized_as_in_a_text():
         ids, counts = encode_parts(tokenizer, parts)
         want = [tokenizer.encode(p, add_special_tokens=False).ids for p in parts]
         assert counts.tolist() == list(map(len, want)) and ids.tolist() == [i for w in want for i in w]
+
+
+def test_whole_texts_have_the_library_s_ids():
+    rng = random.Random(3)
+    signs = [*"aBstSé'’<=.!7٣½_|-\0İΣß漢字😀ﬁ \n\t\r\x0b\x1c\x85\u0301\u0338\u200d\u212a", "re", "'ll", "<|endoftext|>"]
+    made_up = ["".join(rng.choices(signs, k=rng.randrange(14))) for _ in range(5000)]
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    tokenizer.encode_special_tokens = True
+    known = PartIds(read_tokenizer())
+    for some in (made_up[:3000], made_up[2000:]):
+        found = known.of(word_parts(*texts(pa.array(some))))
+        assert [f.tolist() for f in found] == [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]

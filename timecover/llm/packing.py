@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from functools import lru_cache
+from itertools import chain, count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -36,12 +37,19 @@ SHARD_TOKENS = 4_000_000
 # Terms of the opening document that make up its query: those with the highest weights.
 QUERY_TERMS = 24
 NEIGHBOURS = 16
-BATCH_BYTES = 32_000_000
-# Different pieces between spaces that the tokenizer gets at once, and the sign between them.
+BATCH_BYTES = 16_000_000
+# Different parts of texts whose token ids a worker process remembers.
+KNOWN_PARTS = 1_000_000
+# Different parts that the tokenizer gets at once, and the sign between them.
 ENCODED_TOGETHER = 10_000
 MARK = "\0"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
+# Visible ASCII characters other than letters and the apostrophe.
+IS_SIGN = (np.arange(256) > 32) & (np.arange(256) < 127) & ~IS_LETTER & (np.arange(256) != ord("'"))
+
 
 def encode_parts(encoder: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all ``parts`` (without spaces) in a row, and the number of ids of each.
@@ -58,26 +66,70 @@ def encode_parts(encoder: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.n
     return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> list[list[bytes]]:
+    """The texts' parts in lower case, cut at white space and between ASCII letters and ASCII signs.
+
+    No cut is made at an apostrophe, which may belong to the letters behind it,
+    nor beside other characters, which may be letters, marks or signs.
+    """
+    data = LOWER_CASE[data]
+    letter, sign = IS_LETTER[data], IS_SIGN[data]
+    cuts = np.flatnonzero(letter[:-1] & sign[1:] | sign[:-1] & letter[1:]) + 1
+    spaced = np.insert(data, cuts, ord(" ")).tobytes()
+    ends = (offsets + np.searchsorted(cuts, offsets)).tolist()
+    return [spaced[a:b].split() for a, b in pairwise(ends)]
+
+
+class PartIds:
+    """Token ids of parts, each encoded when it first comes up.
+
+    Holds about ``KNOWN_PARTS`` parts and then starts afresh, which bounds its
+    memory and changes no result.
+    """
+
+    def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.encoder = Tokenizer.from_str(tokenizer)
+        self.encoder.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict = defaultdict(count().__next__)
+        self.ids, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def of(self, rows: list[list[bytes]]) -> list[np.ndarray]:
+        """The ids of each row's parts in a row."""
+        if len(self.numbers) > KNOWN_PARTS:
+            self.forget()
+        order = [np.fromiter(map(self.numbers.__getitem__, row), np.int64, len(row)) for row in rows]
+        new = [part.decode() for part in islice(self.numbers, len(self.counts), None)]
+        found = [encode_parts(self.encoder, new[k:k + ENCODED_TOGETHER]) for k in range(0, len(new), ENCODED_TOGETHER)]
+        self.ids, self.counts = map(np.concatenate, zip((self.ids, self.counts), *found))
+        ids = Ragged(self.ids, self.counts)
+        return [ids.take(own) for own in order]
+
+
+@lru_cache(maxsize=1)
+def part_ids(tokenizer: str) -> PartIds:
+    """One table of part ids for all tasks that a worker process runs."""
+    return PartIds(tokenizer)
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (32-bit little-endian token ids with ``end_id`` behind) of every row.
 
-    ``tokenizer`` is the JSON text of a tokenizer that never joins letters over
-    a space; each different piece between spaces is then tokenized once.  A null
-    text counts as empty and has the end id alone.
+    ``tokenizer`` is the JSON text of a tokenizer that ignores case and white
+    space and never joins letters with other signs; each different part of a
+    text is then tokenized once.  Names of special tokens in a text are
+    ordinary text.  A null text counts as empty and has the end id alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_str(tokenizer)
+        known = part_ids(tokenizer)
         for batch in batches:
-            _, offsets = texts(batch.column(1))
+            data, offsets = texts(batch.column(1))
             for a, b in pieces(offsets, BATCH_BYTES):
-                chunks: dict = defaultdict(count().__next__)
-                order = [np.fromiter(map(chunks.__getitem__, row.split(" ")), np.int64)
-                         for row in batch.column(1).slice(a, b - a).fill_null("").to_pylist()]
-                parts = list(chunks)
-                found = [encode_parts(encoder, parts[k:k + ENCODED_TOGETHER]) for k in range(0, len(parts), ENCODED_TOGETHER)]
-                ids = Ragged(*map(np.concatenate, zip(*found)))
-                rows = [np.append(ids.take(own), end_id).astype("<u4").tobytes() for own in order]
+                found = known.of(word_parts(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
+                rows = [np.append(ids, end_id).astype("<u4").tobytes() for ids in found]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(rows, pa.binary())],
                                                  ["doc_id", "ids"])
 
