@@ -37,9 +37,9 @@ SHARD_TOKENS = 4_000_000
 # Terms of the opening document that make up its query: those with the highest weights.
 QUERY_TERMS = 24
 NEIGHBOURS = 16
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 4_000_000
 # Different parts of texts whose token ids a worker process remembers.
-KNOWN_PARTS = 1_000_000
+KNOWN_PARTS = 500_000
 # Different parts that the tokenizer gets at once, and the sign between them.
 ENCODED_TOGETHER = 10_000
 MARK = "\0"
@@ -253,6 +253,7 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
             ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]), number + int(sequence[-1]) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part_ids.cache_clear()  # The texts are tokenized; a shard's index needs the memory.
         number = TaskContext.get().partitionId() << 40
         ids, rows, held = [], [], 0
         for batch in batches:
