@@ -99,3 +99,8 @@ def test_nearest_matches_brute_force(spark):
         assert got[sid] == (best[1], best[0]), sid
     assert len(got) == len(stations)
     assert math.isfinite(got[78][1])
+
+
+def test_a_diagonal_takes_the_cells_along_its_length(spark):
+    line = spark.createDataFrame([(1, 5, 5, 1_999_995, 1_999_000)], "route_id long, x1_u long, y1_u long, x2_u long, y2_u long")
+    assert 100 <= SP.route_cells(line).count() <= 200

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timecover.operators.common import checked_broadcast
+from timecover.operators.common import checked_broadcast, materialize
 from timecover.operators.coverage import fastest_from
-from timecover.session import checkpoint_root
 
 
 def station_point_times(stations: DataFrame, routes: DataFrame, regular: DataFrame) -> DataFrame:
@@ -61,10 +60,11 @@ def greedy_siting(stations: DataFrame, covers: DataFrame, k: int = 3) -> DataFra
     ``covers`` holds (area_id, station_id, x_u, y_u) for points a station
     covers.  Each step is one distributed pass: count every unpicked station's
     new points, take the best per area (ties: smaller station_id), and mark
-    its points covered.  State between steps is checkpointed to the shared
-    checkpoint folder, so the plan does not grow with k.
+    its points covered.  ``covers`` and the state between steps are kept in the
+    shared checkpoint folder, so the routes are read once and the plan does not
+    grow with k.
     """
-    checkpoint_root(stations.sparkSession)
+    covers = materialize(covers)
     st = stations.select("area_id", "station_id").distinct()
     covered = covers.select("area_id", "x_u", "y_u").limit(0)
     picked = None

@@ -2,7 +2,8 @@
 
 Trained with Spark ML gradient-boosted trees on the usable routes, so both
 feature building and training are distributed.  Rows are split into training
-and held-out sets by a hash of route_id, which is stable across runs.
+and held-out sets by a hash of their start and end, so later versions of one
+route never fall on both sides.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def route_features(routes: DataFrame) -> DataFrame:
 
 
 def held_out(df: DataFrame, fold: int = 5) -> "F.Column":
-    return F.pmod(F.xxhash64("route_id"), F.lit(fold)) == 0
+    return F.pmod(F.xxhash64("sx", "sy", "ex", "ey"), F.lit(fold)) == 0
 
 
 def fit(train: DataFrame, max_iter: int = 30, depth: int = 3, seed: int = 7) -> PipelineModel:

@@ -2,10 +2,8 @@
 
 * ``near_pairs``: which routes pass within a distance of which roads.  Both
   sides are cut into straight segments and each segment is keyed by the grid
-  cells its bounding box touches (the road side widened by the distance), so
-  the join is an equi-join on the cell; an exact segment-distance test runs on
-  the candidates.  A pair of segments that shares several cells is tested in
-  one cell only: the cell holding the corner of their box overlap.
+  cells it crosses (the road side widened by the distance), so the join is an
+  equi-join on the cell; an exact segment-distance test runs on the candidates.
 * ``inside_polygons``: strictly-inside test by ray crossing, joined on
   horizontal bands so each point meets only the edges that span its latitude.
 * ``nearest``: nearest node by cell search that widens until the answer is
@@ -53,11 +51,23 @@ def with_box(segs: DataFrame) -> DataFrame:
 
 
 def _cells(df: DataFrame, pad: int, cell: int) -> DataFrame:
+    """Each segment once per cell that has a point within ``pad`` of it in both directions.
+
+    Within a column of cells only the rows are taken that the segment passes
+    there, so a long diagonal gives cells along its length, not a square of them.
+    """
     c = F.lit(cell)
+    x1, y1, x2, y2 = (F.col(k) for k in ("x1_u", "y1_u", "x2_u", "y2_u"))
+    y_at = lambda x: y1 + (x - x1) * ((y2 - y1) / F.nullif(x2 - x1, F.lit(0)))
+    left = y_at(F.greatest(F.col("xmin"), F.col("cx") * c - pad))
+    right = y_at(F.least(F.col("xmax"), (F.col("cx") + 1) * c + pad))
+    # One microdegree more than the distance makes up for rounding.
+    low = F.greatest(F.col("ymin"), F.coalesce(F.least(left, right) - 1, F.col("ymin")))
+    high = F.least(F.col("ymax"), F.coalesce(F.greatest(left, right) + 1, F.col("ymax")))
     return (df.withColumn("cx", F.explode(F.sequence(F.floor((F.col("xmin") - pad) / c).cast("long"),
                                                       F.floor((F.col("xmax") + pad) / c).cast("long"))))
-              .withColumn("cy", F.explode(F.sequence(F.floor((F.col("ymin") - pad) / c).cast("long"),
-                                                      F.floor((F.col("ymax") + pad) / c).cast("long")))))
+              .withColumn("cy", F.explode(F.sequence(F.floor((low - pad) / c).cast("long"),
+                                                      F.floor((high + pad) / c).cast("long")))))
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:
@@ -93,7 +103,7 @@ def segments_within(a: tuple, b: tuple, reach: int) -> Column:
 
 
 def route_cells(route_segs: DataFrame, route_id: str = "route_id", cell: int = CELL_U) -> DataFrame:
-    """Route segments keyed by every cell their box touches (the static side of ``near_pairs``)."""
+    """Route segments keyed by every cell they cross (the static side of ``near_pairs``)."""
     return _cells(with_box(route_segs.select(route_id, "x1_u", "y1_u", "x2_u", "y2_u")), 0, cell)
 
 
@@ -107,13 +117,14 @@ def write_cell_index(valid: DataFrame, path: str, cell: int = CELL_U) -> None:
     Built once per store version, it stands in for a spatial index: near-road
     joins read it instead of cutting every route into segments again, and the
     tile partitions let a scan skip parts of the map with no changed road.
-    Each task writes its own rows sorted by tile and cell, with no shuffle, so
-    a tile holding a large share of the routes is still written by many tasks.
+    Rows are gathered by tile before writing, so the number of files follows
+    the data; adaptive execution splits a tile that holds a large share of the
+    routes over several tasks.
     """
     cells = route_cells(segments(valid, ["route_id"]), cell=cell)
     tiled = cells.withColumn("tx", F.floor(F.col("cx") / F.lit(TILE))).withColumn(
         "ty", F.floor(F.col("cy") / F.lit(TILE)))
-    (tiled.sortWithinPartitions("tx", "ty", "cx", "cy")
+    (tiled.hint("rebalance", "tx", "ty").sortWithinPartitions("tx", "ty", "cx", "cy")
      .write.mode("errorifexists").partitionBy("tx", "ty").parquet(path))
 
 
@@ -133,11 +144,8 @@ def near_pairs(route_segs: DataFrame | None, road_segs: DataFrame, route_id: str
     on the cell and adaptive execution splits a crowded cell.
     """
     r = cells if cells is not None else route_cells(route_segs, route_id, cell)
-    q = with_box(road_segs.select(road_id, "x1_u", "y1_u", "x2_u", "y2_u"))
-    q = q.select(road_id, *[F.col(c).alias("q_" + c) for c in ["x1_u", "y1_u", "x2_u", "y2_u", "xmin", "ymin", "xmax", "ymax"]])
-    q = _cells(q.withColumnsRenamed({"q_xmin": "xmin", "q_ymin": "ymin", "q_xmax": "xmax", "q_ymax": "ymax"}),
-               reach, cell)
-    q = q.withColumnsRenamed({"xmin": "q_xmin", "ymin": "q_ymin", "xmax": "q_xmax", "ymax": "q_ymax"})
+    q = _cells(with_box(road_segs.select(road_id, "x1_u", "y1_u", "x2_u", "y2_u")), reach, cell)
+    q = q.withColumnsRenamed({c: "q_" + c for c in ["x1_u", "y1_u", "x2_u", "y2_u", "xmin", "ymin", "xmax", "ymax"]})
     keys = ["cx", "cy"]
     if "tx" in r.columns:
         # A stored index is partitioned by tile: joining on the tile too lets
@@ -145,16 +153,12 @@ def near_pairs(route_segs: DataFrame | None, road_segs: DataFrame, route_id: str
         q = q.withColumn("tx", F.floor(F.col("cx") / F.lit(TILE))).withColumn("ty", F.floor(F.col("cy") / F.lit(TILE)))
         keys = ["tx", "ty", "cx", "cy"]
     cand = r.join(checked_broadcast(q), keys)
-    # Boxes (road box widened by reach) must overlap, and the overlap's lower
-    # corner must fall in this cell so each segment pair is tested once.
-    lo_x = F.greatest(F.col("xmin"), F.col("q_xmin") - reach)
-    lo_y = F.greatest(F.col("ymin"), F.col("q_ymin") - reach)
-    overlap = ((lo_x <= F.least(F.col("xmax"), F.col("q_xmax") + reach))
-               & (lo_y <= F.least(F.col("ymax"), F.col("q_ymax") + reach)))
-    home = (F.floor(lo_x / F.lit(cell)) == F.col("cx")) & (F.floor(lo_y / F.lit(cell)) == F.col("cy"))
+    # The boxes (the road's widened by reach) must overlap before the exact test is worth its cost.
+    overlap = ((F.col("xmin") <= F.col("q_xmax") + reach) & (F.col("q_xmin") - reach <= F.col("xmax"))
+               & (F.col("ymin") <= F.col("q_ymax") + reach) & (F.col("q_ymin") - reach <= F.col("ymax")))
     a = (F.col("x1_u"), F.col("y1_u"), F.col("x2_u"), F.col("y2_u"))
     b = (F.col("q_x1_u"), F.col("q_y1_u"), F.col("q_x2_u"), F.col("q_y2_u"))
-    hits = cand.where(overlap & home).where(segments_within(a, b, reach))
+    hits = cand.where(overlap).where(segments_within(a, b, reach))
     return hits.select(road_id, route_id).distinct()
 
 

@@ -315,7 +315,7 @@ def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
     The median (the ceil(n/2)-th smallest speed) is exact without sorting a
     whole start group in one task: a mergeable percentile sketch brackets it,
     a count places the bracket's low end, and only the rows inside the bracket
-    (a few percent of the group) are ranked.
+    (0.2 percent of a large group) are ranked.
     """
     valid = evaluate_once(usable_routes(spark, data_dir, geometry=True).where(F.col("seconds") > 0)
                           .select("route_id", "sx_u", "sy_u", "seconds", "pts"), "pts")
@@ -324,7 +324,8 @@ def route_speed_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0
     start = ["sx_u", "sy_u"]
     stats = sp.groupBy(*start).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("speed", [0.45, 0.55], 10000).alias("br"))
+        # The sketch is off by a ten-thousandth of the ranks at most, a tenth of the bracket's half width.
+        F.percentile_approx("speed", [0.499, 0.501], 10000).alias("br"))
     stats = stats.select(*start, "n", F.ceil(F.col("n") / 2).alias("k"),
                          F.col("br")[0].alias("lo"), F.col("br")[1].alias("hi"))
     tagged = sp.join(stats, start)
