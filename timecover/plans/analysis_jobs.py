@@ -14,14 +14,15 @@ from timecover.sources.grid import regular_points
 from timecover.sources.requests import request_points
 
 
-def _inputs(spark, data_dir, typed_store=None):
+def station_inputs(spark, data_dir, typed_store=None):
+    """Stations with their positions, usable routes and regular grid points."""
     (st, grid) = tables(spark, data_dir, "stations", "grid_points")
     s = st.select("station_id", "area_id", micro(F.col("lon")).alias("x_u"), micro(F.col("lat")).alias("y_u"))
     return s, map_routes(spark, data_dir, typed_store), regular_points(grid)
 
 
 def _best(spark, data_dir, typed_store=None):
-    s, routes, reg = _inputs(spark, data_dir, typed_store)
+    s, routes, reg = station_inputs(spark, data_dir, typed_store)
     return A.area_best(reg, A.station_point_times(s, routes, reg))
 
 
@@ -58,7 +59,7 @@ SELECT area_id, count(*) AS points, count(*) FILTER (WHERE best_seconds < 420) A
 
 def best_station_per_point(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """For each reached regular point, the area's fastest station."""
-    s, routes, reg = _inputs(spark, data_dir, typed_store)
+    s, routes, reg = station_inputs(spark, data_dir, typed_store)
     return A.best_station(A.station_point_times(s, routes, reg))
 
 
@@ -69,7 +70,7 @@ FROM times GROUP BY 1, 2, 3"""
 
 def station_completeness(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """How much of its area's regular grid each station has stored routes to."""
-    s, routes, reg = _inputs(spark, data_dir, typed_store)
+    s, routes, reg = station_inputs(spark, data_dir, typed_store)
     return A.completeness(s, routes, reg)
 
 
@@ -90,7 +91,7 @@ def request_vs_area_stations(spark: SparkSession, data_dir: str, typed_store: st
     station set of its area: per reached point, both times and whether the
     request is faster, slower, the same, or the only side to reach it.
     """
-    s, routes, reg = _inputs(spark, data_dir, typed_store)
+    s, routes, reg = station_inputs(spark, data_dir, typed_store)
     (req,) = tables(spark, data_dir, "coverage_requests")
     best = A.area_best(reg, A.station_point_times(s, routes, reg))
     return A.compare_with_area(req, C.coverage_map(request_points(req), routes), best)
@@ -110,7 +111,7 @@ FROM cmp WHERE seconds IS NOT NULL OR area_seconds IS NOT NULL"""
 def greedy_station_siting(spark: SparkSession, data_dir: str, k: int = 3, limit_seconds: float = 840.0,
                           typed_store: str | None = None) -> DataFrame:
     """Greedy pick, per area, of the stations adding the most points reachable within 840 seconds."""
-    s, routes, reg = _inputs(spark, data_dir, typed_store)
+    s, routes, reg = station_inputs(spark, data_dir, typed_store)
     covers = A.station_point_times(s, routes, reg).where(F.col("seconds") < limit_seconds) \
         .select("area_id", "station_id", "x_u", "y_u")
     return A.greedy_siting(s, covers, k)
