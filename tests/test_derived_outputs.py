@@ -72,11 +72,20 @@ def test_band_polygons_cover_every_reached_point(spark, data_root):
     cov_map = cov.coverage_map(spark, d)
     per_band = {(r.request_id, r.band): r.n for r in cov.C.with_bands(cov_map).groupBy("request_id", "band").agg(
         F.count(F.lit(1)).alias("n")).collect()}
-    polys = dsp.band_polygons(cov_map).collect()
+    polys = dsp.isochrone_polygons(spark, d).collect()
     assert {(r.request_id, r.band): r.cells for r in polys} == per_band
     assert all(r.wkt.startswith("MULTIPOLYGON (((") and r.wkt.endswith(")))") for r in polys)
 
 
+def test_cells_of_neighbouring_grid_points_touch(spark):
+    grid = spark.createDataFrame([(1, x * 500, y * 300) for x in range(4) for y in range(3)], "area_id long, x_u long, y_u long")
+    spacing = dsp.grid_spacing(grid).withColumn("request_id", F.lit(7))
+    reached = grid.select(F.lit(7).alias("request_id"), "x_u", "y_u", F.lit(60.0).alias("seconds"))
+    (drawn,) = dsp.band_polygons(reached, spacing).collect()
+    assert (drawn.cells, drawn.strips) == (12, 3)
+    assert drawn.wkt.count(" 0.000150") == 5 and drawn.wkt.count(" 0.000450") == 5
+
+
 def test_route_store_export_round_trip(spark, data_root, scratch):
     d = _data(data_root)
     back = sto.route_store_export(spark, d, files=4, dest=os.path.join(scratch, "export"))
