@@ -1,7 +1,7 @@
 import hashlib
 from collections import Counter
 
-from timecover.llm.repeats import repeat_digests, without_repeats
+from timecover.llm.repeats import _in_parts, covered, repeat_digests, repeated_windows, without_repeats
 
 
 def removed(rows, length):
@@ -44,3 +44,18 @@ def test_cut_texts_keep_whole_characters_and_all_columns(spark, docs, no_docs, r
         [(1, "a" + long), (2, "b" + long + "c"), (3, None)], "doc_id long, text string")).collect()}
     assert left[2] == "bc" and left[3] is None and set(left[1]) == {"a", "é"}
     assert without_repeats(no_docs).count() == repeat_digests(no_docs).count() == 0
+
+
+def test_a_passage_in_many_surroundings_is_compared_in_parts(spark):
+    """Made-up texts that share one passage, each with its own text around it."""
+    word = lambda k: hashlib.sha256(str(k).encode()).hexdigest()
+    rows = [(k, f"{word(k)}{word(-1)}{word(-2)}{word(k % 7 + 1000)}{word(-k - 5)}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    spans = {}
+    for r in repeated_windows(docs, part_runs=20).collect():
+        spans.setdefault(r.doc, []).append({"start": r.place >> 16, "n": r.n})
+    for i, data, cut in removed(rows, 100):
+        assert {k for a, b in covered(len(data), spans.get(i), 100) for k in range(a, b)} == cut
+    runs = spark.range(1000).selectExpr("if(id < 900, 1, id) anchor", "id doc", "id << 16 place", "1L n")
+    sizes = {(r.anchor, r.part): r["count"] for r in _in_parts(runs, 20).groupBy("anchor", "part").count().collect()}
+    assert max(sizes.values()) < 60 and sizes[950, -1] == 1

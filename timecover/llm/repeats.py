@@ -13,7 +13,9 @@ bytes:
 1. A run whose anchor occurs nowhere else repeats nothing.
 2. Of runs with equal bytes, all but the earliest are repeated as a whole.
 3. Runs with the same anchor but different bytes may still share some windows.
-   Their bytes are fetched, and their windows are compared one by one.
+   Their bytes are fetched, and their windows are compared one by one.  An
+   anchor with very many runs is compared in parts; what is the earliest in
+   its part is then compared by the windows' names.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from timecover.sources.tables import table_path
 
 LENGTH = 100
 GRAM = 32
+# Runs of one anchor that one step compares; those of an anchor with more are dealt out in parts.
+PART_RUNS = 10_000
 
 
 def _row_key() -> list[Column]:
@@ -129,8 +133,16 @@ def _settled(found: DataFrame) -> DataFrame:
         F.when(~repeated, F.col("anchor")).alias("anchor"), "doc", "place", F.abs("n").alias("n"))
 
 
+def _in_parts(unsure: DataFrame, part_runs: int) -> DataFrame:
+    """``unsure`` with a ``part`` of about ``part_runs`` runs for each run; -1 if its anchor has no more than that."""
+    large = unsure.groupBy("anchor").agg(F.count("*").alias("runs")).where(F.col("runs") > part_runs)
+    part = F.pmod(F.xxhash64("doc", "place"), F.ceil(F.col("runs") / part_runs))
+    return unsure.join(F.broadcast(large), "anchor", "left").select(
+        *unsure.columns, F.coalesce(part, F.lit(-1)).cast("long").alias("part"))
+
+
 def _spans(table: DataFrame) -> DataFrame:
-    """All places of each row of ``table`` (``place``, ``n`` and perhaps ``anchor``) in one list per text."""
+    """All places of each row of ``table`` (``place``, ``n`` and perhaps ``anchor`` and ``part``) in one list per text."""
     fields = [c for c in table.columns if c not in ("doc", "place")]
     return table.groupBy("doc", F.col("place").bitwiseAND(F.lit(0xFFFF)).alias("tag")).agg(
         F.collect_list(F.struct(F.shiftright("place", 16).alias("start"), *fields)).alias("spans"))
@@ -162,18 +174,23 @@ def _snippets(docs: DataFrame, unsure: DataFrame, length: int) -> DataFrame:
             for doc, tag, packed, spans in zip(*(c.to_pylist() for c in batch.columns)):
                 text = unpack(packed)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([s["anchor"] for s in spans]), pa.array([doc] * len(spans)),
+                    pa.array([s["anchor"] for s in spans]), pa.array([s["part"] for s in spans]),
+                    pa.array([doc] * len(spans)),
                     pa.array([s["start"] << 16 | tag for s in spans]),
                     pa.array([text[s["start"]:s["start"] + s["n"] - 1 + length] for s in spans], pa.binary())],
-                    ["anchor", "doc", "place", "bytes"])
+                    ["anchor", "part", "doc", "place", "bytes"])
 
     return _with_spans(_packed(docs), unsure, "inner").select("doc", "tag", "packed", "spans").mapInArrow(
-        run, "anchor long, doc long, place long, bytes binary")
+        run, "anchor long, part long, doc long, place long, bytes binary")
 
 
 def _compared(snippets: DataFrame, length: int) -> DataFrame:
-    """Windows that occur earlier in another snippet of the same anchor, as places and numbers of windows."""
-    def windows(anchor: np.ndarray, doc: np.ndarray, place: np.ndarray, column: pa.Array) -> pa.RecordBatch:
+    """Windows that occur earlier in another snippet of the same anchor and part, as places and numbers of windows.
+
+    If the anchor has several parts, each other window follows with its ``name``.
+    """
+    def windows(anchor: np.ndarray, part: np.ndarray, doc: np.ndarray, place: np.ndarray,
+                column: pa.Array) -> pa.RecordBatch:
         data, offsets = texts(column)
         n = np.diff(offsets) - length + 1
         snippet = np.repeat(np.arange(len(n)), n)
@@ -181,35 +198,52 @@ def _compared(snippets: DataFrame, length: int) -> DataFrame:
         at = offsets[snippet] + shift
         name = span_hashes(prefix_hashes(data), at, at + length)
         where, doc = place[snippet] + (shift << 16), doc[snippet]
-        later = _later(doc, where, _leaders([anchor[snippet], name], doc, where))
+        later = _later(doc, where, _leaders([anchor[snippet], part[snippet], name], doc, where))
         opens = later & ~np.append(False, later[:-1] & (snippet[1:] == snippet[:-1]))
         first = np.flatnonzero(opens)
         count = np.diff(np.append(np.cumsum(later)[first] - 1, later.sum()))
-        return pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(where[first]), pa.array(count)],
-                                          ["doc", "place", "n"])
+        left = np.flatnonzero(~later & (part[snippet] >= 0))
+        rows = np.append(first, left)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(doc[rows]), pa.array(where[rows]), pa.array(np.append(count, np.ones(len(left), np.int64))),
+             pa.array(name[rows].view(np.int64), mask=np.arange(len(rows)) < len(first))], ["doc", "place", "n", "name"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in batches:
+            if not len(batch):
+                continue
             rest.append(batch)
-            anchor = np.asarray(batch.column(0))
-            border = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
-            if border:  # all snippets of the anchors before the last one are here
+            anchor, part = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+            others = np.flatnonzero((anchor != anchor[-1]) | (part != part[-1]))
+            before = rest[-2] if len(rest) > 1 else batch
+            border = int(others[-1]) + 1 if len(others) else 0
+            if border or (before.column(0)[-1], before.column(1)[-1]) != (batch.column(0)[-1], batch.column(1)[-1]):
+                # All snippets of the groups before the last one are here.
                 rest[-1] = batch.slice(0, border)
                 yield windows(*_columns(rest))
                 rest = [batch.slice(border)]
         if rest:
             yield windows(*_columns(rest))
 
-    return snippets.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc long, place long, n long")
+    group = ["anchor", "part"]
+    return snippets.repartition(*group).sortWithinPartitions(*group).mapInArrow(
+        run, "doc long, place long, n long, name long")
+
+
+def _across_parts(left: DataFrame) -> DataFrame:
+    """The windows in ``left`` that start later than one of the same ``name``; each part has few of one name."""
+    start = F.struct(F.col("doc"), F.shiftright("place", 16).alias("start"))
+    return left.select("doc", "place", "n", start.alias("own"), F.min(start).over(Window.partitionBy("name")).alias("first")
+                       ).where("own > first").select("doc", "place", "n")
 
 
 def _columns(batches: list[pa.RecordBatch]) -> list:
     table = pa.Table.from_batches(batches)
-    return [*(np.asarray(table.column(k)) for k in range(3)), table.column(3).combine_chunks().cast(pa.large_binary())]
+    return [*(np.asarray(table.column(k)) for k in range(4)), table.column(4).combine_chunks().cast(pa.large_binary())]
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int = LENGTH, part_runs: int = PART_RUNS) -> DataFrame:
     """Every window of ``length`` bytes that also starts earlier, as ``doc``, ``place`` and ``n`` windows in a row.
 
     ``doc`` is the document's id; ``place`` holds the first window's start in
@@ -218,8 +252,10 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     settled = written(_settled(_all_runs(docs, length)), "runs")
     sure = settled.where("anchor is null").drop("anchor")
-    unsure = settled.where("anchor is not null")
-    return sure.unionByName(written(_compared(_snippets(docs, unsure, length), length), "windows"))
+    unsure = _in_parts(settled.where("anchor is not null"), part_runs)
+    found = written(_compared(_snippets(docs, unsure, length), length), "windows")
+    return sure.unionByName(found.where("name is null").drop("name")).unionByName(
+        _across_parts(found.where("name is not null")))
 
 
 def covered(size: int, spans: list[dict] | None, length: int) -> np.ndarray:
