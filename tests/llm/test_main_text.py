@@ -19,6 +19,16 @@ def test_paths_decide_without_an_article_element():
     assert main_text(page).split("\n\n") == [LONG, LONG, "Yes."]
 
 
+def test_the_story_is_kept_among_several_article_elements():
+    story = f"<h1>Head</h1><p>{LONG}</p>" + f"<p>{LONG}</p>" * 5
+    whole = ["Head", *[LONG] * 6]
+    teaser, comment = "<article><p>More news.</p></article>", f"<article class='comment'><p>{LONG}</p></article>"
+    for page in (f"<article>{story}</article>{teaser}{comment}", f"{teaser}<main><article>{story}</article>{teaser}</main>",
+                 f"<article>{story}</article><div id='comments'>{comment * 20}</div>"):
+        assert main_text(page).split("\n\n") == whole
+    assert main_text(f"<article>{story}</article><div>Part 2</div><article>{story}</article>").split("\n\n") == whole * 2
+
+
 def test_broken_and_empty_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text(f"<article><p>{LONG}</p><p>cut of") == f"{LONG}\n\ncut of"

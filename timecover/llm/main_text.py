@@ -4,14 +4,17 @@ Every piece of text has a path of tags from the page's root.  Article text
 repeats one path with long, punctuated pieces; menus and notices repeat theirs
 with short, bare ones.  Text length and punctuation are summed per path, the
 ratios are smoothed over the page's order, multiplied, and paths above a
-threshold are content.  Elements that by their tag or name never hold article
-text are left out before.
+threshold are content.  Article elements are scored by the sum over their text,
+and all that reach the threshold are kept.  Elements that by their tag never
+hold article text are left out before, and so are those named like another part
+of the page.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,9 +30,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("""aside button datalist dialog footer form head iframe menu nav noscript object option script select
     style svg template textarea title""".split())
 # Words in a class, id or role that name something other than the article.
-OTHER_PARTS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|
-    login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|
-    respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])""", re.I | re.X)
+OTHER_PARTS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|breadcrumbs?|consent|cookies?|footer|login|masthead|menu|modal|
+    nav|navbar|navigation|newsletter|pagination|popup|respond|sidebar|signup|sponsor\w*|subscribe|toolbar)(?:$|[\s_-])""",
+                         re.I | re.X)
+# Text of readers, which may be longer than the article and have article elements of its own.
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
+# Words that name other parts of a page as well as parts of an article: the text's score decides.
+UNSURE = re.compile(r"(?:^|[\s_-])(?:banner|notices?|promo\w*|related|share|sharing|social|widget)(?:$|[\s_-])", re.I)
+# Names that tell what stands beside an element or is missing there.
+BESIDE = re.compile(r"(?<![^\s_-])(?:has|have|no|with|without)[_-][^\s]+", re.I)
 MARKS = re.compile(r"[.,;:!?…、。，！？]")
 OPEN_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 # Share of the best path's score that makes a path content.
@@ -37,15 +46,52 @@ THRESHOLD = 0.1
 SMOOTHING = np.array([1, 2, 4, 2, 1]) / 10
 
 
+@dataclass
+class Named:
+    """An element whose name speaks against it, and the next such element around it."""
+
+    around: Named | None
+    kind: re.Pattern
+    marks: int = 0
+    surrounds: bool = False  # an article element or most of the page's text
+
+
+@dataclass
+class Block:
+    """A piece of text with its path of block tags, the article element it lies in (0: none) and its doubtful element."""
+
+    path: tuple[str, ...]
+    article: int
+    named: Named | None
+    text: str
+    marks: int
+
+
+def chain(named: Named | None) -> Iterator[Named]:
+    while named:
+        yield named
+        named = named.around
+
+
+def kind_of(tag: str, attrs: list) -> re.Pattern | None:
+    """What the element's names speak for, if not for the article."""
+    if tag in ("html", "body", "main"):
+        return None
+    names = BESIDE.sub("", " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")))
+    return next((k for k in ((COMMENTS,) if tag == "article" else (COMMENTS, OTHER_PARTS, UNSURE)) if k.search(names)), None)
+
+
 class Blocks(HTMLParser):
-    """Text blocks of a page in order, each with its path of block tags, and the article element it lies in."""
+    """Text blocks of a page in order, without those in elements that never hold article text."""
 
     def __init__(self, page: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []   # tag, hidden, number of the article element around
-        self.found: list[tuple[tuple[str, ...], int, str]] = []
+        # Tag, hidden, number of the article element around, innermost doubtful element.
+        self.open: list[tuple[str, bool, int, Named | None]] = []
+        self.found: list[Block] = []
         self.text: list[str] = []
-        self.articles = 0
+        self.within = [0]  # for each article element, the main element around it
+        self.mains: set[int] = set()
         self.feed(OPEN_TAG.sub("", page))
         self.close()
         self.end_block()
@@ -54,8 +100,9 @@ class Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.found.append((tuple(tag for tag, _, _ in self.open if tag not in INLINE),
-                               self.open[-1][2] if self.open else 0, text))
+            _, _, article, named = self.open[-1] if self.open else ("", False, 0, None)
+            self.found.append(Block(tuple(o[0] for o in self.open if o[0] not in INLINE), article, named, text,
+                                    len(MARKS.findall(text))))
 
     def leave(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all that is open in it; an end without a start is ignored."""
@@ -67,7 +114,7 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.end_block()
-            if any(own == "p" for own, _, _ in self.open):
+            if any(o[0] == "p" for o in self.open):
                 self.leave("p")
             if tag in ("li", "option", "tr", "td", "th", "dt", "dd") and self.open and self.open[-1][0] == tag:
                 self.open.pop()
@@ -75,14 +122,18 @@ class Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        hidden, article = self.open[-1][1:] if self.open else (False, 0)
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hidden = (hidden or tag in HIDDEN or (tag == "header" and not article) or any(n == "hidden" for n, _ in attrs)
-                  or (tag not in ("html", "body", "article", "main") and bool(OTHER_PARTS.search(names))))
-        if tag in ("article", "main") and not article:
-            self.articles += 1
-            article = self.articles
-        self.open.append((tag, hidden, article))
+        hidden, article, named = self.open[-1][1:] if self.open else (False, 0, None)
+        hidden = hidden or tag in HIDDEN or (tag == "header" and not article) or any(n == "hidden" for n, _ in attrs)
+        if kind := kind_of(tag, attrs):
+            named = Named(named, kind)
+        if tag == "main" and not article or tag == "article" and (not article or article in self.mains):
+            for one in chain(named):
+                one.surrounds = True
+            self.within.append(article)
+            article = len(self.within) - 1
+            if tag == "main":
+                self.mains.add(article)
+        self.open.append((tag, hidden, article, named))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,29 +150,43 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], int, str]]) -> dict[tuple[str, ...], float]:
-    """Smoothed text length per piece times smoothed punctuation per piece, for each path."""
-    paths = {path: k for k, path in enumerate(dict.fromkeys(path for path, _, _ in blocks))}
-    at = np.array([paths[path] for path, _, _ in blocks])
+def without_other_parts(blocks: list[Block]) -> list[Block]:
+    """Blocks outside the elements named like other parts."""
+    return [b for b in blocks if b.named is None]
+
+
+def block_scores(blocks: list[Block]) -> np.ndarray:
+    """For each block, its path's smoothed text length per piece times smoothed punctuation per piece.
+
+    Equal paths in different article or doubtful elements count as different.
+    """
+    keys = [(b.path, b.article, id(b.named)) for b in blocks]
+    paths = {key: k for k, key in enumerate(dict.fromkeys(keys))}
+    at = np.array([paths[key] for key in keys])
     pieces = np.bincount(at)
-    length = (np.bincount(at, [len(text) for _, _, text in blocks]) / pieces)[at]
-    marks = (np.bincount(at, [1 + len(MARKS.findall(text)) for _, _, text in blocks]) / pieces)[at]
+    length = (np.bincount(at, [len(b.text) for b in blocks]) / pieces)[at]
+    marks = (np.bincount(at, [1 + b.marks for b in blocks]) / pieces)[at]
     smooth = lambda values: np.convolve(np.pad(values, 2, mode="edge"), SMOOTHING, mode="valid")
-    return dict(zip(paths, (np.bincount(at, smooth(length) * smooth(marks)) / pieces).tolist()))
+    return (np.bincount(at, smooth(length) * smooth(marks)) / pieces)[at]
 
 
 def main_text(page: str | None) -> str:
     """The article text of one page, blocks joined by an empty line; empty if there is none."""
-    blocks = Blocks(page or "").found
+    parsed = Blocks(page or "")
+    blocks = without_other_parts(parsed.found)
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    best = max(scores, key=scores.get)
-    article = max((a for path, a, _ in blocks if path == best), default=0)
-    if article:  # all of the article element around the best path belongs to the article, its headings too
-        return "\n\n".join(text for _, own, text in blocks if own == article)
-    chosen = {path for path, score in scores.items() if score >= THRESHOLD * scores[best]}
-    return "\n\n".join(text for path, _, text in blocks if path in chosen)
+    scores = block_scores(blocks)
+    good = scores >= THRESHOLD * scores.max()
+    article = np.array([b.article for b in blocks])
+    sums = np.bincount(article, scores, len(parsed.within))
+    if sums[1:].max(initial=0) >= sums[0]:
+        # All of a chosen element belongs to the article, its headings too, and so does what a main element has beside it.
+        chosen = {k for k in range(1, len(sums)) if sums[k] >= THRESHOLD * sums.max()}
+        chosen |= {parsed.within[k] for k in chosen} - {0}
+        unsure = np.array([any(one.kind is UNSURE and not one.surrounds for one in chain(b.named)) for b in blocks])
+        good = np.isin(article, list(chosen)) & (good | ~unsure)
+    return "\n\n".join(b.text for b, keep in zip(blocks, good) if keep)
 
 
 def extracted(pages: DataFrame) -> DataFrame:
