@@ -29,6 +29,16 @@ def test_the_story_is_kept_among_several_article_elements():
     assert main_text(f"<article>{story}</article><div>Part 2</div><article>{story}</article>").split("\n\n") == whole * 2
 
 
+def test_names_around_and_in_the_article_do_not_hide_it():
+    for names in ("class='layout no-sidebar'", "id='page' class='has-sidebar'", "class='sidebar-layout menu'"):
+        assert main_text(f"<div {names}><article><p>{LONG}</p></article></div>") == LONG
+        assert main_text(f"<div {names}><p>{LONG}</p></div><div class='menu'><p>Menu</p></div>") == LONG
+    links = "".join(f"<li>Link {k}</li>" for k in range(9))
+    page = f"""<article><p>{LONG}</p><p class="notice">{LONG}</p><section class="related"><p>{LONG}</p></section>
+        <div class="social"><ul>{links}</ul></div></article>"""
+    assert main_text(page).split("\n\n") == [LONG] * 3
+
+
 def test_broken_and_empty_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text(f"<article><p>{LONG}</p><p>cut of") == f"{LONG}\n\ncut of"

@@ -7,7 +7,7 @@ ratios are smoothed over the page's order, multiplied, and paths above a
 threshold are content.  Article elements are scored by the sum over their text,
 and all that reach the threshold are kept.  Elements that by their tag never
 hold article text are left out before, and so are those named like another part
-of the page.
+of the page, unless they surround the article.
 """
 
 from __future__ import annotations
@@ -151,8 +151,19 @@ class Blocks(HTMLParser):
 
 
 def without_other_parts(blocks: list[Block]) -> list[Block]:
-    """Blocks outside the elements named like other parts."""
-    return [b for b in blocks if b.named is None]
+    """Blocks outside the elements named like other parts.
+
+    Such an element stays if an article element or most of the page's
+    punctuated text lies in it, except for comments.
+    """
+    for block in blocks:
+        for one in chain(block.named):
+            one.marks += block.marks
+    most = sum(b.marks for b in blocks if all(one.kind is not COMMENTS for one in chain(b.named))) / 2
+    for block in blocks:
+        for one in chain(block.named):
+            one.surrounds |= one.marks > most
+    return [b for b in blocks if all(one.kind is UNSURE or one.kind is OTHER_PARTS and one.surrounds for one in chain(b.named))]
 
 
 def block_scores(blocks: list[Block]) -> np.ndarray:
