@@ -42,6 +42,22 @@ def test_related_documents_share_sequences(spark):
     assert sum(pure) > 0.7 * len(pure)
 
 
+def test_related_documents_of_different_shards_share_sequences(spark):
+    """Made-up texts on 40 topics; the four on one topic stand far apart in the table."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=9))
+    topics = [[word() for _ in range(12)] for _ in range(40)]
+    table = [(k, " ".join(rng.sample(topics[k % 40], 8))) for k in range(160)]
+    docs = spark.createDataFrame(table, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    found = packed(docs, read_tokenizer(), 128, 1500).collect()
+    assert {r.doc_id for r in found} == set(range(160))
+    topics_of = defaultdict(list)
+    for r in found:
+        topics_of[r.sequence_id].append(r.doc_id % 40)
+    shared = [len(set(t)) < len(t) for t in topics_of.values() if len(t) > 1]
+    assert sum(shared) > 0.7 * len(shared)
+
+
 def test_parts_are_tokenized_as_in_a_text():
     tokenizer = Tokenizer.from_str(read_tokenizer())
     for parts in (["", "Don't", "x\ny", "ÉTÉ", "12,5", "<|endoftext|>", "日本", ""], ["a\0b", "\0", "c"]):

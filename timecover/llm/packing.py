@@ -1,6 +1,8 @@
 """Packing documents into training sequences next to related ones.
 
-Documents are dealt out in shards.  A shard has an inverted index with BM25
+Each document is scored against the whole corpus, and documents are sorted so
+that those linked by their best matches are neighbours, then groups of them, and
+so on.  In that order they are dealt out in shards.  A shard has an inverted index with BM25
 weights over token ids; the document that opens a sequence is the query, and
 the best matches not yet placed follow it until the sequence is full.  What is
 left of the last match opens the next sequence, so no padding arises within a
@@ -18,6 +20,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +29,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from timecover.llm.byte_pairs import Ragged
+from timecover.llm.components import components
 from timecover.llm.flat import pieces, texts
 from timecover.llm.work import written
 from timecover.sources.tables import table_path
@@ -37,6 +42,10 @@ SHARD_TOKENS = 4_000_000
 # Terms of the opening document that make up its query: those with the highest weights.
 QUERY_TERMS = 24
 NEIGHBOURS = 16
+# Best matches in the corpus by which a document is put near others.
+LINKS = 8
+# Documents that are scored at once, and those they are scored against at a time.
+SCORED_TOGETHER, CHUNK = 8192, 512
 BATCH_BYTES = 4_000_000
 # Different parts of texts whose token ids a worker process remembers.
 KNOWN_PARTS = 1_000_000
@@ -44,6 +53,7 @@ KNOWN_PARTS = 1_000_000
 ENCODED_TOGETHER = 10_000
 MARK = "\0"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
+CHUNK_COLUMNS = ["rows", "counts", "terms", "weights", "asked"]
 
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
@@ -165,13 +175,13 @@ def rarity(tokens: DataFrame) -> np.ndarray:
 class Shard:
     """An inverted index over some documents' token ids."""
 
-    def __init__(self, rows: list[np.ndarray], idf: np.ndarray) -> None:
+    def __init__(self, rows: list[np.ndarray], idf: np.ndarray, mean_size: float) -> None:
         self.sizes = np.array([len(r) for r in rows])
         size = len(idf)
         key, times = np.unique(np.concatenate(rows) + np.repeat(np.arange(len(rows)), self.sizes) * size,
                                return_counts=True)
         doc, term = key // size, key % size
-        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * self.sizes / self.sizes.mean())
+        norm = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * self.sizes / mean_size)
         weight = idf[term] * times * (SATURATION + 1) / (times + norm[doc])
         self.terms = Ragged(term, np.bincount(doc, minlength=len(rows)))
         self.weights = weight
@@ -231,7 +241,121 @@ def fill(shard: Shard, size: int) -> list[tuple[int, int, int, int, int]]:
     return out
 
 
-def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def weighed(tokens: DataFrame, idf: np.ndarray, mean_size: float) -> DataFrame:
+    """``tokens`` in chunks: row numbers, terms per document, terms, their weights, and which terms make up its query."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), CHUNK):
+                part = batch.slice(a, CHUNK)
+                shard = Shard([np.frombuffer(r.as_buffer(), "<u4").astype(np.int64) for r in part.column(1)], idf, mean_size)
+                counts = shard.terms.counts
+                order = np.lexsort((-shard.weights, np.repeat(np.arange(len(part)), counts)))
+                rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+                asked = np.zeros(len(order), bool)
+                asked[order[rank < QUERY_TERMS]] = True
+                arrays = (np.asarray(part.column(0)), counts.astype("<i8"), shard.terms.values.astype("<u4"),
+                          shard.weights.astype("<f4"), asked)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], CHUNK_COLUMNS)
+
+    return tokens.select("row", "ids").mapInArrow(run, ", ".join(f"{c} binary" for c in CHUNK_COLUMNS))
+
+
+def best_matches(rows: np.ndarray, who: np.ndarray, terms: np.ndarray, size: int,
+                 chunks: Iterator[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and row numbers of the ``LINKS`` best matches in ``chunks`` of each of ``rows``; a score of 0 is no match."""
+    asking = Ragged(who[np.argsort(terms, kind="stable")], np.bincount(terms, minlength=size))
+    top, match = np.zeros((len(rows), LINKS)), np.zeros((len(rows), LINKS), np.int64)
+    for others, counts, found, weights, _ in chunks:
+        n = asking.counts[found]
+        cell = asking.take(found) * len(others) + np.repeat(np.repeat(np.arange(len(others)), counts), n)
+        scores = np.bincount(cell, np.repeat(weights, n), len(rows) * len(others)).reshape(len(rows), len(others))
+        _, own, same = np.intersect1d(rows, others, return_indices=True)
+        scores[own, same] = 0
+        better = np.flatnonzero(scores.max(axis=1) > top.min(axis=1))
+        both = np.concatenate([top[better], scores[better]], axis=1)
+        names = np.concatenate([match[better], np.broadcast_to(others, (len(better), len(others)))], axis=1)
+        best = np.argpartition(-both, LINKS - 1, axis=1)[:, :LINKS]
+        top[better], match[better] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
+    return top, match
+
+
+def links(chunks: DataFrame, size: int) -> DataFrame:
+    """Best matches ``b`` of each row ``a`` among all rows, with their ``score``.
+
+    Every task reads all chunks from the shared folder, so that only the best
+    matches leave it.
+    """
+    files = chunks.inputFiles()
+
+    def arrays(columns: list) -> list[np.ndarray]:
+        return [np.frombuffer(c, kind).astype(to) for c, kind, to in zip(
+            columns, ("<i8", "<i8", "<u4", "<f4", "?"), (np.int64, np.int64, np.int64, np.float64, bool))]
+
+    def corpus() -> Iterator[list[np.ndarray]]:
+        for file in files:
+            system, path = FileSystem.from_uri(file)
+            with system.open_input_file(path) as source:
+                for batch in ParquetFile(source).iter_batches(1, columns=CHUNK_COLUMNS):
+                    yield arrays([c[0].as_py() for c in batch.columns])
+
+    def found(held: list[tuple]) -> pa.RecordBatch:
+        rows, counts, terms = map(np.concatenate, zip(*held))
+        top, match = best_matches(rows, np.repeat(np.arange(len(rows)), counts), terms, size, corpus())
+        a, k = np.nonzero(top)
+        return pa.RecordBatch.from_arrays([pa.array(rows[a]), pa.array(match[a, k]), pa.array(top[a, k])], ["a", "b", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for columns in zip(*batch.columns):
+                rows, counts, terms, _, asked = arrays([c.as_py() for c in columns])
+                asks = np.bincount(np.repeat(np.arange(len(rows)), counts)[asked], minlength=len(rows))
+                held.append((rows, asks, terms[asked]))
+                if sum(len(h[0]) for h in held) >= SCORED_TOGETHER:
+                    yield found(held)
+                    held = []
+        if held:
+            yield found(held)
+
+    return chunks.mapInArrow(run, "a long, b long, score double")
+
+
+def related_order(tokens: DataFrame, near: DataFrame, shard_tokens: int) -> DataFrame:
+    """``row`` and ``key`` of all ``tokens``: rows sorted by ``key`` stand next to related ones.
+
+    Groups are joined with the group of their best match until each fills a
+    shard or matches no other.  The key holds a row's groups, the largest first.
+    """
+    groups = tokens.select("row", F.length("ids").alias("bytes"), F.col("row").alias("group"), F.array("row").alias("key"))
+    near = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"))
+    while True:
+        small = groups.groupBy("group").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") < 4 * shard_tokens)
+        best = written(near.join(small, F.col("a") == F.col("group"), "left_semi").groupBy("a").agg(
+            F.max(F.struct("score", "b")).alias("best")).select("a", "best.b"), "best-links")
+        if best.isEmpty():
+            return groups.select("row", "key")
+        joined = written(components(best), "groups")
+        name = F.coalesce("component", "group")
+        groups = written(groups.join(joined, F.col("group") == F.col("node"), "left").select(
+            "row", "bytes", name.alias("group"), F.concat(F.array(name), "key").alias("key")), "grouped")
+        for end in ("a", "b"):
+            near = near.join(joined, F.col(end) == F.col("node"), "left").withColumn(
+                end, F.coalesce("component", end)).select("a", "b", "score")
+        near = written(near.where("a <> b").groupBy("a", "b").agg(F.max("score").alias("score")), "links-of-groups")
+
+
+def in_related_order(tokens: DataFrame, idf: np.ndarray, mean_size: float, total: int, shard_tokens: int) -> DataFrame:
+    """``doc_id`` and ``ids`` of all ``tokens``, related rows next to each other, about one shard in each partition."""
+    if total <= shard_tokens:
+        return tokens.select("doc_id", "ids").coalesce(1)
+    near = written(links(written(weighed(tokens, idf, mean_size), "weighed-terms"), len(idf)), "links")
+    order = related_order(tokens, near, shard_tokens)
+    return tokens.join(order, "row").repartitionByRange(-(-total // shard_tokens), "key").sortWithinPartitions(
+        "key").select("doc_id", "ids")
+
+
+def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
+           shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Pieces of all rows of ``docs`` in sequences of at most ``size`` tokens (a power of two).
 
     Columns ``doc_id``, ``start`` (tokens of the document before the piece),
@@ -240,11 +364,13 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
     document's end id included, lies in one piece.  An empty table gives no
     pieces; repeated rows are packed each by itself.
     """
-    tokens = written(tokenized(docs, tokenizer), "token-ids")
+    tokens = written(tokenized(docs, tokenizer).withColumn("row", F.monotonically_increasing_id()), "token-ids")
     idf = rarity(tokens)
+    n, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.length("ids")), F.lit(0)) / 4).first()
+    mean_size = total / max(n, 1)
 
     def pieces_of(ids: list, rows: list[np.ndarray], number: int) -> tuple[pa.RecordBatch, int]:
-        shard = Shard(rows, idf)
+        shard = Shard(rows, idf, mean_size)
         doc, start, length, sequence, offset = np.array(fill(shard, size)).T
         cut = [rows[d][s:s + n].astype("<u4").tobytes() for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
         return pa.RecordBatch.from_arrays(
@@ -261,7 +387,7 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
             for k, row in enumerate(batch.column(1)):
                 rows.append(np.frombuffer(row.as_buffer(), "<u4").astype(np.int64))
                 held += len(rows[-1])
-                if held >= SHARD_TOKENS:
+                if held >= shard_tokens:
                     out, number = pieces_of([*ids, batch.column(0).slice(first, k + 1 - first)], rows, number)
                     yield out
                     ids, rows, held, first = [], [], 0, k + 1
@@ -269,7 +395,8 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> Data
         if rows:
             yield pieces_of(ids, rows, number)[0]
 
-    return tokens.mapInArrow(run, StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in (
+    ordered = in_related_order(tokens, idf, mean_size, int(total), shard_tokens)
+    return ordered.mapInArrow(run, StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in (
         "start", "length")), StructField("ids", BinaryType()), *(StructField(c, LongType()) for c in (
             "doc_tokens", "sequence_id", "offset"))]))
 
