@@ -37,6 +37,11 @@ def coord_struct(c: Column) -> Column:
     return F.struct(micro(F.get(c, 0)).alias("x_u"), micro(F.get(c, 1)).alias("y_u"))
 
 
+def first_number(array_text: Column) -> Column:
+    """First element of a JSON array's text as bigint, null if it is missing or not a number."""
+    return F.regexp_extract(array_text, r"^\[\s*(-?[0-9][0-9.eE+-]*)\s*[,\]]", 1).try_cast("decimal(38,6)").cast("long")
+
+
 def size_or_null(arr: Column) -> Column:
     """Array length, null for a null array."""
     return F.when(arr.isNotNull(), F.size(arr))

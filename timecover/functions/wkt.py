@@ -24,7 +24,7 @@ LINE_RE = r"(?i)^\s*LINESTRING\s*\(\s*" + PAIR + r"(?:\s*,\s*" + PAIR + r")+\s*\
 _NUM_P = r"[-+]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)"
 _PAIR_P = _NUM_P + r"\s++" + _NUM_P
 _LINE_RE_P = r"(?i)^\s*+LINESTRING\s*+\(\s*+" + _PAIR_P + r"(?:\s*+,\s*+" + _PAIR_P + r")++\s*+\)\s*+$"
-_INNER = r"\(\s*(.*?)\s*\)\s*$"
+_INNER = r"(?s)\(\s*(.*?)\s*\)\s*$"
 
 
 def is_line(wkt: Column) -> Column:

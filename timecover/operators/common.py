@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timecover.session import checkpoint_root
+from timecover.session import workspace_dir
 
 # Largest side shipped whole to every task: at most this many rows, and at
 # most this many bytes by the schema's estimated row width.  Beyond either,
@@ -44,12 +44,15 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 
-    For a narrow intermediate that several later steps read: the work behind
-    it (such as parsing every line of the route store) runs once, and the
-    lineage is cut, so a lost executor recomputes from the written table.
+    For an intermediate that several later steps read: the work behind it
+    (such as parsing every line of the route store) runs once, and the lineage
+    is cut, so a lost executor reads the written table again.  The table is
+    Parquet, so each later step reads only the columns it uses.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = workspace_dir(spark, "intermediate")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def evaluate_once(df: DataFrame, column: str) -> DataFrame:

@@ -44,8 +44,9 @@ def nearest_reason(nearest: DataFrame) -> DataFrame:
     """Each nearest answer with the first reason it is unusable, or null when usable."""
     reason = (F.when(~F.col("parsed"), F.lit("bad_json"))
               .when(F.coalesce(F.col("code") != "Ok", F.lit(True)), F.lit("not_ok"))
-              .when(F.coalesce(F.col("n_waypoints") < 1, F.lit(True)), F.lit("no_waypoint"))
-              .when(F.coalesce(F.col("node_id") < 0, F.lit(True)), F.lit("negative_node")))
+              .when(~F.col("has_waypoint"), F.lit("no_waypoint"))
+              .when(F.col("node_id").isNull(), F.lit("no_node"))
+              .when(F.col("node_id") < 0, F.lit("negative_node")))
     return nearest.withColumn("reason", reason)
 
 

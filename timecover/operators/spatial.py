@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timecover.operators.common import checked_broadcast, evaluate_once
-from timecover.session import checkpoint_root
+from timecover.operators.common import checked_broadcast, evaluate_once, materialize
 
 # Cell side in microdegrees (about 2 km): a typical route segment touches one
 # to four cells and a road segment one or two.
@@ -200,21 +199,25 @@ def inside_polygons(points: DataFrame, edges: DataFrame, key: str = "area_id",
 
 # ---- nearest node -----------------------------------------------------------
 
+# Wider than the whole map in microdegrees; the square of four times as much fits 64 bits.
+WORLD_U = 720_000_000
+
 def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", node_key: str = "node_id",
-            cell: int = 2000, growth: int = 4, max_rounds: int = 16) -> DataFrame:
+            cell: int = 2000, growth: int = 4) -> DataFrame:
     """For each point, the node at the least squared distance d2 (ties: smaller node id).
 
     Round i searches the 3x3 block of cells of side ``cell * growth**i``
     around each unresolved point.  Every node within one cell side of the
     point lies in that block, so an answer with d2 <= side² is exact; points
     with no such answer go to the next, coarser round.  Unresolved points are
-    few after the first round, and each round is one distributed join.
+    few after the first round, and each round is one distributed join.  The
+    last round's cells are wider than the map, so only a missing node table
+    leaves points without an answer; they get no row.
     """
-    checkpoint_root(points.sparkSession)
     pending = points.select(key, "x_u", "y_u")
     done = []
     size = cell
-    for _ in range(max_rounds):
+    while True:
         s = F.lit(size)
         n = nodes.select(node_key, F.col("x_u").alias("nx"), F.col("y_u").alias("ny"),
                          F.floor(F.col("x_u") / s).cast("long").alias("cx"),
@@ -226,10 +229,13 @@ def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", node_k
         best = (n.join(checked_broadcast(probe), ["cx", "cy"]).withColumn("d2", d2)
                 .groupBy(key).agg(F.min(F.struct("d2", node_key)).alias("m"))
                 .select(key, F.col(f"m.{node_key}").alias(node_key), F.col("m.d2").alias("d2")))
-        exact = best.where(F.col("d2") <= F.lit(size * size).cast("long")).checkpoint()
+        exact = best.where(F.col("d2") <= F.lit(size * size).cast("long"))
+        exact = materialize(exact)
         done.append(exact)
-        pending = pending.join(exact.select(key), key, "left_anti").checkpoint()
-        if pending.limit(1).count() == 0:
+        if size > WORLD_U:
+            break
+        pending = materialize(pending.join(exact.select(key), key, "left_anti"))
+        if pending.isEmpty():
             break
         size *= growth
     out = done[0]

@@ -9,13 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from timecover.functions import display as D
-from timecover.functions.coords import degrees, fmt6, micro
+from timecover.functions.coords import degrees, fmt6, micro, point_wkt
 from timecover.operators import spatial as SP
 from timecover.operators.common import checked_broadcast
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables
 from timecover.sources import boundaries as B
-from timecover.sources.grid import clean_grid, grid_quarantine, regular_points
+from timecover.sources.grid import clean_grid, fitted_points, grid_quarantine, regular_points
+from timecover.sources.tables import read_text_folders
 
 # Lattice steps: rows every 0.00224578 degrees of latitude; along a row,
 # 0.00224579 degrees divided by cos(latitude), with the angle taken as
@@ -52,6 +53,28 @@ SELECT area_id, CAST(rank AS INTEGER) AS rank, x_u, y_u FROM (
   SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY x_u, y_u) AS rank FROM regular) WHERE rank <= 30"""
 
 
+def grid_sample_text(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+    """The first ``n`` fitted points of each area as one comma-joined text of ``POINT (lon lat)`` pieces.
+
+    A load test splits the text at its commas and asks for the map of one piece
+    after the other.  The ranking keeps ``n`` points an area before any row is
+    shuffled, so a text never holds more than that.
+    """
+    (grid,) = tables(spark, data_dir, "grid_points")
+    w = Window.partitionBy("area_id").orderBy("x_u", "y_u")
+    sample = fitted_points(grid).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ordered = F.array_sort(F.collect_list(F.struct("x_u", "y_u")))
+    text = F.array_join(F.transform(ordered, lambda p: point_wkt(p["x_u"], p["y_u"])), ",")
+    return sample.groupBy("area_id").agg(F.count(F.lit(1)).cast("int").alias("points"), text.alias("text"))
+
+
+GRID_SAMPLE_TEXT_SQL = O.with_ctes(O.FITTED) + f"""
+SELECT area_id, CAST(count(*) AS INTEGER) AS points,
+       string_agg('POINT (' || {O.fmt6('x_u')} || ' ' || {O.fmt6('y_u')} || ')', ',' ORDER BY x_u, y_u) AS text
+FROM (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY x_u, y_u) AS rank FROM fitted)
+WHERE rank <= 30 GROUP BY 1"""
+
+
 def grid_export(spark: SparkSession, data_dir: str, dest: str | None = None,
                 rows_per_file: int = 1000000) -> DataFrame:
     """Header-less ``lon,lat`` text files, one folder per area and variant, read back.
@@ -71,8 +94,8 @@ def grid_export(spark: SparkSession, data_dir: str, dest: str | None = None,
      .select("area_id", "variant", bucket.alias("bucket"), line.alias("line"))
      .repartition("area_id", "variant", "bucket").drop("bucket")
      .write.mode("errorifexists").partitionBy("area_id", "variant").text(folder))
-    back = spark.read.option("basePath", folder).text(folder)
-    return back.select(F.col("area_id").cast("long"), F.col("variant").cast("string"), F.col("value").alias("line"))
+    back = read_text_folders(spark, folder, "area_id bigint, variant string")
+    return back.select("area_id", "variant", F.col("value").alias("line"))
 
 
 GRID_EXPORT_SQL = f"""
@@ -167,6 +190,10 @@ def lattice_points(b: DataFrame) -> DataFrame:
     rows = (rows.withColumn("lat_dec", F.col("ymin_dec") + F.col("row").cast("decimal(10,0)") * step)
             .withColumn("lat", F.col("lat_dec").cast("double"))
             .where(F.col("lat") < F.col("ymax")))
+    # One area may hold most of the points: its rows are spread over tasks before they are filled with columns.
+    # The number is given so that adaptive execution, which sees only the few row keys, doesn't merge the tasks.
+    slots = int(b.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(slots, "area_id", "row")
     lon_step = F.lit(LON_STEP) / F.cos(F.col("lat") * F.lit(PI_APPROX) / F.lit(180.0))
     cols = (rows.withColumn("lon_step", lon_step)
             .withColumn("col", F.explode(F.sequence(

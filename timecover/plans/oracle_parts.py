@@ -25,7 +25,7 @@ def fmt6(expr: str) -> str:
 
 LINE_HEAD = r"(?i)^\s*LINESTRING\s*\(\s*(" + NUM + r")\s+(" + NUM + r")"
 LINE_TAIL = r"(" + NUM + r")\s+(" + NUM + r")\s*\)\s*$"
-INNER = r"\(\s*(.*?)\s*\)\s*$"
+INNER = r"(?s)\(\s*(.*?)\s*\)\s*$"
 
 VALID_ROUTES = f"""
 valid_routes AS (

@@ -18,7 +18,7 @@ from timecover.plans.store_jobs import near_route_ids
 from timecover.sources.grid import fitted_points
 from timecover.sources.responses import nearest_answers, trip_answers
 from timecover.sources.roads import road_points, valid_changes
-from timecover.sources.tables import path_exists
+from timecover.sources.tables import read_text_folders
 from timecover.functions import wkt as W
 
 HOUR_US = 3600 * 1000000
@@ -81,18 +81,22 @@ SELECT DISTINCT change_id, area_id,
 FROM road_changes WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000"""
 
 
-def hourly_change_counts(changes: DataFrame) -> DataFrame:
-    """Per area and UTC hour of changed_at, changes that arrived before the hour's end plus one hour."""
+def changes_in_windows(changes: DataFrame) -> DataFrame:
+    """Changes that arrived before the end of their UTC hour of changed_at plus one hour, with that hour's start."""
     start_us = F.floor(F.unix_micros("changed_at") / HOUR_US) * HOUR_US
-    w = (changes.select("change_id", "area_id", "received_at", start_us.alias("start_us"))
-         .where(F.unix_micros("received_at") < F.col("start_us") + 2 * HOUR_US))
-    return (w.groupBy("area_id", F.timestamp_micros("start_us").alias("window_start"))
-            .agg(F.countDistinct("change_id").alias("changes")))
+    return (changes.select("change_id", "area_id", "received_at", start_us.alias("start_us"))
+            .where(F.unix_micros("received_at") < F.col("start_us") + 2 * HOUR_US)
+            .select("change_id", "area_id", F.timestamp_micros("start_us").alias("window_start")).distinct())
+
+
+def hourly_counts(in_windows: DataFrame) -> DataFrame:
+    """Changes per area and hour; a repeated delivery counts once."""
+    return in_windows.groupBy("area_id", "window_start").agg(F.countDistinct("change_id").alias("changes"))
 
 
 def road_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly change counts per area; a change counts only if it arrives within an hour of its hour's end."""
-    return hourly_change_counts(_changes(spark, data_dir))
+    return hourly_counts(changes_in_windows(_changes(spark, data_dir)))
 
 
 ROAD_CHANGE_WINDOWS_SQL = f"""
@@ -158,9 +162,11 @@ n AS (SELECT change_id, pos, any_value(body) AS body FROM nearest_responses GROU
 nr AS (SELECT change_id, pos, body,
               CASE WHEN NOT json_valid(body) THEN 'bad_json'
                    WHEN coalesce(json_extract_string(body, '$.code') <> 'Ok', true) THEN 'not_ok'
-                   WHEN coalesce(json_array_length(json_extract(body, '$.waypoints')) < 1, true) THEN 'no_waypoint'
-                   WHEN coalesce(CAST(json_extract(body, '$.waypoints[0].nodes[0]') AS BIGINT) < 0, true)
-                        THEN 'negative_node' END AS reason
+                   WHEN coalesce(json_type(json_extract(body, '$.waypoints[0]')), 'NULL') = 'NULL' THEN 'no_waypoint'
+                   WHEN coalesce(json_type(json_extract(body, '$.waypoints[0].nodes[0]')), 'NULL')
+                        NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'no_node'
+                   WHEN CAST(json_extract(body, '$.waypoints[0].nodes[0]') AS BIGINT) < 0 THEN 'negative_node'
+                   END AS reason
        FROM n)"""
 
 NEAREST_NODE_SQL = O.with_ctes(NEAREST_SQL) + f"""
@@ -242,10 +248,7 @@ def read_modified_roads(spark: SparkSession, folder: str) -> DataFrame:
 
     A missing folder lists nothing.
     """
-    schema = "change_id bigint, pos int, x_u bigint, y_u bigint"
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    files = spark.read.schema("value string, change_id bigint").option("wholetext", True).text(folder)
+    files = read_text_folders(spark, folder, "change_id bigint", whole_files=True)
     first = F.get(F.split(F.col("value"), "\n"), 0)
     road = F.regexp_extract(first, r"(LINESTRING.*)$", 1)
     ok = files.select("change_id", road.alias("wkt")).where(W.is_line(F.col("wkt")))

@@ -27,6 +27,7 @@ TABLES = {
     "trip_responses": _struct(("change_id", L), ("body", S)),
     "nearest_responses": _struct(("change_id", L), ("pos", I), ("body", S)),
     "request_revisions": _struct(("request_id", L), ("replaces_id", L)),
+    "road_scenarios": _struct(("scenario_id", L), ("area_id", L), ("text", S)),
     "selection_events": _struct(("session_id", L), ("clicked_at", TS), ("lon", D), ("lat", D)),
 }
 
@@ -48,8 +49,7 @@ TRIP_ANSWER = _struct(
 
 NEAREST_ANSWER = _struct(
     ("code", S),
-    ("waypoints", T.ArrayType(_struct(("nodes", T.ArrayType(L)), ("location", T.ArrayType(D)),
-                                      ("distance", D)))),
+    ("waypoints", T.ArrayType(_struct(("location", T.ArrayType(D)), ("distance", D)))),
 )
 
 # Typed route store, as written by the store loader.

@@ -46,11 +46,14 @@ def trip_answers(trip_responses: DataFrame) -> DataFrame:
 
 
 def nearest_answers(nearest_responses: DataFrame) -> DataFrame:
-    """One row per (change_id, pos) with parsed flags, first node and location."""
+    """One row per (change_id, pos): parsed, code, and of the first waypoint whether it exists, its first node and location.
+
+    ``node_id`` is null when the waypoint's first node is missing or no number.
+    """
     t = nearest_responses.dropDuplicates(["change_id", "pos"])
     j = R.nearest_answer(F.col("body"))
     wp = F.get(j["waypoints"], 0)
-    return t.select("change_id", "pos", R.well_formed(F.col("body")).alias("parsed"),
-                    j["code"].alias("code"), R.size_or_null(j["waypoints"]).alias("n_waypoints"),
-                    F.get(wp["nodes"], 0).alias("node_id"),
+    return t.select("change_id", "pos", R.well_formed(F.col("body")).alias("parsed"), j["code"].alias("code"),
+                    F.coalesce(F.get_json_object("body", "$.waypoints[0]") != "null", F.lit(False)).alias("has_waypoint"),
+                    R.first_number(F.get_json_object("body", "$.waypoints[0].nodes")).alias("node_id"),
                     micro(F.get(wp["location"], 0)).alias("x_u"), micro(F.get(wp["location"], 1)).alias("y_u"))

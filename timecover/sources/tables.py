@@ -26,6 +26,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_text_folders(spark: SparkSession, folder: str, keys: str, whole_files: bool = False) -> DataFrame:
+    """Text files in ``key=value`` folders: ``value`` and the ``keys`` (``"name type, ..."``) as their declared types.
+
+    Declared types keep a key such as ``007`` as it is written.  A folder that
+    is missing, or in which no key folder was written, gives no rows.
+    ``whole_files`` reads each file as one row.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder, keys.split()[0] + "=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if not found:
+        return spark.createDataFrame([], "value string, " + keys)
+    return spark.read.schema("value string, " + keys).option("basePath", folder).text(folder, wholetext=whole_files)
+
+
 def spread_partitions(df: DataFrame, key: str) -> DataFrame:
     """Hash-spread rows over all task slots when the scan yields fewer partitions.
 

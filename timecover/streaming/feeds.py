@@ -5,8 +5,10 @@ checkpoint folder, and writes each micro-batch to its own output folder
 (``batch_id=<n>``) with overwrite.  A batch replayed after a failure rewrites
 the same folder, so the output never holds a batch twice, and the checkpoint
 makes a restart pick up exactly where the last committed batch ended.
-Repeated deliveries are dropped by streaming deduplication whose state is
-bounded by a watermark on the arrival time.
+Repeated deliveries are dropped however late they come: the ids a feed has
+answered are kept in a small table of their own, beside its output.  Nothing is
+dropped for coming late or in another order, so a feed ends with the rows that
+the batch job gives for the same data.
 """
 
 from __future__ import annotations
@@ -19,15 +21,21 @@ from pyspark.sql import functions as F
 from timecover.operators import spatial as SP
 from timecover.operators.common import materialize
 from timecover.operators.coverage import coverage_map
-from timecover.plans.road_jobs import hourly_change_counts
+from timecover.plans.road_jobs import changes_in_windows, hourly_counts
 from timecover.schema import TABLES
 from timecover.sources.requests import request_points
 from timecover.sources.roads import valid_changes
 from timecover.sources.routes import valid_routes
+from timecover.sources.tables import path_exists
 from timecover.functions import wkt as W
 
 
-def file_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+# Files taken by one micro-batch.  Each batch reads the stored side once, so a
+# feed that has many files waiting takes them together.
+MAX_FILES = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema, max_files: int = MAX_FILES) -> DataFrame:
     """A Parquet file source over a folder, or over one file by way of a glob on its name."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,33 +58,41 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True
     return q
 
 
+def _batch_folder(out: str, batch_id: int) -> str:
+    return os.path.join(out, f"batch_id={batch_id}")
+
+
 def _batch_writer(out: str, compute):
     def process(batch: DataFrame, batch_id: int) -> None:
-        compute(batch, batch_id).write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        compute(batch).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
     return process
 
 
-def _read_out(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(out)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(out)
+def _once_per_key(out: str, key: str, compute):
+    """A batch writer that gives ``compute`` one row per ``key`` that no other batch has answered.
 
+    The batch's new ids are written first.  A batch that stops half-way is
+    replayed under the same number, and then doesn't count its own ids as known.
+    """
+    ids = out + "-ids"
 
-def _new_rows(batch: DataFrame, out: str, key: str, batch_id: int) -> DataFrame:
-    """One row per ``key`` of the batch, without those that another batch has answered, however late they come."""
-    known = _read_out(batch.sparkSession, out, f"{key} bigint, batch_id bigint").where(F.col("batch_id") != batch_id)
-    return batch.dropDuplicates([key]).join(known.select(key).distinct(), key, "left_anti")
+    def process(batch: DataFrame, batch_id: int) -> None:
+        known = _read_out(batch.sparkSession, ids, f"{key} bigint").where(F.col("batch_id") != batch_id)
+        new = materialize(batch.dropDuplicates([key]).join(known.select(key), key, "left_anti"))
+        new.select(key).write.mode("overwrite").parquet(_batch_folder(ids, batch_id))
+        compute(new).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+    return process
 
 
-def _deduped_changes(spark: SparkSession, changes_path: str, max_files: int) -> DataFrame:
-    s = file_stream(spark, changes_path, TABLES["road_changes"], max_files)
-    return s.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["change_id"])
+def _read_out(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The finished files of all batches, with ``batch_id``; none yet is an empty table."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schema + ", batch_id bigint")
+    return spark.read.schema(schema + ", batch_id bigint").parquet(out)
 
 
 def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame | None, out: str, checkpoint: str,
-                     max_files: int = 1, available_now: bool = True, cells: DataFrame | None = None) -> DataFrame:
+                     max_files: int = MAX_FILES, available_now: bool = True, cells: DataFrame | None = None) -> DataFrame:
     """Stream road changes, count stored routes near each, append the counts.
 
     ``routes`` is the raw route store (static).  Its segments are cut into
@@ -90,8 +106,7 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame |
     if cells is None:
         cells = materialize(SP.route_cells(SP.segments(valid_routes(routes), ["route_id"])))
 
-    def hits(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = _new_rows(batch, out, "change_id", batch_id)
+    def hits(batch: DataFrame) -> DataFrame:
         ch = batch.where(W.is_line(F.col("wkt"))).withColumn("pts", W.line_points(F.col("wkt")))
         pairs = SP.near_pairs(None, SP.segments(ch, ["change_id"]), cells=cells)
         counts = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
@@ -99,12 +114,12 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame |
             "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
 
     changes = file_stream(spark, changes_path, TABLES["road_changes"], max_files)
-    _run(changes, _batch_writer(out, hits), checkpoint, available_now)
+    _run(changes, _once_per_key(out, "change_id", hits), checkpoint, available_now)
     return _read_out(spark, out, "change_id bigint, hits bigint").select("change_id", "hits")
 
 
 def coverage_request_feed(spark: SparkSession, requests_path: str, routes: DataFrame, out: str, checkpoint: str,
-                          max_files: int = 1, available_now: bool = True) -> DataFrame:
+                          max_files: int = MAX_FILES, available_now: bool = True) -> DataFrame:
     """Stream coverage requests and append each request's time map.
 
     ``routes`` holds usable routes with sx_u, sy_u, ex_u, ey_u and seconds:
@@ -113,26 +128,27 @@ def coverage_request_feed(spark: SparkSession, requests_path: str, routes: DataF
     """
     ends = routes.select("sx_u", "sy_u", "ex_u", "ey_u", "seconds")
 
-    def maps(batch: DataFrame, batch_id: int) -> DataFrame:
-        return coverage_map(request_points(_new_rows(batch, out, "request_id", batch_id)), ends)
+    def maps(batch: DataFrame) -> DataFrame:
+        return coverage_map(request_points(batch), ends)
 
     s = file_stream(spark, requests_path, TABLES["coverage_requests"], max_files)
-    _run(s, _batch_writer(out, maps), checkpoint, available_now)
+    _run(s, _once_per_key(out, "request_id", maps), checkpoint, available_now)
     return _read_out(spark, out, "request_id bigint, x_u bigint, y_u bigint, seconds double").select(
         "request_id", "x_u", "y_u", "seconds")
 
 
 def road_change_windows_feed(spark: SparkSession, changes_path: str, out: str, checkpoint: str,
-                             max_files: int = 1, available_now: bool = True) -> DataFrame:
+                             max_files: int = MAX_FILES, available_now: bool = True) -> DataFrame:
     """Hourly change counts per area from the feed.
 
     A change counts in the UTC hour of its changed_at only if it arrived
-    before that hour's end plus one hour (the lateness limit).  Each batch
-    appends partial counts of its own new changes; the table sums them.
+    before that hour's end plus one hour (the lateness limit).  Its own two
+    times decide that, so each batch appends the changes it counts with their
+    window, and the table counts each change once, in whatever order they came.
     """
-    def partial(batch: DataFrame, _: int) -> DataFrame:
-        return hourly_change_counts(batch.where(W.is_line(F.col("wkt"))))
+    def counted(batch: DataFrame) -> DataFrame:
+        return changes_in_windows(batch.where(W.is_line(F.col("wkt"))))
 
-    _run(_deduped_changes(spark, changes_path, max_files), _batch_writer(out, partial), checkpoint, available_now)
-    parts = _read_out(spark, out, "area_id bigint, window_start timestamp, changes bigint")
-    return parts.groupBy("area_id", "window_start").agg(F.sum("changes").cast("long").alias("changes"))
+    changes = file_stream(spark, changes_path, TABLES["road_changes"], max_files)
+    _run(changes, _batch_writer(out, counted), checkpoint, available_now)
+    return hourly_counts(_read_out(spark, out, "change_id bigint, area_id bigint, window_start timestamp"))
