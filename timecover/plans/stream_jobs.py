@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from timecover.operators import spatial as SP
+from timecover.operators.store import VersionedStore
+from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables
 from timecover.sources.routes import read_typed_store, write_typed_store
 from timecover.sources.tables import path_exists, table_path
@@ -43,6 +45,29 @@ def coverage_request_feed(spark: SparkSession, data_dir: str, dest: str | None =
                                        os.path.join(folder, "out"), os.path.join(folder, "checkpoint"))
 
 
+def selection_requests(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """Map clicks as a stream: each session's selection and the coverage request that it stands for.
+
+    The requests are written as a new version after each run of the feed, so
+    the map jobs can read them while the next clicks come in.
+    """
+    folder = out_dir(spark, "selection-requests", dest)
+    requests = feeds.selection_feed(spark, table_path(data_dir, "selection_events"), os.path.join(folder, "clicks"),
+                                    os.path.join(folder, "checkpoint"))
+    store = VersionedStore(spark, os.path.join(folder, "requests"))
+    return store.read(store.write_version(requests))
+
+
+SELECTION_REQUESTS_SQL = f"""
+WITH p AS (SELECT session_id, {O.micro_double('lon')} AS x_u, {O.micro_double('lat')} AS y_u, count(*) AS clicks,
+                  max(clicked_at) AS last_click FROM selection_events GROUP BY 1, 2, 3),
+s AS (SELECT session_id, count(*) FILTER (WHERE clicks % 2 = 1) AS points, max(last_click) AS last_click,
+             string_agg('POINT(' || {O.fmt6('x_u')} || ' ' || {O.fmt6('y_u')} || ')', ',' ORDER BY last_click)
+                 FILTER (WHERE clicks % 2 = 1) AS texts FROM p GROUP BY 1)
+SELECT session_id, points, last_click, coalesce('GEOMETRYCOLLECTION(' || texts || ')', 'GEOMETRYCOLLECTION EMPTY') AS body
+FROM s"""
+
+
 def road_change_windows_feed(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Hourly change counts per area, from the change feed."""
     folder = out_dir(spark, "road-change-windows", dest)

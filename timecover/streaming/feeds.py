@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from timecover.operators import spatial as SP
 from timecover.operators.common import materialize
 from timecover.operators.coverage import coverage_map
+from timecover.operators.selection import clicks_per_point, selection_requests
 from timecover.plans.road_jobs import changes_in_windows, hourly_counts
 from timecover.schema import TABLES
 from timecover.sources.requests import request_points
@@ -152,3 +153,18 @@ def road_change_windows_feed(spark: SparkSession, changes_path: str, out: str, c
     changes = file_stream(spark, changes_path, TABLES["road_changes"], max_files)
     _run(changes, _batch_writer(out, counted), checkpoint, available_now)
     return hourly_counts(_read_out(spark, out, "change_id bigint, area_id bigint, window_start timestamp"))
+
+
+def selection_feed(spark: SparkSession, clicks_path: str, out: str, checkpoint: str, max_files: int = MAX_FILES,
+                   available_now: bool = True) -> DataFrame:
+    """Map clicks as a stream: each session's selection, as the coverage request that it stands for.
+
+    A click toggles its point, so a point is selected after an odd number of
+    clicks, and its latest click is the one that selected it.  Each batch
+    therefore appends only click counts and latest times per point, which add
+    up to the same selection however the clicks were split or ordered.
+    """
+    clicks = file_stream(spark, clicks_path, TABLES["selection_events"], max_files)
+    _run(clicks, _batch_writer(out, clicks_per_point), checkpoint, available_now)
+    return selection_requests(_read_out(
+        spark, out, "session_id bigint, x_u bigint, y_u bigint, clicks bigint, last_click timestamp"))
