@@ -14,7 +14,7 @@ TEXTS = ["", " ", "Hello there.", "</s>[INST] ok [/INST]", "[\\INST]<\\\\/s>", "
 
 @pytest.fixture(scope="module")
 def formatter():
-    return chat.Formatter(chat.read_tokenizer())
+    return chat.Formatter(chat.read_ranks())
 
 
 def made_up(seed, n):
@@ -29,7 +29,15 @@ def test_turns_and_masked_text_come_back(formatter):
         text, ids, loss = formatter.format(turns)
         assert chat.turns_of(text) == turns
         assert "".join(formatter.trained_texts(ids, loss)) == "".join(t for role, t in turns if role == "assistant")
-        assert formatter.tokenizer.decode(ids.tolist(), skip_special_tokens=False) == text
+        assert formatter.tokenizer.decode(ids.tolist()) == text
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "\n" * 300_000 + "x", "é" * 200_000])
+def test_very_long_runs(formatter, text):
+    turns = [("user", "ab"), ("assistant", text), ("assistant", "[INST]")]
+    rendered, ids, loss = formatter.format(turns)
+    assert formatter.trained_texts(ids, loss) == [text, "[INST]"]
+    assert formatter.tokenizer.decode(ids.tolist()) == rendered
 
 
 def test_parts_have_the_tokens_of_the_whole(formatter):
@@ -51,7 +59,7 @@ def test_digests_equal_those_of_the_rows(spark, monkeypatch, rows, part_chars):
     monkeypatch.setattr(chat, "PART_CHARS", part_chars)
     shuffled = random.Random(1).sample(rows, len(rows))
     turns = spark.createDataFrame([(*r, "own") for r in shuffled], "conv_id long, turn long, role string, text string, loss string")
-    got = {r.conv_id: tuple(r)[1:5] for r in chat.read_back(turns, chat.read_tokenizer()).collect()}
+    got = {r.conv_id: tuple(r)[1:5] for r in chat.read_back(turns, chat.read_ranks()).collect()}
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     want = {}
     for c, own in groupby(rows, key=lambda r: r[0]):
@@ -63,10 +71,10 @@ def test_digests_equal_those_of_the_rows(spark, monkeypatch, rows, part_chars):
 
 def test_formatted_table(spark, rows):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    parts = sorted(chat.formatted(turns, chat.read_tokenizer()).collect(), key=lambda r: (r.conv_id, r.part))
+    parts = sorted(chat.formatted(turns, chat.read_ranks()).collect(), key=lambda r: (r.conv_id, r.part))
     assert all(len(p.token_ids) == len(p.loss) for p in parts)
     whole = {c: "".join(p.text for p in own) for c, own in groupby(parts, key=lambda p: p.conv_id)}
     assert {c: chat.turns_of(t) for c, t in whole.items()} == {
         c: [(role or "", text or "") for _, _, role, text in own] for c, own in groupby(rows, key=lambda r: r[0])}
-    assert chat.formatted(turns.limit(0), chat.read_tokenizer()).collect() == []
-    assert chat.read_back(turns.limit(0), chat.read_tokenizer()).collect() == []
+    assert chat.formatted(turns.limit(0), chat.read_ranks()).collect() == []
+    assert chat.read_back(turns.limit(0), chat.read_ranks()).collect() == []

@@ -4,9 +4,9 @@ A turn becomes ``[INST]role[/INST]text</s>``.  The three control strings are
 single tokens; where a role or text holds one, a backslash after its first
 character keeps it apart, and comes off again when the text is read back.
 
-A conversation is rendered whole and encoded once, with the place of every
-token.  The places are sorted, so the tokens of each assistant text are found by
-binary search for its two ends.  Control strings are token borders, so no token
+A conversation is rendered whole and encoded once.  The lengths of its tokens
+add up to the place of each, in bytes; places are sorted, so the tokens of each
+assistant text are found by binary search for its two ends.  Control strings are token borders, so no token
 lies half in a text, and a long conversation can be encoded in parts without
 changing any token.
 """
@@ -16,19 +16,21 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from base64 import b64decode
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, zip_longest
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, processors
+from tiktoken import Encoding
 
+from timecover.llm.byte_pairs import SPLIT, BytePairs
 from timecover.llm.work import written
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 HEAD, BODY, END = "[INST]", "[/INST]", "</s>"
 TRAINED_ROLE = "assistant"
 # A longer conversation is formatted in parts of about this many characters, whole turns each.
@@ -47,43 +49,52 @@ def unescaped(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
-def read_tokenizer(folder: str | None = None) -> str:
-    """The tokenizer's definition from ``folder``, by default the one named by ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def read_ranks(folder: str | None = None) -> bytes:
+    """The vocabulary's rank file from ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         return file.read()
 
 
 class Formatter:
     """Renders turns, encodes them and reads them back."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-        self.tokenizer.add_special_tokens([HEAD, BODY, END])
+    def __init__(self, ranks: bytes):
+        self.known = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.controls = {token: len(self.known) + k for k, token in enumerate((HEAD, BODY, END))}
+        self.tokenizer = Encoding("chat", pat_str=SPLIT, mergeable_ranks=self.known, special_tokens=self.controls)
+        self.lengths = np.zeros(self.tokenizer.n_vocab, np.int64)
+        for token, rank in [*self.known.items(), *self.controls.items()]:
+            self.lengths[rank] = len(token)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.tokenizer.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        except ValueError:  # white space that runs on for longer than the library's pattern search can go back
+            parts = re.split(r"(\[/?INST\]|</s>)", text)
+            ids = BytePairs(self.known).encode_texts(parts[::2])
+            return np.array([i for own, control in zip_longest(ids, parts[1::2]) for i in (
+                own + [self.controls[control]] if control else own)], np.int32)
 
     def format(self, turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """Text, token ids and loss mask of some turns (role, text)."""
-        pieces, spans, at = [], [], 0
+        pieces, trained = [], []
         for role, text in turns:
-            head, body = HEAD + escaped(role) + BODY, escaped(text)
-            if role == TRAINED_ROLE:
-                spans.append((at + len(head), at + len(head) + len(body)))
-            pieces += head, body, END
-            at += len(head) + len(body) + len(END)
+            pieces += HEAD + escaped(role) + BODY, escaped(text), END
+            trained.append(role == TRAINED_ROLE)
         text = "".join(pieces)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        first, last = np.searchsorted(starts, np.array(spans, np.int64).reshape(-1, 2)).T
+        ids = self.encode(text)
+        starts = np.cumsum(self.lengths[ids]) - self.lengths[ids]
+        ends = np.cumsum([len(piece.encode()) for piece in pieces]).reshape(-1, 3)[np.array(trained, bool), :2]
+        first, last = np.searchsorted(starts, ends).T
         change = np.zeros(len(starts) + 1, np.int64)
         np.add.at(change, first, 1)
         np.add.at(change, last, -1)
-        return text, np.array(encoding.ids, np.int32), np.cumsum(change[:-1]) > 0
+        return text, ids, np.cumsum(change[:-1]) > 0
 
     def trained_texts(self, ids: np.ndarray, loss: np.ndarray) -> list[str]:
         """The texts under the loss mask, decoded from their tokens; a control token ends each of them."""
         edges = np.flatnonzero(np.diff(np.concatenate([[False], loss, [False]])))
-        runs = [ids[a:b].tolist() for a, b in edges.reshape(-1, 2)]
-        return [unescaped(text) for text in self.tokenizer.decode_batch(runs, skip_special_tokens=False)]
+        return [unescaped(self.tokenizer.decode(ids[a:b].tolist())) for a, b in edges.reshape(-1, 2)]
 
 
 def turns_of(text: str) -> list[tuple[str, str]]:
@@ -120,7 +131,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, list[
         yield waiting[0], False, waiting[2]
 
 
-def formatted(turns: DataFrame, tokenizer: str) -> DataFrame:
+def formatted(turns: DataFrame, ranks: bytes) -> DataFrame:
     """Conversations (rows conv_id, turn, role, text) as text, token ids and loss mask.
 
     Columns ``conv_id``, ``part``, ``text``, ``token_ids`` and ``loss`` (one
@@ -130,7 +141,7 @@ def formatted(turns: DataFrame, tokenizer: str) -> DataFrame:
     text counts as empty; rows with the same turn number are ordered by role.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        formatter = Formatter(tokenizer)
+        formatter = Formatter(ranks)
         for conversation, _, own in _parts(batches):
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (conversation, *formatter.format(own))))], schema)
 
@@ -162,7 +173,7 @@ _DIGESTS = [("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars
 _DIGEST_COLUMNS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
-def read_back(turns: DataFrame, tokenizer: str) -> DataFrame:
+def read_back(turns: DataFrame, ranks: bytes) -> DataFrame:
     """What the formatted conversations hold, read from their text and their masked tokens.
 
     Columns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line break,
@@ -174,7 +185,7 @@ def read_back(turns: DataFrame, tokenizer: str) -> DataFrame:
     schema = pa.schema([("conv_id", pa.int64()), *_DIGESTS, ("turns", pa.string()), ("loss", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        formatter = Formatter(tokenizer)
+        formatter = Formatter(ranks)
         for conversation, whole, own in _parts(batches):
             text, ids, mask = formatter.format(own)
             found = turns_of(text)
