@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timecover.operators.common import checked_broadcast, evaluate_once, materialize
@@ -197,14 +197,14 @@ def inside_polygons(points: DataFrame, edges: DataFrame, key: str = "area_id",
     return agg.where((F.col("n_cross") % 2 == 1) & (F.col("on_edge") == 0)).select(*cols)
 
 
-# ---- nearest node -----------------------------------------------------------
+# ---- nearest nodes ----------------------------------------------------------
 
 # Wider than the whole map in microdegrees; the square of four times as much fits 64 bits.
 WORLD_U = 720_000_000
 
-def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", node_key: str = "node_id",
-            cell: int = 2000, growth: int = 4) -> DataFrame:
-    """For each point, the node at the least squared distance d2 (ties: smaller node id).
+
+def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", cell: int = 2000, growth: int = 4) -> DataFrame:
+    """key, node_id, d2: for each point the node at the least squared distance (ties: smaller node id).
 
     Round i searches the 3x3 block of cells of side ``cell * growth**i``
     around each unresolved point.  Every node within one cell side of the
@@ -215,30 +215,70 @@ def nearest(points: DataFrame, nodes: DataFrame, key: str = "station_id", node_k
     leaves points without an answer; they get no row.
     """
     pending = points.select(key, "x_u", "y_u")
-    done = []
-    size = cell
+    done, size = None, cell
     while True:
         s = F.lit(size)
-        n = nodes.select(node_key, F.col("x_u").alias("nx"), F.col("y_u").alias("ny"),
-                         F.floor(F.col("x_u") / s).cast("long").alias("cx"),
-                         F.floor(F.col("y_u") / s).cast("long").alias("cy"))
-        offs = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-        probe = (pending.withColumn("cx", F.explode(F.transform(offs, lambda o: F.floor(F.col("x_u") / s).cast("long") + o)))
-                 .withColumn("cy", F.explode(F.transform(offs, lambda o: F.floor(F.col("y_u") / s).cast("long") + o))))
-        d2 = (F.col("nx") - F.col("x_u")) * (F.col("nx") - F.col("x_u")) + (F.col("ny") - F.col("y_u")) * (F.col("ny") - F.col("y_u"))
-        best = (n.join(checked_broadcast(probe), ["cx", "cy"]).withColumn("d2", d2)
-                .groupBy(key).agg(F.min(F.struct("d2", node_key)).alias("m"))
-                .select(key, F.col(f"m.{node_key}").alias(node_key), F.col("m.d2").alias("d2")))
-        exact = best.where(F.col("d2") <= F.lit(size * size).cast("long"))
-        exact = materialize(exact)
-        done.append(exact)
+        at = lambda c: F.floor(F.col(c) / s).cast("long")
+        around = lambda c: F.explode(F.sequence(at(c) - 1, at(c) + 1))
+        n = nodes.select("node_id", F.col("x_u").alias("nx"), F.col("y_u").alias("ny"), at("x_u").alias("cx"), at("y_u").alias("cy"))
+        probe = pending.withColumn("cx", around("x_u")).withColumn("cy", around("y_u"))
+        dx, dy = F.col("nx") - F.col("x_u"), F.col("ny") - F.col("y_u")
+        best = (n.join(checked_broadcast(probe), ["cx", "cy"]).groupBy(key)
+                .agg(F.min(F.struct((dx * dx + dy * dy).alias("d2"), "node_id")).alias("m")).select(key, "m.node_id", "m.d2"))
+        exact = materialize(best.where(F.col("d2") <= F.lit(size * size)))
+        done = exact if done is None else done.unionByName(exact)
         if size > WORLD_U:
-            break
+            return done
         pending = materialize(pending.join(exact.select(key), key, "left_anti"))
         if pending.isEmpty():
-            break
+            return done
         size *= growth
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+
+
+# Cells for several nearest nodes: from 2^30 microdegrees, where four cells hold the map, down to 2^12 (about 450 m).
+COARSE_BITS, FINE_BITS, BITS_PER_STEP = 30, 12, 2
+
+
+def _can_be_among(found: DataFrame, k: int, bits: int) -> DataFrame:
+    """Cells with those of their nodes that can be among the ``k`` nearest of some point in the cell.
+
+    ``k`` nodes are no farther from any point of the cell than the k-th smallest
+    largest distance; a node whose smallest distance is more than that is out.
+    """
+    side = F.lit(1 << bits)
+    low = lambda c: F.shiftleft(F.col(c), bits)
+    outside = lambda c, n: F.greatest(low(c) - F.col(n), F.col(n) - low(c) - side, F.lit(0))
+    across = lambda c, n: F.greatest(F.abs(F.col(n) - low(c)), F.abs(F.col(n) - low(c) - side))
+    square = lambda f: f("cx", "nx") * f("cx", "nx") + f("cy", "ny") * f("cy", "ny")
+    far = found.select("cx", "cy", "node_id", square(across).alias("far"))
+    rank = F.row_number().over(Window.partitionBy("cx", "cy").orderBy("far", "node_id"))
+    bound = far.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("cx", "cy").agg(F.max("far").alias("bound"))
+    return found.join(checked_broadcast(bound), ["cx", "cy"]).where(square(outside) <= F.col("bound")).drop("bound")
+
+
+def nearest_several(points: DataFrame, nodes: DataFrame, k: int, key: str = "spot") -> DataFrame:
+    """key, near: for each point its ``k`` nearest nodes (all if fewer), as structs d2, node_id, x, y in order of distance.
+
+    Ties go to the smaller node id; without nodes there are no rows.  Cells are
+    halved twice a step, and each hands down only the nodes that can be among
+    the nearest of its points.  So a point far from all nodes meets the few on
+    their near edge, and not every node in sight.
+    """
+    k = min(k, nodes.count())
+    at = lambda c, bits: F.shiftright(F.col(c), bits)
+    cells = materialize(points.select(at("x_u", FINE_BITS).alias("fx"), at("y_u", FINE_BITS).alias("fy")).distinct())
+    halves = F.explode(F.array(F.lit(-1).cast("long"), F.lit(0).cast("long")))
+    near = nodes.select("node_id", F.col("x_u").alias("nx"), F.col("y_u").alias("ny")).withColumn("px", halves).withColumn("py", halves)
+    for bits in range(COARSE_BITS, FINE_BITS - 1, -BITS_PER_STEP):
+        up, step = bits - FINE_BITS, 0 if bits == COARSE_BITS else BITS_PER_STEP
+        parts = cells.select(at("fx", up).alias("cx"), at("fy", up).alias("cy")).distinct()
+        parts = parts.withColumn("px", at("cx", step)).withColumn("py", at("cy", step))
+        found = materialize(near.join(checked_broadcast(parts), ["px", "py"]).drop("px", "py"))
+        near = _can_be_among(found, max(k, 1), bits).withColumnsRenamed({"cx": "px", "cy": "py"})
+    near = materialize(near)
+    dx, dy = F.col("nx") - F.col("x_u"), F.col("ny") - F.col("y_u")
+    pairs = points.withColumn("px", at("x_u", FINE_BITS)).withColumn("py", at("y_u", FINE_BITS)).join(
+        checked_broadcast(near), ["px", "py"]).withColumn("d2", dx * dx + dy * dy)
+    rank = F.row_number().over(Window.partitionBy(key).orderBy("d2", "node_id"))
+    node = F.struct("d2", "node_id", F.col("nx").alias("x"), F.col("ny").alias("y"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).groupBy(key).agg(F.array_sort(F.collect_list(node)).alias("near"))

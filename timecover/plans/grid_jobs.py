@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from timecover.functions import display as D
 from timecover.functions.coords import degrees, fmt6, micro, point_wkt
 from timecover.operators import spatial as SP
-from timecover.operators.common import checked_broadcast
+from timecover.operators.common import checked_broadcast, materialize
 from timecover.plans import oracle_parts as O
 from timecover.plans.common import out_dir, tables
 from timecover.sources import boundaries as B
@@ -228,6 +228,33 @@ def grid_build(spark: SparkSession, data_dir: str, dest: str | None = None) -> D
     return grid
 
 
+def fitted_grid_build(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """The grid fitted to the road network: each regular point inside its outline moved to the nearest node.
+
+    Written as ``fitted`` rows in the layout of the grid table.  ``points`` tells
+    how many regular points moved to a position.
+    """
+    (nodes,) = tables(spark, data_dir, "network_nodes")
+    placed = nodes.select("node_id", micro(F.col("lon")).alias("x_u"), micro(F.col("lat")).alias("y_u"))
+    inside = materialize(grid_in_boundary(spark, data_dir).where(F.col("variant") == "regular").select("area_id", "x_u", "y_u"))
+    spots = inside.select("x_u", "y_u").distinct().withColumn("spot", F.struct("x_u", "y_u"))
+    moves = SP.nearest(spots, placed, key="spot").select("spot.*", "node_id")
+    moved = inside.join(moves, ["x_u", "y_u"]).select("area_id", "node_id").join(placed, "node_id")
+    fitted = materialize(moved.groupBy("area_id", "x_u", "y_u").agg(F.count(F.lit(1)).alias("points")))
+    (fitted.select("area_id", F.lit("fitted").alias("variant"), degrees(F.col("x_u")).alias("lon"), degrees(F.col("y_u")).alias("lat"))
+     .write.mode("errorifexists").parquet(out_dir(spark, "fitted-grid-build", dest)))
+    return fitted
+
+
+FITTED_GRID_BUILD_SQL = f"""
+WITH nd AS (SELECT node_id, {O.micro_double('lon')} AS nx, {O.micro_double('lat')} AS ny FROM network_nodes),
+inside AS ({GRID_IN_BOUNDARY_SQL}),
+moved AS (SELECT area_id, p.x_u, p.y_u, arg_min({{'x': nx, 'y': ny}},
+                 ((nx - p.x_u) * (nx - p.x_u) + (ny - p.y_u) * (ny - p.y_u), node_id)) AS node
+          FROM inside p CROSS JOIN nd WHERE variant = 'regular' GROUP BY 1, 2, 3)
+SELECT area_id, node.x AS x_u, node.y AS y_u, count(*) AS points FROM moved GROUP BY 1, 2, 3"""
+
+
 def web_mercator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid points projected to Web Mercator metres."""
     (grid,) = tables(spark, data_dir, "grid_points")

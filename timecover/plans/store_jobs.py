@@ -18,7 +18,7 @@ from timecover.plans.common import map_routes, out_dir, tables, usable_routes
 from timecover.sources.responses import route_answers, usable_answers
 from timecover.sources.roads import valid_changes
 from timecover.sources.tables import spread_partitions
-from timecover.sources.routes import (read_route_text, read_typed_store, route_reason, valid_routes,
+from timecover.sources.routes import (TYPED_COLUMNS, read_route_text, read_typed_store, route_reason, valid_routes,
                                      write_typed_store)
 
 
@@ -45,6 +45,27 @@ SELECT route_id, sx_u, sy_u, ex_u, ey_u, CAST(n_points AS INTEGER) AS n_points,
 FROM valid_routes"""
 
 
+def route_store_layout(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000, dest: str | None = None) -> DataFrame:
+    """The typed route table laid out so that the map of one station, or of one area, reads few of its files.
+
+    Rows are ordered along a curve through cells of end points and by start
+    within a cell.  An area's ends lie in few cells, and so do the ends of all
+    stations but a regional base, whose rows lie together in each cell; a filter
+    on either skips the other files by their statistics.  Returns what each file
+    holds: its rows and the bounds of their starts and ends.
+    """
+    store = usable_routes(spark, data_dir).select(*TYPED_COLUMNS)
+    folder = os.path.join(out_dir(spark, "route-store-layout", dest), "routes")
+    files = max(1, -(-store.count() // rows_per_file))
+    order = ["place", "sx_u", "sy_u", "ex_u", "ey_u"]
+    (store.withColumn("place", ST.curve_place("ex_u", "ey_u"))
+     .repartitionByRange(files, *order).sortWithinPartitions(*order).drop("place")
+     .write.mode("errorifexists").parquet(folder))
+    ends = ["sx_u", "sy_u", "ex_u", "ey_u"]
+    return read_typed_store(spark, folder).groupBy(F.input_file_name().alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), *(f(c).alias(f"{c}_{f.__name__}") for c in ends for f in (F.min, F.max)))
+
+
 def route_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts by the first reason each store row is unusable (``ok`` if usable)."""
     (routes,) = tables(spark, data_dir, "routes")
