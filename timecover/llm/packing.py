@@ -1,10 +1,9 @@
 """Packing documents into training sequences next to related ones.
 
-Each document is scored against the whole corpus, and documents are sorted so
-that those linked by their best matches are neighbours, then groups of them, and
-so on.  In that order they are dealt out in shards.  A shard has an inverted index with BM25
-weights over token ids; the document that opens a sequence is the query, and
-the best matches not yet placed follow it until the sequence is full.  What is
+Documents are sorted by topic, so that those with the same rare terms stand near
+each other, and dealt out in shards in that order.  A shard has an inverted index
+with BM25 weights over token ids; the document that opens a sequence is the
+query, and the best matches not yet placed follow it until the sequence is full.  What is
 left of the last match opens the next sequence, so no padding arises within a
 shard, and a shard's rest is cut into sequences whose length is a power of two.
 """
@@ -20,8 +19,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import ParquetFile
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +26,6 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from timecover.llm.byte_pairs import Ragged
-from timecover.llm.components import components
 from timecover.llm.flat import pieces, texts
 from timecover.llm.work import written
 from timecover.sources.tables import table_path
@@ -42,10 +38,9 @@ SHARD_TOKENS = 4_000_000
 # Terms of the opening document that make up its query: those with the highest weights.
 QUERY_TERMS = 24
 NEIGHBOURS = 16
-# Best matches in the corpus by which a document is put near others.
-LINKS = 8
-# Documents that are scored at once, and those they are scored against at a time.
-SCORED_TOGETHER, CHUNK = 8192, 512
+# Documents that the order of topics is fitted on, those in its smallest groups, and the size of their vectors.
+SAMPLE_DOCS, LEAF_DOCS = 5000, 8
+DIMENSIONS = 24
 BATCH_BYTES = 4_000_000
 # Different parts of texts whose token ids a worker process remembers.
 KNOWN_PARTS = 1_000_000
@@ -53,7 +48,6 @@ KNOWN_PARTS = 1_000_000
 ENCODED_TOGETHER = 10_000
 MARK = "\0"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-CHUNK_COLUMNS = ["rows", "counts", "terms", "weights", "asked"]
 
 LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
@@ -106,6 +100,7 @@ class PartIds:
     def forget(self) -> None:
         self.numbers: dict = defaultdict(count().__next__)
         self.ids, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.part_vectors = np.zeros((0, DIMENSIONS), np.float32)
 
     def of(self, rows: list[list[bytes]]) -> list[np.ndarray]:
         """The ids of each row's parts in a row."""
@@ -116,8 +111,18 @@ class PartIds:
         found = [encode_parts(self.encoder, new[k:k + ENCODED_TOGETHER]) for k in range(0, len(new), ENCODED_TOGETHER)]
         self.ids, self.counts = map(np.concatenate, zip((self.ids, self.counts), *found))
         ids = Ragged(self.ids, self.counts)
+        self.order = order
         return [ids.take(own) for own in order]
 
+    def vectors(self, terms: np.ndarray) -> np.ndarray:
+        """Sums of ``terms`` (one vector per token id) over the parts of each row that came last, as unit vectors."""
+        known = len(self.part_vectors)
+        new = terms[self.ids[self.counts[:known].sum():]]
+        starts = np.cumsum(self.counts[known:]) - self.counts[known:]
+        sums = np.add.reduceat(np.append(new, np.zeros((1, DIMENSIONS), np.float32), axis=0), starts) if len(starts) else new
+        self.part_vectors = np.concatenate([self.part_vectors, sums * (self.counts[known:] > 0)[:, None]])
+        return unit(np.array([self.part_vectors[np.unique(own)].sum(axis=0) for own in self.order]).reshape(-1, DIMENSIONS))
+
 
 @lru_cache(maxsize=1)
 def part_ids(tokenizer: str) -> PartIds:
@@ -125,9 +130,11 @@ def part_ids(tokenizer: str) -> PartIds:
     return PartIds(tokenizer)
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str, topics: Topics | None = None, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (32-bit little-endian token ids with ``end_id`` behind) of every row.
 
+    With ``topics`` also ``place``, by which related rows sort near each other.
+
     ``tokenizer`` is the JSON text of a tokenizer that ignores case and white
     space and never joins letters with other signs; each different part of a
     text is then tokenized once.  Names of special tokens in a text are
@@ -140,16 +147,20 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
             for a, b in pieces(offsets, BATCH_BYTES):
                 found = known.of(word_parts(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
                 rows = [np.append(ids, end_id).astype("<u4").tobytes() for ids in found]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(rows, pa.binary())],
-                                                 ["doc_id", "ids"])
+                columns = [batch.column(0).slice(a, b - a), pa.array(rows, pa.binary())]
+                if topics:
+                    columns.append(pa.array(topics.places(known.vectors(topics.terms))))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, StructType([docs.schema["doc_id"], StructField("ids", BinaryType())]))
+    schema = StructType([docs.schema["doc_id"], StructField("ids", BinaryType()), *([StructField("place", LongType())] if topics else [])])
+    names = schema.names
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def rarity(tokens: DataFrame) -> np.ndarray:
     """BM25's inverse document frequency per token id, over all documents.  The vocabulary bounds its size."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part_ids.cache_clear()  # The texts are tokenized; what comes next needs the memory.
         seen = np.zeros(0, np.int64)
         n = 0
         for batch in batches:
@@ -220,11 +231,14 @@ def fill(shard: Shard, size: int) -> list[tuple[int, int, int, int, int]]:
                 if used == size:
                     sequence, used = sequence + 1, 0
             following = None
-            if used:
-                found = shard.neighbours(opener) if found is None else found
+            while used and following is None and found != []:
+                asked = not found
+                found = found or shard.neighbours(opener)
                 while found and following is None:
                     best = found.pop()
                     following = best if shard.free[best] else None
+                if not found and (following is not None or not asked):
+                    found = None  # these are placed, others may match too
     rest = []
     while out and out[-1][3] == sequence:
         rest.append(out.pop())
@@ -241,117 +255,67 @@ def fill(shard: Shard, size: int) -> list[tuple[int, int, int, int, int]]:
     return out
 
 
-def weighed(tokens: DataFrame, idf: np.ndarray, mean_size: float) -> DataFrame:
-    """``tokens`` in chunks: row numbers, terms per document, terms, their weights, and which terms make up its query."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, len(batch), CHUNK):
-                part = batch.slice(a, CHUNK)
-                shard = Shard([np.frombuffer(r.as_buffer(), "<u4").astype(np.int64) for r in part.column(1)], idf, mean_size)
-                counts = shard.terms.counts
-                order = np.lexsort((-shard.weights, np.repeat(np.arange(len(part)), counts)))
-                rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
-                asked = np.zeros(len(order), bool)
-                asked[order[rank < QUERY_TERMS]] = True
-                arrays = (np.asarray(part.column(0)), counts.astype("<i8"), shard.terms.values.astype("<u4"),
-                          shard.weights.astype("<f4"), asked)
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], CHUNK_COLUMNS)
-
-    return tokens.select("row", "ids").mapInArrow(run, ", ".join(f"{c} binary" for c in CHUNK_COLUMNS))
-
-
-def best_matches(rows: np.ndarray, who: np.ndarray, terms: np.ndarray, size: int,
-                 chunks: Iterator[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and row numbers of the ``LINKS`` best matches in ``chunks`` of each of ``rows``; a score of 0 is no match."""
-    asking = Ragged(who[np.argsort(terms, kind="stable")], np.bincount(terms, minlength=size))
-    top, match = np.zeros((len(rows), LINKS)), np.zeros((len(rows), LINKS), np.int64)
-    for others, counts, found, weights, _ in chunks:
-        n = asking.counts[found]
-        cell = asking.take(found) * len(others) + np.repeat(np.repeat(np.arange(len(others)), counts), n)
-        scores = np.bincount(cell, np.repeat(weights, n), len(rows) * len(others)).reshape(len(rows), len(others))
-        _, own, same = np.intersect1d(rows, others, return_indices=True)
-        scores[own, same] = 0
-        better = np.flatnonzero(scores.max(axis=1) > top.min(axis=1))
-        both = np.concatenate([top[better], scores[better]], axis=1)
-        names = np.concatenate([match[better], np.broadcast_to(others, (len(better), len(others)))], axis=1)
-        best = np.argpartition(-both, LINKS - 1, axis=1)[:, :LINKS]
-        top[better], match[better] = np.take_along_axis(both, best, 1), np.take_along_axis(names, best, 1)
-    return top, match
-
-
-def links(chunks: DataFrame, size: int) -> DataFrame:
-    """Best matches ``b`` of each row ``a`` among all rows, with their ``score``.
-
-    Every task reads all chunks from the shared folder, so that only the best
-    matches leave it.
-    """
-    files = chunks.inputFiles()
-
-    def arrays(columns: list) -> list[np.ndarray]:
-        return [np.frombuffer(c, kind).astype(to) for c, kind, to in zip(
-            columns, ("<i8", "<i8", "<u4", "<f4", "?"), (np.int64, np.int64, np.int64, np.float64, bool))]
-
-    def corpus() -> Iterator[list[np.ndarray]]:
-        for file in files:
-            system, path = FileSystem.from_uri(file)
-            with system.open_input_file(path) as source:
-                for batch in ParquetFile(source).iter_batches(1, columns=CHUNK_COLUMNS):
-                    yield arrays([c[0].as_py() for c in batch.columns])
+class Topics:
+    """Sorts documents so that related ones come near each other: a tree of cuts through their term vectors.
 
-    def found(held: list[tuple]) -> pa.RecordBatch:
-        rows, counts, terms = map(np.concatenate, zip(*held))
-        top, match = best_matches(rows, np.repeat(np.arange(len(rows)), counts), terms, size, corpus())
-        a, k = np.nonzero(top)
-        return pa.RecordBatch.from_arrays([pa.array(rows[a]), pa.array(match[a, k]), pa.array(top[a, k])], ["a", "b", "score"])
+    A term's vector is random, a document's is the sum over its terms by rarity,
+    so documents with common rare terms point the same way.  Each cut of the
+    tree lies half-way between the two clusters that it finds among the sampled
+    documents; below the leaves, the signs of the vector go on sorting.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    def __init__(self, idf: np.ndarray) -> None:
+        self.terms = (np.random.default_rng(2048).normal(size=(len(idf), DIMENSIONS)) * idf[:, None]).astype(np.float32)
+        self.cuts = np.zeros((0, DIMENSIONS + 1), np.float32)
+
+    def fit(self, vectors: np.ndarray) -> None:
+        """Cuts of ``vectors`` down to groups of ``LEAF_DOCS``, numbered like a heap."""
+        depth = max(0, int(np.log2(max(len(vectors), 1) / LEAF_DOCS)))
+        self.cuts, at = np.zeros(((1 << depth) - 1, DIMENSIONS + 1), np.float32), np.zeros(len(vectors), np.int64)
+        for node in range(len(self.cuts)):
+            own = vectors[at == node]
+            if len(own) > 1:
+                ends = own[[0, np.argmin(own @ own[0])]]
+                for _ in range(8):
+                    near = (own @ (ends[1] - ends[0])) > (ends[1] @ ends[1] - ends[0] @ ends[0]) / 2
+                    if near.all() or not near.any():
+                        break
+                    ends = np.stack([own[~near].mean(axis=0), own[near].mean(axis=0)])
+                self.cuts[node] = np.append(ends[1] - ends[0], (ends[1] @ ends[1] - ends[0] @ ends[0]) / 2)
+            own = np.flatnonzero(at == node)
+            at[own] = self._below(vectors[own], at[own])
+
+    def _below(self, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+        cuts = self.cuts[at]
+        return 2 * at + 1 + (np.einsum("ij,ij->i", vectors, cuts[:, :-1]) > cuts[:, -1])
+
+    def places(self, vectors: np.ndarray) -> np.ndarray:
+        at = np.zeros(len(vectors), np.int64)
+        for _ in range(len(self.cuts).bit_length()):
+            at = self._below(vectors, at)
+        return at << DIMENSIONS | (vectors > 0) @ (1 << np.arange(DIMENSIONS))
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; an empty document's stays zero."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def topics_of(docs: DataFrame, tokenizer: str) -> Topics:
+    """Fitted on about ``SAMPLE_DOCS`` documents, chosen by their ids' hashes; every document is then sorted by it."""
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // SAMPLE_DOCS)))
+    sample = written(tokenized(docs.where(share == 0).limit(2 * SAMPLE_DOCS), tokenizer), "sampled-documents")
+    topics = Topics(rarity(sample))
+    terms = topics.terms
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for columns in zip(*batch.columns):
-                rows, counts, terms, _, asked = arrays([c.as_py() for c in columns])
-                asks = np.bincount(np.repeat(np.arange(len(rows)), counts)[asked], minlength=len(rows))
-                held.append((rows, asks, terms[asked]))
-                if sum(len(h[0]) for h in held) >= SCORED_TOGETHER:
-                    yield found(held)
-                    held = []
-        if held:
-            yield found(held)
-
-    return chunks.mapInArrow(run, "a long, b long, score double")
+            found = [terms[np.unique(np.frombuffer(r.as_buffer(), "<u4"))].sum(axis=0).tobytes() for r in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["vector"])
 
-
-def related_order(tokens: DataFrame, near: DataFrame, shard_tokens: int) -> DataFrame:
-    """``row`` and ``key`` of all ``tokens``: rows sorted by ``key`` stand next to related ones.
-
-    Groups are joined with the group of their best match until each fills a
-    shard or matches no other.  The key holds a row's groups, the largest first.
-    """
-    groups = tokens.select("row", F.length("ids").alias("bytes"), F.col("row").alias("group"), F.array("row").alias("key"))
-    near = near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"))
-    while True:
-        small = groups.groupBy("group").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") < 4 * shard_tokens)
-        best = written(near.join(small, F.col("a") == F.col("group"), "left_semi").groupBy("a").agg(
-            F.max(F.struct("score", "b")).alias("best")).select("a", "best.b"), "best-links")
-        if best.isEmpty():
-            return groups.select("row", "key")
-        joined = written(components(best), "groups")
-        name = F.coalesce("component", "group")
-        groups = written(groups.join(joined, F.col("group") == F.col("node"), "left").select(
-            "row", "bytes", name.alias("group"), F.concat(F.array(name), "key").alias("key")), "grouped")
-        for end in ("a", "b"):
-            near = near.join(joined, F.col(end) == F.col("node"), "left").withColumn(
-                end, F.coalesce("component", end)).select("a", "b", "score")
-        near = written(near.where("a <> b").groupBy("a", "b").agg(F.max("score").alias("score")), "links-of-groups")
-
-
-def in_related_order(tokens: DataFrame, idf: np.ndarray, mean_size: float, total: int, shard_tokens: int) -> DataFrame:
-    """``doc_id`` and ``ids`` of all ``tokens``, related rows next to each other, about one shard in each partition."""
-    if total <= shard_tokens:
-        return tokens.select("doc_id", "ids").coalesce(1)
-    near = written(links(written(weighed(tokens, idf, mean_size), "weighed-terms"), len(idf)), "links")
-    order = related_order(tokens, near, shard_tokens)
-    return tokens.join(order, "row").repartitionByRange(-(-total // shard_tokens), "key").sortWithinPartitions(
-        "key").select("doc_id", "ids")
+    found = sample.select("ids").mapInArrow(vectors, "vector binary").collect()
+    topics.fit(unit(np.array([np.frombuffer(r.vector, np.float32) for r in found]).reshape(-1, DIMENSIONS)))
+    return topics
 
 
 def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
@@ -364,7 +328,7 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     document's end id included, lies in one piece.  An empty table gives no
     pieces; repeated rows are packed each by itself.
     """
-    tokens = written(tokenized(docs, tokenizer).withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    tokens = written(tokenized(docs, tokenizer, topics_of(docs, tokenizer)), "token-ids")
     idf = rarity(tokens)
     n, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.length("ids")), F.lit(0)) / 4).first()
     mean_size = total / max(n, 1)
@@ -395,8 +359,10 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
         if rows:
             yield pieces_of(ids, rows, number)[0]
 
-    ordered = in_related_order(tokens, idf, mean_size, int(total), shard_tokens)
-    return ordered.mapInArrow(run, StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in (
+    # Rows on one place, such as copies, may fill many shards; their ids spread them.
+    order = ["place", "doc_id", F.crc32("ids")]
+    ordered = tokens.repartitionByRange(max(1, -(-int(total) // shard_tokens)), *order).sortWithinPartitions(*order)
+    return ordered.select("doc_id", "ids").mapInArrow(run, StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in (
         "start", "length")), StructField("ids", BinaryType()), *(StructField(c, LongType()) for c in (
             "doc_tokens", "sequence_id", "offset"))]))
 
