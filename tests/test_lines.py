@@ -122,7 +122,8 @@ def test_store_layout_lets_maps_skip_files(spark, data_root, scratch):
     size = -(-len(routes) // len(files))
     by_start = [routes[k:k + size] for k in range(0, len(routes), size)]
     plain = [(min(r[2] for r in p), max(r[2] for r in p)) for p in by_start]
-    edges = [0] + [k + 1 for k, (a, b) in enumerate(zip(xs := sorted({r[2] for r in routes}), xs[1:])) if b - a > 200_000] + [len(xs)]
+    xs = sorted({r[2] for r in routes})  # areas lie apart from west to east
+    edges = [0] + [k + 1 for k, (a, b) in enumerate(zip(xs, xs[1:])) if b - a > 200_000] + [len(xs)]
     areas = [(xs[a], xs[b - 1]) for a, b in zip(edges, edges[1:])]
     assert len(areas) > 5
     meet = lambda spans: sum(low <= x2 and high >= x1 for x1, x2 in areas for low, high in spans)
