@@ -264,7 +264,8 @@ class Topics:
     documents; below the leaves, the signs of the vector go on sorting.
     """
 
-    def __init__(self, idf: np.ndarray) -> None:
+    def __init__(self, idf: np.ndarray, vocabulary: int) -> None:
+        idf = np.append(idf, np.full(max(0, vocabulary - len(idf)), idf.max()))  # ids that no sampled document has
         self.terms = (np.random.default_rng(2048).normal(size=(len(idf), DIMENSIONS)) * idf[:, None]).astype(np.float32)
         self.cuts = np.zeros((0, DIMENSIONS + 1), np.float32)
 
@@ -305,7 +306,7 @@ def topics_of(docs: DataFrame, tokenizer: str) -> Topics:
     """Fitted on about ``SAMPLE_DOCS`` documents, chosen by their ids' hashes; every document is then sorted by it."""
     share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // SAMPLE_DOCS)))
     sample = written(tokenized(docs.where(share == 0).limit(2 * SAMPLE_DOCS), tokenizer), "sampled-documents")
-    topics = Topics(rarity(sample))
+    topics = Topics(rarity(sample), Tokenizer.from_str(tokenizer).get_vocab_size())
     terms = topics.terms
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
