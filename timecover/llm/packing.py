@@ -40,7 +40,7 @@ QUERY_TERMS = 24
 NEIGHBOURS = 16
 # Documents that the order of topics is fitted on, those in its smallest groups, and the size of their vectors.
 SAMPLE_DOCS, LEAF_DOCS = 5000, 8
-DIMENSIONS = 24
+DIMENSIONS = 16
 BATCH_BYTES = 4_000_000
 # Different parts of texts whose token ids a worker process remembers.
 KNOWN_PARTS = 1_000_000
@@ -121,7 +121,7 @@ class PartIds:
         starts = np.cumsum(self.counts[known:]) - self.counts[known:]
         sums = np.add.reduceat(np.append(new, np.zeros((1, DIMENSIONS), np.float32), axis=0), starts) if len(starts) else new
         self.part_vectors = np.concatenate([self.part_vectors, sums * (self.counts[known:] > 0)[:, None]])
-        return unit(np.array([self.part_vectors[np.unique(own)].sum(axis=0) for own in self.order]).reshape(-1, DIMENSIONS))
+        return unit(np.array([self.part_vectors[own].sum(axis=0) for own in self.order]).reshape(-1, DIMENSIONS))
 
 
 @lru_cache(maxsize=1)
@@ -157,30 +157,37 @@ def tokenized(docs: DataFrame, tokenizer: str, topics: Topics | None = None, end
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
-def rarity(tokens: DataFrame) -> np.ndarray:
-    """BM25's inverse document frequency per token id, over all documents.  The vocabulary bounds its size."""
+def rarity(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
+    """BM25's inverse document frequency per token id, the number of documents and that of their tokens.
+
+    All documents are counted; the vocabulary bounds what is gathered.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part_ids.cache_clear()  # The texts are tokenized; what comes next needs the memory.
-        seen = np.zeros(0, np.int64)
-        n = 0
+        seen, here = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, bool)
+        n = total = 0
         for batch in batches:
             for row in batch.column(0):
-                found = np.bincount(np.frombuffer(row.as_buffer(), "<u4")) > 0
-                if len(found) > len(seen):
-                    seen = np.append(seen, np.zeros(len(found) - len(seen), np.int64))
-                seen[:len(found)] += found
+                ids = np.frombuffer(row.as_buffer(), "<u4")
+                while ids.max() >= len(seen):
+                    seen, here = np.append(seen, np.zeros_like(seen)), np.append(here, np.zeros_like(here))
+                here[ids] = True
+                own = np.flatnonzero(here)
+                seen[own] += 1
+                here[own] = False
+                total += len(ids)
             n += len(batch)
         used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(seen[used], n))], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, [-1, -2])), pa.array(np.append(seen[used], [n, total]))], ["id", "n"])
 
     counts = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    n = counts["n"][counts["id"] == -1].sum()
+    n, total = (int(counts["n"][counts["id"] == k].sum()) for k in (-1, -2))
     counts = counts[counts["id"] >= 0]
     if counts.empty:
-        return np.zeros(1)
+        return np.zeros(1), n, total
     docs_with = np.zeros(int(counts["id"].max()) + 1)
     docs_with[counts["id"]] = counts["n"]
-    return np.log1p((n - docs_with + 0.5) / (docs_with + 0.5))
+    return np.log1p((n - docs_with + 0.5) / (docs_with + 0.5)), n, total
 
 
 class Shard:
@@ -258,15 +265,15 @@ def fill(shard: Shard, size: int) -> list[tuple[int, int, int, int, int]]:
 class Topics:
     """Sorts documents so that related ones come near each other: a tree of cuts through their term vectors.
 
-    A term's vector is random, a document's is the sum over its terms by rarity,
-    so documents with common rare terms point the same way.  Each cut of the
+    A token's vector is random, a document's is the sum over its tokens by squared
+    rarity, so documents with common rare terms point the same way.  Each cut of the
     tree lies half-way between the two clusters that it finds among the sampled
     documents; below the leaves, the signs of the vector go on sorting.
     """
 
     def __init__(self, idf: np.ndarray, vocabulary: int) -> None:
         idf = np.append(idf, np.full(max(0, vocabulary - len(idf)), idf.max()))  # ids that no sampled document has
-        self.terms = (np.random.default_rng(2048).normal(size=(len(idf), DIMENSIONS)) * idf[:, None]).astype(np.float32)
+        self.terms = (np.random.default_rng(2048).normal(size=(len(idf), DIMENSIONS)) * idf[:, None] ** 2).astype(np.float32)
         self.cuts = np.zeros((0, DIMENSIONS + 1), np.float32)
 
     def fit(self, vectors: np.ndarray) -> None:
@@ -306,12 +313,12 @@ def topics_of(docs: DataFrame, tokenizer: str) -> Topics:
     """Fitted on about ``SAMPLE_DOCS`` documents, chosen by their ids' hashes; every document is then sorted by it."""
     share = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, docs.count() // SAMPLE_DOCS)))
     sample = written(tokenized(docs.where(share == 0).limit(2 * SAMPLE_DOCS), tokenizer), "sampled-documents")
-    topics = Topics(rarity(sample), Tokenizer.from_str(tokenizer).get_vocab_size())
+    topics = Topics(rarity(sample)[0], Tokenizer.from_str(tokenizer).get_vocab_size())
     terms = topics.terms
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms[np.unique(np.frombuffer(r.as_buffer(), "<u4"))].sum(axis=0).tobytes() for r in batch.column(0)]
+            found = [terms[np.frombuffer(r.as_buffer(), "<u4")[:-1]].sum(axis=0).tobytes() for r in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["vector"])
 
     found = sample.select("ids").mapInArrow(vectors, "vector binary").collect()
@@ -330,8 +337,7 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     pieces; repeated rows are packed each by itself.
     """
     tokens = written(tokenized(docs, tokenizer, topics_of(docs, tokenizer)), "token-ids")
-    idf = rarity(tokens)
-    n, total = tokens.agg(F.count("*"), F.coalesce(F.sum(F.length("ids")), F.lit(0)) / 4).first()
+    idf, n, total = rarity(tokens)
     mean_size = total / max(n, 1)
 
     def pieces_of(ids: list, rows: list[np.ndarray], number: int) -> tuple[pa.RecordBatch, int]:
@@ -362,7 +368,7 @@ def packed(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
 
     # Rows on one place, such as copies, may fill many shards; their ids spread them.
     order = ["place", "doc_id", F.crc32("ids")]
-    ordered = tokens.repartitionByRange(max(1, -(-int(total) // shard_tokens)), *order).sortWithinPartitions(*order)
+    ordered = tokens.repartitionByRange(max(1, -(-total // shard_tokens)), *order).sortWithinPartitions(*order)
     return ordered.select("doc_id", "ids").mapInArrow(run, StructType([docs.schema["doc_id"], *(StructField(c, LongType()) for c in (
         "start", "length")), StructField("ids", BinaryType()), *(StructField(c, LongType()) for c in (
             "doc_tokens", "sequence_id", "offset"))]))
