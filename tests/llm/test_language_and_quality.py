@@ -71,6 +71,17 @@ def test_sampling_keeps_good_documents(spark, labelled):
     assert found.selected[good].mean() > 0.97 and found.selected[found.quality == 0].mean() < 0.1
 
 
+def test_toxic_documents_are_not_selected(spark, labelled):
+    labels, folder = labelled
+    learned, held_out = labels[labels.doc_id % 4 != 0], labels[labels.doc_id % 4 == 0]
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = resample(docs, spark.createDataFrame(learned)).toPandas().merge(held_out, on="doc_id")
+    good = found.quality == 1
+    assert found.selected[good & (found.toxic == 1)].mean() < 0.15
+    assert found.selected[good & (found.toxic == 0)].mean() > 0.98
+    assert found.selected[~good].mean() < 0.12
+
+
 def test_sampling_of_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(k, k % 2, 0) for k in range(30)] + [(None, 1, 0), (3, None, None), (3, 1, 0)],
                                    "doc_id long, quality int, toxic int")

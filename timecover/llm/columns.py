@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -37,3 +37,12 @@ def with_text_columns(docs: DataFrame, compute: Compute, fields: list[StructFiel
 
     return docs.select(*kept, F.col("text").alias("whole_text")).mapInArrow(
         run, StructType([*(docs.schema[c] for c in kept), *fields]))
+
+
+def under_private_names(docs: DataFrame, *plain: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns renamed beside copies of the ``plain`` ones, and the columns that undo this.
+
+    Whatever is computed in between can't clash with a column of ``docs``.
+    """
+    own = docs.select(*(F.col(f"`{c}`").alias(f"own_{k}") for k, c in enumerate(docs.columns)), *plain)
+    return own, [F.col(f"own_{k}").alias(c) for k, c in enumerate(docs.columns)]

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from timecover.llm.columns import with_text_columns
+from timecover.llm.columns import under_private_names, with_text_columns
 from timecover.llm.flat import pieces, texts
 from timecover.sources.tables import table_path
 
@@ -135,8 +135,9 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     prototypes = fit(docs.where(~is_held_out(F.col("doc_id"))))
     if not prototypes:
         return docs
-    found = identify(docs, prototypes, docs.columns)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    own, restored = under_private_names(docs, "text")
+    found = identify(own, prototypes, own.columns[:-1])
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*restored)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

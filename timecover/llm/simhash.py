@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from timecover.llm.columns import under_private_names
 from timecover.llm.components import components
 from timecover.llm.flat import pieces, texts, words
 from timecover.llm.work import written
@@ -195,5 +196,6 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
                    F.xxhash64("text").alias("text_hash"))
     groups = near_copies(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("group_first")).distinct()
-    return docs.withColumn("group_first", key).join(first, "group_first", "left_semi").dropDuplicates(
-        ["group_first"]).select(*docs.columns)
+    own, restored = under_private_names(docs, "doc_id", "text")
+    return own.withColumn("group_first", key).join(first, "group_first", "left_semi").dropDuplicates(
+        ["group_first"]).select(*restored)
