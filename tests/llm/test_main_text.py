@@ -1,3 +1,5 @@
+import time
+
 from timecover.llm.main_text import extracted, main_text
 
 LONG = "A long sentence, with marks and many words in it, as articles have. Another one follows; it ends here."
@@ -39,6 +41,24 @@ def test_names_around_and_in_the_article_do_not_hide_it():
     assert main_text(page).split("\n\n") == [LONG] * 3
 
 
+def test_a_form_around_the_page_is_no_form():
+    inner = f"<p>{LONG}</p><p>{LONG}</p>"
+    field = "<form><p>Your name, please.</p><input name='n'></form><fieldset>Size, colour.<input name='s'></fieldset>"
+    for page in (f"<form id='page'><div>{inner}</div></form>", f"<form class='layout'><article>{inner}</article></form>",
+                 f"<form><div>{inner}{field}</div></form>", f"<form><article>{inner}{field}</article></form>"):
+        assert main_text(f"<body>{page}</body>").split("\n\n") == [LONG] * 2
+
+
+def test_time_follows_the_length_of_deeply_nested_pages():
+    def seconds(piece, n):
+        start = time.process_time()
+        assert LONG in main_text(piece * n + LONG)
+        return time.process_time() - start
+
+    for piece in ("<div>a ", "<div class='widget'>a ", "<b>a ", "<p><i>"):
+        assert seconds(piece, 50_000) < 40 * seconds(piece, 5_000) + 0.5
+
+
 def test_broken_and_empty_pages(spark):
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == ""
     assert main_text(f"<article><p>{LONG}</p><p>cut of") == f"{LONG}\n\ncut of"
