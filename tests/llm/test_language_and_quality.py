@@ -4,9 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from timecover.llm.importance import keep_good, kth_largest, quality_sample, resample
+from timecover.llm.flat import texts
+from timecover.llm.importance import keep_good, kth_largest, quality_sample, resample, toxic_words, word_hashes
 from timecover.llm.language import document_languages, fit, identify, keep_identified
 from timecover.llm.line_labels import COUNTS, document_quality, label_lines
 
@@ -82,6 +84,18 @@ def test_toxic_documents_are_not_selected(spark, labelled):
     assert found.selected[~good].mean() < 0.12
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_words_toxic(spark):
+    # Made-up texts: "zork" stands for an insult, "plim" and its neighbours for one text that was copied often.
+    rng = np.random.default_rng(4)
+    text = lambda: " ".join(f"w{k}" for k in rng.integers(0, 400, 30))
+    rows = [(text(), 0) for _ in range(600)]
+    rows += [(f"{text()} zork {text()}", 1) for _ in range(40)] + [(f"{text()} fine plim fine", 1)] * 40
+    words, ratio = toxic_words(spark.createDataFrame(rows, "text string, is_toxic int"))
+    found = word_hashes(*texts(pa.array(["Zork plim w1"])))[0]
+    assert np.isin(found, words).tolist() == [True, False, False] and len(words) == 1 and ratio[0] > 2
+    assert len(toxic_words(spark.createDataFrame(rows[:9], "text string, is_toxic int"))[0]) == 0
+
+
 def test_sampling_of_odd_rows(spark, docs, no_docs):
     labels = spark.createDataFrame([(k, k % 2, 0) for k in range(30)] + [(None, 1, 0), (3, None, None), (3, 1, 0)],
                                    "doc_id long, quality int, toxic int")

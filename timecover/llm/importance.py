@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,10 @@ SPARE_SHARE = 0.015
 TOXIC_PRIOR = 10.0
 # Standard deviations by which a word must be more frequent in toxic texts than chance explains.
 TOXIC_DEVIATIONS = 4.0
+# Least log ratio of such a word.
+TOXIC_RATIO = 1.0
 # Sum of log ratios over a document's different words from which it counts as toxic.
-TOXIC_LIMIT = 2.0
+TOXIC_LIMIT = 3.0
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -92,35 +95,46 @@ class ImportanceModel:
 
 
 def toxic_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and log ratios of the words typical of toxic texts; ``labelled`` has ``text`` and ``is_toxic``."""
+    """Sorted hashes and log ratios of the words typical of toxic texts; ``labelled`` has ``text`` and ``is_toxic``.
+
+    A word counts once per text, and in toxic texts at most once per different
+    word before it: copies of one toxic text repeat its words in the same
+    places and so don't make them typical.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = texts(batch.column(0))
             toxic = np.asarray(batch.column(1)) == 1
             for a, b in pieces(offsets):
                 single, text = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                order = np.lexsort((text, single))
-                single, text = single[order], text[order]
-                first = np.append(True, (single[1:] != single[:-1]) | (text[1:] != text[:-1]))[:len(single)]
-                found, at = np.unique(single[first], return_inverse=True)
-                in_toxic = np.bincount(at, weights=toxic[a:b][text[first]], minlength=len(found)).astype(np.int64)
+                before = np.where(np.diff(text, prepend=-1) > 0, 0, np.roll(single.view(np.int64), 1))
+                rows = pd.DataFrame({"word": single.view(np.int64), "before": before, "text": text,
+                                     "toxic": toxic[a:b][text]})
+                per_text = rows.drop_duplicates(["word", "text"]).groupby("word")["toxic"].agg(["size", "sum"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(per_text.index.to_numpy(np.int64)), pa.nulls(len(per_text), pa.int64()),
+                     *(pa.array(per_text[c].to_numpy(np.int64)) for c in ("size", "sum"))], names)
+                places = rows[rows["toxic"]].drop_duplicates(["word", "before"])
+                none = pa.array(np.zeros(len(places), np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(np.bincount(at, minlength=len(found)).astype(np.int64)),
-                     pa.array(in_toxic)], ["word", "n", "n_toxic"])
+                    [*(pa.array(places[c].to_numpy(np.int64)) for c in ("word", "before")), none, none], names)
 
+    names = ["word", "before", "n", "n_toxic"]
     n, n_toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("is_toxic"), F.lit(0))).first()
     if not 0 < n_toxic < n:
         return np.zeros(0, np.uint64), np.zeros(0)
     share = n_toxic / n
-    by_chance = F.col("n") * share
-    typical = labelled.select("text", "is_toxic").mapInArrow(run, "word long, n long, n_toxic long").groupBy("word").agg(
-        F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where(
-        F.col("n_toxic") - by_chance >= TOXIC_DEVIATIONS * F.sqrt(by_chance + 0.3)).toPandas()
+    counts = labelled.select("text", "is_toxic").mapInArrow(run, ", ".join(f"{c} long" for c in names)).groupBy(
+        "word", "before").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).groupBy("word").agg(
+        F.least(F.sum("n_toxic"), F.count("before")).alias("toxic"), (F.sum("n") - F.sum("n_toxic")).alias("clean"))
+    by_chance = (F.col("toxic") + F.col("clean")) * share
+    ratio = (F.log((F.col("toxic") + TOXIC_PRIOR * share) / n_toxic)
+             - F.log((F.col("clean") + TOXIC_PRIOR * (1 - share)) / (n - n_toxic)))
+    typical = counts.where(F.col("toxic") - by_chance >= TOXIC_DEVIATIONS * F.sqrt(by_chance + 0.3)).select(
+        "word", ratio.alias("ratio")).where(F.col("ratio") >= TOXIC_RATIO).toPandas()
     hashes = typical["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    toxic, clean = (typical["n_toxic"].to_numpy(float)[order], (typical["n"] - typical["n_toxic"]).to_numpy(float)[order])
-    ratio = np.log((toxic + TOXIC_PRIOR * share) / n_toxic) - np.log((clean + TOXIC_PRIOR * (1 - share)) / (n - n_toxic))
-    return hashes[order], ratio
+    return hashes[order], typical["ratio"].to_numpy(float)[order]
 
 
 def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> ImportanceModel:
