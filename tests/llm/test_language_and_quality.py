@@ -107,6 +107,14 @@ def test_sampling_of_odd_rows(spark, docs, no_docs):
     assert resample(no_docs, labels).count() == keep_good(no_docs, labels.limit(0)).count() == 0
 
 
+def test_weights_of_texts_without_any_word_are_numbers_too(spark):
+    # Made-up texts: the first fills one piece of its batch, so the word-free one is weighed alone.
+    docs = spark.createDataFrame([(1, "ab " * 700_000), (2, " ")], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert {r.doc_id: (r.log_weight is None, r.toxic_weight, r.selected) for r in resample(docs, labels).collect()} == {
+        1: (False, 0.0, True), 2: (True, 0.0, False)}
+
+
 def test_kth_largest(spark):
     values = np.random.default_rng(3).integers(-10**12, 10**12, 500).tolist() + [5] * 20
     table = spark.createDataFrame([(v,) for v in values], "v long")

@@ -63,6 +63,11 @@ def buckets(single: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
             np.concatenate([text, text[1:][inner]]))
 
 
+def summed(weights: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the ``weights`` of each of ``n`` texts, as floats even if there are no weights at all."""
+    return np.bincount(text, weights=weights, minlength=n).astype(np.float64)
+
+
 @dataclass
 class ImportanceModel:
     """Log probability ratio of target and raw text per bucket, the share of documents to select, and toxic words.
@@ -80,7 +85,7 @@ class ImportanceModel:
         single, of_word = word_hashes(data, offsets)
         bucket, text = buckets(single, of_word)
         n = len(offsets) - 1
-        total = np.bincount(text, weights=self.ratio[bucket], minlength=n)
+        total = summed(self.ratio[bucket], text, n)
         return [pa.array(total, mask=np.bincount(text, minlength=n) == 0), self.toxic_sums(single, of_word, n)]
 
     def toxic_sums(self, single: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -91,7 +96,7 @@ class ImportanceModel:
         at = np.minimum(np.searchsorted(self.toxic_words, single), size - 1)
         hit = self.toxic_words[at] == single
         once = np.unique(text[hit] * size + at[hit])
-        return np.bincount(once // size, weights=self.toxic_ratio[once % size], minlength=n)
+        return summed(self.toxic_ratio[once % size], once // size, n)
 
 
 def toxic_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
