@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from timecover.functions.coords import fmt6
 from timecover.functions.display import band
-from timecover.operators.common import broadcast_if_small, checked_broadcast
+from timecover.operators.common import broadcast_if_small, checked_broadcast, materialize
 
 PLACEHOLDER_SECONDS = 3000.0
 
@@ -59,6 +59,38 @@ def with_bands(coverage: DataFrame) -> DataFrame:
     return coverage.withColumn("band", band(F.col("seconds")))
 
 
+def contested_ends(points: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What counting a request's map takes, without making the map: ``(best, main, contested)``.
+
+    A base station that starts routes into every area reaches far more ends
+    than the other points of a request, and many requests ask for it.  Each
+    request's point with the most ends is its main point; only the ends that
+    its other points reach can differ from the main point's own map.
+
+    ``best`` has the fastest time of each (sx_u, sy_u, ex_u, ey_u); ``main``
+    has request_id and its main point (sx_u, sy_u); ``contested`` has every
+    point's time (request_id, sx_u, sy_u, ex_u, ey_u, seconds, is_main) at the
+    ends that a request's other points reach.
+    """
+    start, end = ["sx_u", "sy_u"], ["ex_u", "ey_u"]
+    asked = points.select("request_id", F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u")).distinct()
+    side = checked_broadcast(asked.select(*start).distinct())
+    best = materialize(routes.select(*start, *end, "seconds").join(side, start, "left_semi")
+                       .groupBy(*start, *end).agg(F.min("seconds").alias("seconds")))
+    sizes = best.groupBy(*start).agg(F.count(F.lit(1)).alias("ends"))
+    largest = Window.partitionBy("request_id").orderBy(F.desc("ends"), *start)
+    ranked = materialize(asked.join(sizes, start).withColumn("place", F.row_number().over(largest)))
+    main = ranked.where("place = 1").select("request_id", *start)
+    others = materialize(best.join(checked_broadcast(ranked.where("place > 1").select("request_id", *start)), start)
+                         .select("request_id", *start, *end, "seconds"))
+    own = others.select("request_id", *end).distinct().join(checked_broadcast(main), "request_id").join(
+        best, [*start, *end])
+    columns = ["request_id", *start, *end, "seconds"]
+    contested = others.select(*columns, F.lit(False).alias("is_main")).unionByName(
+        own.select(*columns, F.lit(True).alias("is_main")))
+    return best, main, materialize(contested)
+
+
 def band_shares(banded: DataFrame) -> DataFrame:
     """Per request and band: points in the band and their share of the request's points."""
     counts = banded.groupBy("request_id", "band").agg(F.count(F.lit(1)).alias("points"))
@@ -66,6 +98,25 @@ def band_shares(banded: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("points") / total)
 
 
+def sole_fastest(points: DataFrame, routes: DataFrame) -> DataFrame:
+    """request_id, x_u, y_u and ``worse``: the ends where this point alone holds the request's best time.
+
+    At its uncontested ends the main point is the only one there is.  Points
+    that are nowhere alone have no row.
+    """
+    best, main, contested = contested_ends(points, routes)
+    w = Window.partitionBy("request_id", "ex_u", "ey_u")
+    at_best = contested.withColumn("best", F.min("seconds").over(w)).where("seconds = best").withColumn(
+        "holders", F.count(F.lit(1)).over(w))
+    key = ["request_id", "sx_u", "sy_u"]
+    alone = best.groupBy("sx_u", "sy_u").agg(F.count(F.lit(1)).alias("n"))
+    parts = (main.join(alone, ["sx_u", "sy_u"]).select(*key, "n")
+             .unionByName(contested.where("is_main").groupBy(*key).agg((-F.count(F.lit(1))).alias("n")))
+             .unionByName(at_best.where("holders = 1").groupBy(*key).agg(F.count(F.lit(1)).alias("n"))))
+    return parts.groupBy("request_id", F.col("sx_u").alias("x_u"), F.col("sy_u").alias("y_u")).agg(
+        F.sum("n").alias("worse")).where("worse > 0")
+
+
 def coverage_json(coverage: DataFrame) -> DataFrame:
     """One JSON object per request: ``{"POINT (lon lat)": seconds, ...}``, keys in text order.
 

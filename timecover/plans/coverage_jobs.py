@@ -335,19 +335,11 @@ def station_marginal_loss(spark: SparkSession, data_dir: str, typed_store: str |
     """For each requested point: end points that get slower or unreached without it.
 
     Dropping p hurts an end point exactly when p alone holds the best time
-    there, so one pass over per-point times with a per-(request, end) window
-    answers every p at once.
+    there, so the ends that each p holds alone answer every p at once.
     """
     _, pts = _points(spark, data_dir)
     distinct = pts.select("request_id", "x_u", "y_u").distinct()
-    per = C.fastest_from(distinct.withColumn("px", F.col("x_u")).withColumn("py", F.col("y_u")),
-                         map_routes(spark, data_dir, typed_store), ["request_id", "px", "py"])
-    w = Window.partitionBy("request_id", "x_u", "y_u")
-    best = per.withColumn("best", F.min("seconds").over(w)).withColumn(
-        "at_best", F.sum(F.when(F.col("seconds") == F.col("best"), 1).otherwise(0)).over(w))
-    sole = (best.where((F.col("seconds") == F.col("best")) & (F.col("at_best") == 1))
-            .groupBy("request_id", F.col("px").alias("x_u"), F.col("py").alias("y_u"))
-            .agg(F.count(F.lit(1)).alias("worse")))
+    sole = C.sole_fastest(pts, map_routes(spark, data_dir, typed_store))
     return distinct.join(sole, ["request_id", "x_u", "y_u"], "left").select(
         "request_id", "x_u", "y_u", F.coalesce("worse", F.lit(0)).cast("long").alias("worse"))
 
