@@ -38,6 +38,17 @@ def test_only_contested_ends_are_kept_per_request(store):
     assert contested.count() == AREAS * (10 + 10 + 1)
 
 
+def test_band_shares_equal_those_of_the_whole_map(store):
+    points, routes, *_ = store
+    whole = C.with_bands(C.coverage_map(points, routes)).groupBy("request_id", "band").count()
+    found = C.band_shares(points, routes).collect()
+    assert {(r.request_id, r.band): r.points for r in found} == {(r.request_id, r.band): r["count"] for r in whole.collect()}
+    shares = Counter()
+    for r in found:
+        shares[r.request_id] += r.share
+    assert all(abs(s - 1) < 1e-9 for s in shares.values())
+
+
 def test_ends_that_one_point_alone_holds(store):
     points, routes, *_, maps, _, _ = store
     want = Counter()

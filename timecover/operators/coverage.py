@@ -91,9 +91,19 @@ def contested_ends(points: DataFrame, routes: DataFrame) -> tuple[DataFrame, Dat
     return best, main, materialize(contested)
 
 
-def band_shares(banded: DataFrame) -> DataFrame:
-    """Per request and band: points in the band and their share of the request's points."""
-    counts = banded.groupBy("request_id", "band").agg(F.count(F.lit(1)).alias("points"))
+def band_shares(points: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per request and band: points of the request's map in the band and their share of all its points.
+
+    The main point's map is counted once for all requests; a request then
+    gives back its contested ends and adds their fastest times instead.
+    """
+    best, main, contested = contested_ends(points, routes)
+    alone = with_bands(best).groupBy("sx_u", "sy_u", "band").agg(F.count(F.lit(1)).alias("n"))
+    given_back = with_bands(contested.where("is_main")).groupBy("request_id", "band").agg((-F.count(F.lit(1))).alias("n"))
+    fastest = with_bands(contested.groupBy("request_id", "ex_u", "ey_u").agg(F.min("seconds").alias("seconds")))
+    parts = main.join(alone, ["sx_u", "sy_u"]).select("request_id", "band", "n").unionByName(given_back).unionByName(
+        fastest.groupBy("request_id", "band").agg(F.count(F.lit(1)).alias("n")))
+    counts = parts.groupBy("request_id", "band").agg(F.sum("n").alias("points")).where("points > 0")
     total = F.sum("points").over(Window.partitionBy("request_id"))
     return counts.withColumn("share", F.col("points") / total)
 

@@ -70,7 +70,8 @@ COVERAGE_BANDS_SQL = COVERAGE_MAP_SQL.replace(" SELECT * FROM cov", f" SELECT *,
 
 def band_shares(spark: SparkSession, data_dir: str, typed_store: str | None = None) -> DataFrame:
     """Per request and band: reached end points and their share."""
-    return C.band_shares(coverage_bands(spark, data_dir, typed_store))
+    _, pts = _points(spark, data_dir)
+    return C.band_shares(pts, map_routes(spark, data_dir, typed_store))
 
 
 BAND_SHARES_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.COVERAGE) + f""",
