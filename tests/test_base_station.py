@@ -58,3 +58,10 @@ def test_ends_that_one_point_alone_holds(store):
             want[request, *holders[0]] += 1
     found = C.sole_fastest(points, routes).collect()
     assert len(found) == len(want) and {(r.request_id, r.x_u, r.y_u): r.worse for r in found} == want
+
+
+def test_map_in_the_own_area(store):
+    points, routes, requests, wanted, maps, area, own = store
+    found = C.map_in_area(requests, points, routes, wanted).collect()
+    want = {k: min(times.values()) for k, times in maps.items() if (area[k[0]], *k[1:]) in own}
+    assert len(found) == len(want) and {(r.request_id, r.x_u, r.y_u): r.seconds for r in found} == want

@@ -127,6 +127,21 @@ def sole_fastest(points: DataFrame, routes: DataFrame) -> DataFrame:
         F.sum("n").alias("worse")).where("worse > 0")
 
 
+def map_in_area(requests: DataFrame, points: DataFrame, routes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """request_id, x_u, y_u, seconds: each request's time map at the ``wanted`` points of its own area.
+
+    Routes to other points are left out before they meet the requests, so a
+    start with routes into every area counts in each request for one area only.
+    """
+    ends = wanted.select("area_id", F.col("x_u").alias("ex_u"), F.col("y_u").alias("ey_u")).distinct()
+    asked = points.select("request_id", F.col("x_u").alias("sx_u"), F.col("y_u").alias("sy_u")).distinct().join(
+        requests.select("request_id", "area_id").distinct(), "request_id")
+    best = routes.join(checked_broadcast(ends), ["ex_u", "ey_u"]).groupBy(
+        "area_id", "sx_u", "sy_u", "ex_u", "ey_u").agg(F.min("seconds").alias("seconds"))
+    return best.join(checked_broadcast(asked), ["area_id", "sx_u", "sy_u"]).groupBy(
+        "request_id", F.col("ex_u").alias("x_u"), F.col("ey_u").alias("y_u")).agg(F.min("seconds").alias("seconds"))
+
+
 def coverage_json(coverage: DataFrame) -> DataFrame:
     """One JSON object per request: ``{"POINT (lon lat)": seconds, ...}``, keys in text order.
 

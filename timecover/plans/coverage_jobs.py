@@ -322,9 +322,10 @@ def unreached_points(spark: SparkSession, data_dir: str, typed_store: str | None
     """Regular grid points of a request's area that none of its points reaches."""
     req, pts = _points(spark, data_dir)
     (grid,) = tables(spark, data_dir, "grid_points")
-    cov = C.coverage_map(pts, map_routes(spark, data_dir, typed_store))
-    cand = req.select("request_id", "area_id").join(regular_points(grid), "area_id")
-    return cand.join(cov, ["request_id", "x_u", "y_u"], "left_anti").select("request_id", "x_u", "y_u")
+    regular = regular_points(grid)
+    reached = C.map_in_area(req, pts, map_routes(spark, data_dir, typed_store), regular)
+    cand = req.select("request_id", "area_id").join(regular, "area_id")
+    return cand.join(reached, ["request_id", "x_u", "y_u"], "left_anti").select("request_id", "x_u", "y_u")
 
 
 UNREACHED_POINTS_SQL = O.with_ctes(O.VALID_ROUTES, O.REQUEST_POINTS, O.COVERAGE, O.REGULAR) + """
