@@ -94,7 +94,7 @@ def request_vs_area_stations(spark: SparkSession, data_dir: str, typed_store: st
     s, routes, reg = station_inputs(spark, data_dir, typed_store)
     (req,) = tables(spark, data_dir, "coverage_requests")
     best = A.area_best(reg, A.station_point_times(s, routes, reg))
-    return A.compare_with_area(req, C.coverage_map(request_points(req), routes), best)
+    return A.compare_with_area(req, C.map_in_area(req, request_points(req), routes, reg), best)
 
 
 REQUEST_VS_AREA_STATIONS_SQL = O.with_ctes(O.VALID_ROUTES, O.STATIONS, O.REGULAR, _AREA_TIMES,
