@@ -115,6 +115,13 @@ def test_weights_of_texts_without_any_word_are_numbers_too(spark):
         1: (False, 0.0, True), 2: (True, 0.0, False)}
 
 
+def test_kept_documents_beside_texts_without_any_word(spark):
+    # Made-up texts, as above: the word-free one is weighed alone, with all columns of its row.
+    docs = spark.createDataFrame([(1, "ab " * 700_000, "x"), (2, " ", "y")], "doc_id long, text string, lang string").coalesce(1)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert [(r.doc_id, len(r.text), r.lang) for r in keep_good(docs, labels).collect()] == [(1, 2_100_000, "x")]
+
+
 def test_kth_largest(spark):
     values = np.random.default_rng(3).integers(-10**12, 10**12, 500).tolist() + [5] * 20
     table = spark.createDataFrame([(v,) for v in values], "v long")
