@@ -104,3 +104,12 @@ def test_nearest_matches_brute_force(spark):
 def test_a_diagonal_takes_the_cells_along_its_length(spark):
     line = spark.createDataFrame([(1, 5, 5, 1_999_995, 1_999_000)], "route_id long, x1_u long, y1_u long, x2_u long, y2_u long")
     assert 100 <= SP.route_cells(line).count() <= 200
+
+
+def test_join_on_cells_leaves_the_exact_distance_to_the_few_likely_pairs(spark):
+    r = SP.segments(_lines_df(spark, {1: [(0, 0), (900000, 900)], 2: [(0, 50), (900000, 950)]}, "route_id"), ["route_id"])
+    q = SP.segments(_lines_df(spark, {7: [(500000, 490), (500010, 490)], 8: [(-50, -9), (-1, -9)]}, "change_id"), ["change_id"])
+    near = SP.near_pairs(r, q)
+    joins = [line for line in near._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+    assert len(joins) == 1 and "CASE WHEN" not in joins[0]
+    assert sorted(map(tuple, near.collect())) == [(7, 1), (8, 1)]

@@ -101,6 +101,15 @@ def segments_within(a: tuple, b: tuple, reach: int) -> Column:
             | _point_near_segment(bx2, by2, ax1, ay1, ax2, ay2, reach))
 
 
+def _beside_line(a: tuple, b: tuple, reach: int) -> Column:
+    """Segment b comes within ``reach`` of the straight line through a: true of all near segments and few others."""
+    ax1, ay1, ax2, ay2 = a
+    bx1, by1, bx2, by2 = b
+    d1, d2 = _orient(ax1, ay1, ax2, ay2, bx1, by1), _orient(ax1, ay1, ax2, ay2, bx2, by2)
+    margin = F.hypot(ax2 - ax1, ay2 - ay1) * (reach + 1)  # one more makes up for rounding
+    return (F.least(d1, d2) <= margin) & (F.greatest(d1, d2) >= -margin)
+
+
 def route_cells(route_segs: DataFrame, route_id: str = "route_id", cell: int = CELL_U) -> DataFrame:
     """Route segments keyed by every cell they cross (the static side of ``near_pairs``)."""
     return _cells(with_box(route_segs.select(route_id, "x1_u", "y1_u", "x2_u", "y2_u")), 0, cell)
@@ -145,20 +154,26 @@ def near_pairs(route_segs: DataFrame | None, road_segs: DataFrame, route_id: str
     r = cells if cells is not None else route_cells(route_segs, route_id, cell)
     q = _cells(with_box(road_segs.select(road_id, "x1_u", "y1_u", "x2_u", "y2_u")), reach, cell)
     q = q.withColumnsRenamed({c: "q_" + c for c in ["x1_u", "y1_u", "x2_u", "y2_u", "xmin", "ymin", "xmax", "ymax"]})
-    keys = ["cx", "cy"]
+    keys = ["cell"]
     if "tx" in r.columns:
         # A stored index is partitioned by tile: joining on the tile too lets
         # the scan skip tiles that no road touches.
         q = q.withColumn("tx", F.floor(F.col("cx") / F.lit(TILE))).withColumn("ty", F.floor(F.col("cy") / F.lit(TILE)))
-        keys = ["tx", "ty", "cx", "cy"]
-    cand = r.join(checked_broadcast(q), keys)
+        keys = ["tx", "ty", "cell"]
+    # Most cells of a long route hold no road; one number is looked up faster than two.
+    number = F.shiftleft("cx", 32).bitwiseXOR(F.col("cy"))
+    cand = r.withColumn("cell", number).join(checked_broadcast(q.withColumn("cell", number).drop("cx", "cy")), keys)
     # The boxes (the road's widened by reach) must overlap before the exact test is worth its cost.
     overlap = ((F.col("xmin") <= F.col("q_xmax") + reach) & (F.col("q_xmin") - reach <= F.col("xmax"))
                & (F.col("ymin") <= F.col("q_ymax") + reach) & (F.col("q_ymin") - reach <= F.col("ymax")))
-    a = (F.col("x1_u"), F.col("y1_u"), F.col("x2_u"), F.col("y2_u"))
-    b = (F.col("q_x1_u"), F.col("q_y1_u"), F.col("q_x2_u"), F.col("q_y2_u"))
-    hits = cand.where(overlap).where(segments_within(a, b, reach))
-    return hits.select(road_id, route_id).distinct()
+    ends = ["x1_u", "y1_u", "x2_u", "y2_u"]
+    a, b = tuple(F.col(c) for c in ends), tuple(F.col("q_" + c) for c in ends)
+    likely = cand.where(overlap).where(_beside_line(a, b, reach))
+    # The exact test is long code, so it is kept apart from the join and runs on the likely pairs alone.
+    pair = F.struct(*ends, *("q_" + c for c in ends))
+    likely = evaluate_once(likely.select(road_id, route_id, pair.alias("pair")), "pair")
+    a, b = tuple(F.col("pair." + c) for c in ends), tuple(F.col("pair.q_" + c) for c in ends)
+    return likely.where(segments_within(a, b, reach)).select(road_id, route_id).distinct()
 
 
 # ---- point in polygon -------------------------------------------------------
