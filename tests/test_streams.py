@@ -1,5 +1,6 @@
 """Feeds stop and restart without repeats or gaps."""
 
+import datetime
 import os
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 from timecover.plans import coverage_jobs as cov
 from timecover.plans import road_jobs as rd
 from timecover.plans.common import tables
+from timecover.schema import TABLES
 from timecover.sources.routes import read_typed_store, write_typed_store
 from timecover.streaming import feeds
 
@@ -87,3 +89,21 @@ def test_feeds_take_files_in_any_order(spark, data_root, scratch):
                                          os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
     want = cov.coverage_map(spark, data_dir).select(*result.columns)
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_road_feed_keeps_segments_and_not_every_cell_of_a_long_route(spark, scratch, monkeypatch):
+    sizes = []
+
+    def kept(df, keep=feeds.materialize):
+        sizes.append(keep(df))
+        return sizes[-1]
+
+    monkeypatch.setattr(feeds, "materialize", kept)
+    at = datetime.datetime(2026, 1, 1)
+    routes = spark.createDataFrame([(1, "LINESTRING (5 36, 25 36)", 60.0, at)], TABLES["routes"])
+    roads = [(7, 1, at, at, "LINESTRING (15 35.999, 15 36.001)"), (8, 1, at, at, "LINESTRING (15 37, 15 38)")]
+    src = os.path.join(scratch, "in")
+    spark.createDataFrame(roads, TABLES["road_changes"]).write.parquet(src)
+    got = feeds.road_change_feed(spark, src, routes, os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert sorted(map(tuple, got.collect())) == [(7, 1), (8, 0)]
+    assert sizes[0].count() == 1

@@ -96,20 +96,20 @@ def road_change_feed(spark: SparkSession, changes_path: str, routes: DataFrame |
                      max_files: int = MAX_FILES, available_now: bool = True, cells: DataFrame | None = None) -> DataFrame:
     """Stream road changes, count stored routes near each, append the counts.
 
-    ``routes`` is the raw route store (static).  Its segments are cut into
-    cells once and written to the shared checkpoint folder for the life of
-    the stream; each micro-batch joins only its new changes against them,
-    and a lost executor reads the written cells back instead of parsing the
-    route text again.  ``cells`` is a stored cell index of the routes
+    ``routes`` is the raw route store (static).  Its segments are written
+    once to the shared checkpoint folder for the life of the stream; each
+    micro-batch joins only its new changes against them, and a lost executor
+    reads the written segments back instead of parsing the route text again.
+    Their cells aren't written: a long route crosses far more cells than it
+    has segments.  ``cells`` is a stored cell index of the routes
     (``spatial.read_cell_index``); when given, ``routes`` is not read.
     Returns the appended result table.
     """
-    if cells is None:
-        cells = materialize(SP.route_cells(SP.segments(valid_routes(routes), ["route_id"])))
+    segments = materialize(SP.segments(valid_routes(routes), ["route_id"])) if cells is None else None
 
     def hits(batch: DataFrame) -> DataFrame:
         ch = batch.where(W.is_line(F.col("wkt"))).withColumn("pts", W.line_points(F.col("wkt")))
-        pairs = SP.near_pairs(None, SP.segments(ch, ["change_id"]), cells=cells)
+        pairs = SP.near_pairs(segments, SP.segments(ch, ["change_id"]), cells=cells)
         counts = pairs.groupBy("change_id").agg(F.count(F.lit(1)).alias("hits"))
         return ch.select("change_id").distinct().join(counts, "change_id", "left").select(
             "change_id", F.coalesce("hits", F.lit(0)).cast("long").alias("hits"))
