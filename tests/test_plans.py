@@ -1,5 +1,6 @@
 """Physical plans have the shape the jobs are designed for."""
 
+import datetime
 import os
 
 from timecover.operators import common as CM
@@ -7,6 +8,8 @@ from timecover.operators import coverage as C
 from timecover.operators.common import checked_broadcast
 from timecover.plans import coverage_jobs as cov
 from timecover.plans import road_jobs as rd
+from timecover.plans import store_jobs as sto
+from timecover.schema import TABLES
 
 
 def _plan(df):
@@ -104,3 +107,14 @@ def test_broadcast_bound_by_rows_and_bytes(spark):
         assert "BroadcastHashJoin" not in joins(checked_broadcast(small, max_bytes=20000))
     finally:
         _restore(spark, before)
+
+
+def test_segments_of_copies_are_folded_without_shuffling_segments(spark, scratch):
+    at = datetime.datetime(2026, 1, 1)
+    rows = [(1, "LINESTRING (5 36, 6 36, 6 37)", 60.0, at), (1, "linestring(5 36,6 36, 6 37)", 60.0, at), (2, "LINESTRING (5 36, 6 36)", 9.0, at)]
+    spark.createDataFrame(rows, TABLES["routes"]).write.parquet(os.path.join(scratch, "routes.parquet"))
+    found = sto.route_segments(spark, scratch)
+    shuffled = [line for line in _plan(found).splitlines() if "Exchange" in line]
+    assert len(shuffled) == 1 and "hashpartitioning(route_id" in shuffled[0] and "x1_u" not in shuffled[0]
+    assert sorted((r.route_id, r.seq, r.xmin, r.ymax) for r in found.collect()) == [
+        (1, 1, 5000000, 36000000), (1, 2, 6000000, 37000000), (2, 1, 5000000, 36000000)]
