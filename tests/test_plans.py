@@ -2,9 +2,11 @@
 
 import datetime
 import os
+from types import SimpleNamespace
 
 from timecover.operators import common as CM
 from timecover.operators import coverage as C
+from timecover.operators import model as M
 from timecover.operators.common import checked_broadcast
 from timecover.plans import coverage_jobs as cov
 from timecover.plans import road_jobs as rd
@@ -118,3 +120,11 @@ def test_segments_of_copies_are_folded_without_shuffling_segments(spark, scratch
     assert len(shuffled) == 1 and "hashpartitioning(route_id" in shuffled[0] and "x1_u" not in shuffled[0]
     assert sorted((r.route_id, r.seq, r.xmin, r.ymax) for r in found.collect()) == [
         (1, 1, 5000000, 36000000), (1, 2, 6000000, 37000000), (2, 1, 5000000, 36000000)]
+
+
+def test_model_is_trained_on_kept_rows(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(M, "Pipeline", lambda stages: SimpleNamespace(fit=lambda df: kept.append(df.storageLevel.useMemory)))
+    train = spark.createDataFrame([(60.0, 1.0)], "seconds double, length_u double")
+    M.fit(train)
+    assert kept == [True] and not train.storageLevel.useMemory

@@ -54,7 +54,12 @@ def fit(train: DataFrame, max_iter: int = 30, depth: int = 3, seed: int = 7) ->
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                             GBTRegressor(labelCol="seconds", featuresCol="features", maxIter=max_iter,
                                          maxDepth=depth, seed=seed)])
-    return pipe.fit(train)
+    # Training reads its rows several times; kept, their lines are parsed once.
+    kept = train.persist()
+    try:
+        return pipe.fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def r2(model: PipelineModel, test: DataFrame) -> float:
