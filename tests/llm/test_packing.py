@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from timecover.llm import packing
 from timecover.llm.flat import texts
 from timecover.llm.packing import TOKENIZER_FILE, PartIds, encode_parts, packed, read_tokenizer, word_parts
 
@@ -76,3 +77,21 @@ def test_whole_texts_have_the_library_s_ids():
     for some in (made_up[:3000], made_up[2000:]):
         found = known.of(word_parts(*texts(pa.array(some))))
         assert [f.tolist() for f in found] == [e.ids for e in tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
+def test_frequent_parts_are_remembered_and_rare_ones_forgotten(monkeypatch):
+    """Made-up texts of two common words and many that come up once."""
+    monkeypatch.setattr(packing, "KNOWN_PARTS", 100)
+    encoded = []
+    monkeypatch.setattr(packing, "encode_parts", lambda encoder, parts: encoded.extend(parts) or encode_parts(encoder, parts))
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    known = PartIds(read_tokenizer())
+    topics = packing.Topics(np.ones(10), tokenizer.get_vocab_size())
+    for k in range(40):
+        rare = " ".join(chr(97 + k % 26) * (j + 2) + chr(98 + k // 26) for j in range(20))
+        text = f"river {rare} engine river"
+        (ids,) = known.of([text.encode().split()])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.allclose(known.vectors(topics.terms), packing.unit(topics.terms[ids].sum(axis=0, keepdims=True)), atol=1e-4)
+        assert len(known.numbers) <= 100 + 22
+    assert encoded.count("river") == encoded.count("engine") == 1

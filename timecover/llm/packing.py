@@ -14,7 +14,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count, islice, pairwise
+from itertools import chain, compress, count, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,11 +41,11 @@ NEIGHBOURS = 16
 # Documents that the order of topics is fitted on, those in its smallest groups, and the size of their vectors.
 SAMPLE_DOCS, LEAF_DOCS = 5000, 8
 DIMENSIONS = 16
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_000_000
 # Different parts of texts whose token ids a worker process remembers.
-KNOWN_PARTS = 1_000_000
-# Different parts that the tokenizer gets at once, and the sign between them.
-ENCODED_TOGETHER = 10_000
+KNOWN_PARTS = 500_000
+# Different parts that the tokenizer gets as one text, and the sign between them.
+ENCODED_TOGETHER = 100
 MARK = "\0"
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
@@ -58,14 +58,16 @@ IS_SIGN = (np.arange(256) > 32) & (np.arange(256) < 127) & ~IS_LETTER & (np.aran
 def encode_parts(encoder: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all ``parts`` (without spaces) in a row, and the number of ids of each.
 
-    The parts are encoded as one text with a mark between them, which is about
-    twice as fast as one by one; parts that hold the mark are not.
+    Some parts at a time are encoded as one text with a mark between them, which
+    is about twice as fast as one by one; parts that hold the mark are not.
     """
     mark = encoder.encode(MARK, add_special_tokens=False).ids
     if len(mark) > 1 or any(MARK in part for part in parts):
-        found = [e.ids for e in encoder.encode_batch(parts, add_special_tokens=False)]
+        found = [e.ids for e in encoder.encode_batch_fast(parts, add_special_tokens=False)]
         return np.array(list(chain.from_iterable(found)), np.int64), np.array(list(map(len, found)), np.int64)
-    ids = np.array(encoder.encode(f" {MARK} ".join([*parts, ""]), add_special_tokens=False).ids, np.int64)
+    joined = [f" {MARK} ".join([*parts[k:k + ENCODED_TOGETHER], ""]) for k in range(0, len(parts), ENCODED_TOGETHER)]
+    found = encoder.encode_batch_fast(joined, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.int64)
     ends = np.flatnonzero(ids == mark[0])
     return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
@@ -87,29 +89,38 @@ def word_parts(data: np.ndarray, offsets: np.ndarray) -> list[list[bytes]]:
 class PartIds:
     """Token ids of parts, each encoded when it first comes up.
 
-    Holds about ``KNOWN_PARTS`` parts and then starts afresh, which bounds its
-    memory and changes no result.
+    Holds about ``KNOWN_PARTS`` parts.  Beyond that it forgets all but the half
+    that came up most often, which bounds its memory and changes no result.
     """
 
     def __init__(self, tokenizer: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(tokenizer)
         self.encoder.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers: dict = defaultdict(count().__next__)
-        self.ids, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.counts, self.uses = (np.zeros(0, np.int64) for _ in range(3))
         self.part_vectors = np.zeros((0, DIMENSIONS), np.float32)
 
+    def forget(self, kept: int) -> None:
+        """Forget all but the ``kept`` parts that came up most often; these stay in their order."""
+        own = np.sort(np.argsort(-self.uses, kind="stable")[:kept])
+        known = np.zeros(len(self.uses), bool)
+        known[own] = True
+        self.numbers = defaultdict(count(len(own)).__next__, zip(compress(self.numbers, known.tolist()), range(len(own))))
+        self.ids = Ragged(self.ids, self.counts).take(own)
+        self.part_vectors = self.part_vectors[own[own < len(self.part_vectors)]]
+        self.counts, self.uses = self.counts[own], self.uses[own]
+
     def of(self, rows: list[list[bytes]]) -> list[np.ndarray]:
         """The ids of each row's parts in a row."""
         if len(self.numbers) > KNOWN_PARTS:
-            self.forget()
+            self.forget(KNOWN_PARTS // 2)
         order = [np.fromiter(map(self.numbers.__getitem__, row), np.int64, len(row)) for row in rows]
         new = [part.decode() for part in islice(self.numbers, len(self.counts), None)]
-        found = [encode_parts(self.encoder, new[k:k + ENCODED_TOGETHER]) for k in range(0, len(new), ENCODED_TOGETHER)]
-        self.ids, self.counts = map(np.concatenate, zip((self.ids, self.counts), *found))
+        self.ids, self.counts = map(np.append, (self.ids, self.counts), encode_parts(self.encoder, new))
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        if order:
+            self.uses += np.bincount(np.concatenate(order), minlength=len(self.uses))
         ids = Ragged(self.ids, self.counts)
         self.order = order
         return [ids.take(own) for own in order]
