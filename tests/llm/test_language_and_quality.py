@@ -1,5 +1,6 @@
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -7,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from timecover.llm.flat import texts
+from timecover.llm import language
+from timecover.llm.flat import pieces, texts
 from timecover.llm.importance import keep_good, kth_largest, quality_sample, resample, toxic_words, word_hashes
 from timecover.llm.language import document_languages, fit, identify, keep_identified
 from timecover.llm.line_labels import COUNTS, document_quality, label_lines
@@ -29,6 +31,20 @@ def test_held_out_languages_are_told(spark, data_root):
     assert found.score.between(0, 1).all()
 
 
+def test_profiles_of_many_texts_take_little_memory():
+    """Made-up texts of 4 MB together, with nearly all letter triples there are."""
+    letters = np.random.default_rng(3).choice(np.frombuffer(b"abcdefghijklmnopqrstuvwxyz ", np.uint8), 4_000_000)
+    offsets = np.arange(0, len(letters) + 1, 2500)
+    language.grams(letters[:10], np.array([0, 10]))
+    tracemalloc.start()
+    for a, b in pieces(offsets, language.PIECE_BYTES):
+        codes, text = language.grams(letters[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+        assert language.profiles(text, codes, b - a).shape == (b - a, language.DIMENSIONS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_language_of_odd_rows(docs, no_docs, rows):
     found = identify(docs, fit(docs)).collect()
     assert len(found) == len(rows)

@@ -10,18 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from timecover.llm.flat import pieces, texts
+from timecover.llm.flat import PIECE_BYTES, pieces, texts
 
 Compute = Callable[[np.ndarray, np.ndarray], Iterable]
 
 
 def with_text_columns(docs: DataFrame, compute: Compute, fields: list[StructField],
-                      keep: list[str] | None = None) -> DataFrame:
+                      keep: list[str] | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The columns ``keep`` of every row (``doc_id`` unless given) and ``fields`` computed from ``text``.
 
-    ``compute`` takes the bytes and offsets of some whole texts and returns one
-    array per field; a null text arrives as an empty one.  A kept column with
-    the name of a new field gives way to it.
+    ``compute`` takes the bytes and offsets of some whole texts, of about
+    ``piece_bytes`` together, and returns one array per field; a null text
+    arrives as an empty one.  A kept column with the name of a new field gives
+    way to it.
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in (["doc_id"] if keep is None else keep) if c.lower() not in new]
@@ -29,7 +30,7 @@ def with_text_columns(docs: DataFrame, compute: Compute, fields: list[StructFiel
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = texts(batch.column(len(kept)))
-            for a, b in pieces(offsets):
+            for a, b in pieces(offsets, piece_bytes):
                 found = compute(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).slice(a, b - a) for k in range(len(kept))), *map(pa.array, found)],

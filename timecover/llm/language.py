@@ -26,6 +26,10 @@ from timecover.sources.tables import table_path
 DIMENSIONS = 1024
 # Letter classes: 0 is everything but letters, 1 to 26 are a to z, other letters share the rest by code point.
 CLASSES = 64
+# Bytes of texts profiled at once: each takes well over a hundred bytes of working arrays.
+PIECE_BYTES = 500_000
+# Letter triples whose vectors are made at once.
+BOUND_TOGETHER = 2000
 UNKNOWN = "und"
 # About the cosine that two unrelated profiles have by chance; a text below it is in none of the languages.
 LEAST_SCORE = DIMENSIONS ** -0.5
@@ -72,7 +76,10 @@ def profiles(group: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
     used, at = np.flatnonzero(np.bincount(codes, minlength=CLASSES**3)), np.zeros(CLASSES**3, np.int64)
     at[used] = np.arange(len(used))
     counts = np.bincount(group * len(used) + at[codes], minlength=n * len(used)).reshape(n, len(used))
-    return counts.astype(np.float32) @ bound(used)
+    out = np.zeros((n, DIMENSIONS), np.float32)
+    for k in range(0, len(used), BOUND_TOGETHER):
+        out += counts[:, k:k + BOUND_TOGETHER].astype(np.float32) @ bound(used[k:k + BOUND_TOGETHER])
+    return out
 
 
 def fit(docs: DataFrame) -> dict[str, np.ndarray]:
@@ -82,7 +89,7 @@ def fit(docs: DataFrame) -> dict[str, np.ndarray]:
         for batch in batches:
             names, lang = np.unique(np.array(batch.column(0).to_pylist(), object).astype(str), return_inverse=True)
             data, offsets = texts(batch.column(1))
-            for a, b in pieces(offsets):
+            for a, b in pieces(offsets, PIECE_BYTES):
                 codes, text = grams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 for name, vector in zip(names.tolist(), profiles(lang[a:b][text], codes, len(names))):
                     sums[name] = sums.get(name, 0) + vector.astype(np.float64)
@@ -118,7 +125,7 @@ def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], keep: list[str]
         return [pa.array(names[best], pa.string()), score]
 
     return with_text_columns(docs, compute, [StructField("lang_pred", StringType()), StructField("score", DoubleType())],
-                             keep)
+                             keep, PIECE_BYTES)
 
 
 def is_held_out(doc_id: Column) -> Column:
