@@ -65,3 +65,13 @@ def test_map_in_the_own_area(store):
     found = C.map_in_area(requests, points, routes, wanted).collect()
     want = {k: min(times.values()) for k, times in maps.items() if (area[k[0]], *k[1:]) in own}
     assert len(found) == len(want) and {(r.request_id, r.x_u, r.y_u): r.seconds for r in found} == want
+
+
+def test_whole_maps_are_not_shuffled(store):
+    points, routes, *_, maps, _, _ = store
+    found = C.coverage_map(points, routes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(request_id" in line and "ex_u" in line]
+    rows = found.collect()
+    assert len(rows) == len(maps) and {(r.request_id, r.x_u, r.y_u): r.seconds for r in rows} == {
+        k: min(times.values()) for k, times in maps.items()}
