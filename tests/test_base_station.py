@@ -1,5 +1,7 @@
 """Questions about request maps when one base station starts routes into every area."""
 
+import json
+import re
 from collections import Counter
 
 import pytest
@@ -70,8 +72,21 @@ def test_map_in_the_own_area(store):
 def test_whole_maps_are_not_shuffled(store):
     points, routes, *_, maps, _, _ = store
     found = C.coverage_map(points, routes)
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(request_id" in line and "ex_u" in line]
+    assert not _map_shuffles(found)
     rows = found.collect()
     assert len(rows) == len(maps) and {(r.request_id, r.x_u, r.y_u): r.seconds for r in rows} == {
         k: min(times.values()) for k, times in maps.items()}
+
+
+def _map_shuffles(df):
+    """Shuffles that carry one row per request and end."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines()
+            if re.search(r"Exchange hashpartitioning\(request_id#.*(\be[xy]_u#|replaces_id#\w+, x_u#|band#\w+, y_u#)", line)]
+
+
+def test_json_entries_are_gathered_as_numbers(store):
+    points, routes, *_, maps, _, _ = store
+    found = C.coverage_json(C.coverage_map(points, routes))
+    assert "collect_list(struct(x_u, " in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.request_id: len(json.loads(r.json)) for r in found.collect()} == Counter(k[0] for k in maps)
