@@ -1,5 +1,6 @@
 """Questions about request maps when one base station starts routes into every area."""
 
+import datetime
 import json
 import re
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 
 from timecover.operators import coverage as C
+from timecover.operators import history as H
 
 AREAS, ENDS = 40, 25
 BASE = (0, 0)
@@ -85,6 +87,17 @@ def _map_shuffles(df):
             if re.search(r"Exchange hashpartitioning\(request_id#.*(\be[xy]_u#|replaces_id#\w+, x_u#|band#\w+, y_u#)", line)]
 
 
+def test_maps_as_served_are_not_shuffled(spark):
+    at = datetime.datetime(2026, 1, 2)
+    points = spark.createDataFrame([(1, at, 5, 5), (2, at, 5, 5)], "request_id long, requested_at timestamp, x_u long, y_u long")
+    history = spark.createDataFrame(
+        [(5, 5, 8, 8, 70.0, at, None), (5, 5, 8, 8, 60.0, at, at), (5, 5, 9, 9, 50.0, at, None)],
+        "sx_u long, sy_u long, ex_u long, ey_u long, seconds double, valid_from timestamp, valid_to timestamp")
+    found = H.fastest_at(points, history)
+    assert not _map_shuffles(found)
+    assert {tuple(r) for r in found.collect()} == {(r, e, e, s) for r in (1, 2) for e, s in ((8, 70.0), (9, 50.0))}
+
+
 def test_json_entries_are_gathered_as_numbers(store):
     points, routes, *_, maps, _, _ = store
     found = C.coverage_json(C.coverage_map(points, routes))
