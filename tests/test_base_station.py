@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 import re
 from collections import Counter
 
@@ -9,6 +10,8 @@ import pytest
 
 from timecover.operators import coverage as C
 from timecover.operators import history as H
+from timecover.plans import display_jobs as dsp
+from timecover.schema import TABLES
 
 AREAS, ENDS = 40, 25
 BASE = (0, 0)
@@ -80,6 +83,17 @@ def test_whole_maps_are_not_shuffled(store):
         k: min(times.values()) for k, times in maps.items()}
 
 
+def _request_tables(spark, folder):
+    """Made-up tables: requests 1 and 2 ask for stations in a row, and request 2 replaces request 1."""
+    at = datetime.datetime(2026, 1, 1)
+    lines = [(k, f"LINESTRING ({s} 36, 7 {e})", seconds, at) for k, (s, e, seconds) in enumerate(
+        [(5, 37, 60.0), (5, 38, 500.0), (6, 38, 100.0), (6, 39, 900.0), (5, 40, 7.0), (6, 40, 7.0)])]
+    for name, rows in {"routes": lines, "request_revisions": [(2, 1)], "grid_points": [],
+                       "coverage_requests": [(1, 1, at, "POINT (5 36)"), (2, 1, at, "MULTIPOINT ((6 36), (6 36))")]}.items():
+        schema = TABLES[name]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
+
+
 def _map_shuffles(df):
     """Shuffles that carry one row per request and end."""
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -87,6 +101,14 @@ def _map_shuffles(df):
             if re.search(r"Exchange hashpartitioning\(request_id#.*(\be[xy]_u#|replaces_id#\w+, x_u#|band#\w+, y_u#)", line)]
 
 
+def test_drawn_maps_are_not_shuffled(spark, scratch):
+    _request_tables(spark, scratch)
+    found = dsp.isochrone_polygons(spark, scratch)
+    assert not _map_shuffles(found)
+    assert {(r.request_id, r.band, r.cells) for r in found.collect()} == {
+        (1, "green", 2), (1, "yellow", 1), (2, "green", 2), (2, "red", 1)}
+
+
 def test_maps_as_served_are_not_shuffled(spark):
     at = datetime.datetime(2026, 1, 2)
     points = spark.createDataFrame([(1, at, 5, 5), (2, at, 5, 5)], "request_id long, requested_at timestamp, x_u long, y_u long")
