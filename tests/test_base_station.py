@@ -11,6 +11,7 @@ import pytest
 from timecover.operators import coverage as C
 from timecover.operators import history as H
 from timecover.plans import display_jobs as dsp
+from timecover.plans import revision_jobs as rev
 from timecover.schema import TABLES
 
 AREAS, ENDS = 40, 25
@@ -101,6 +102,14 @@ def _map_shuffles(df):
             if re.search(r"Exchange hashpartitioning\(request_id#.*(\be[xy]_u#|replaces_id#\w+, x_u#|band#\w+, y_u#)", line)]
 
 
+def test_compared_maps_are_not_shuffled(spark, scratch):
+    _request_tables(spark, scratch)
+    found = rev.station_sets_compare(spark, scratch)
+    assert not _map_shuffles(found)
+    assert {(r.y_u // 10**6, r.old_seconds, r.new_seconds, r.change) for r in found.collect()} == {
+        (37, 60.0, None, "lost"), (38, 500.0, 100.0, "faster"), (39, None, 900.0, "gained")}
+
+
 def test_drawn_maps_are_not_shuffled(spark, scratch):
     _request_tables(spark, scratch)
     found = dsp.isochrone_polygons(spark, scratch)
